@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from leadledger.codes import NEW_CAR_DEALER
 
@@ -99,6 +99,12 @@ class Mappings:
     def __post_init__(self) -> None:
         _refuse_overlaps(self.member_types)
 
+    @classmethod
+    def from_json(cls, data: Mapping[str, Any]) -> Mappings:
+        """Mappings from a JSON object with these two attributes, each member type an object."""
+        member_types = tuple(MemberType(**row) for row in data.get("member_types", ()))
+        return cls(**{**data, "member_types": member_types})
+
 
 @dataclass(frozen=True)
 class Grades:
@@ -109,6 +115,11 @@ class Grades:
     def __post_init__(self) -> None:
         _refuse_overlaps(self.rows)
 
+    @classmethod
+    def from_json(cls, data: Sequence[Mapping[str, Any]]) -> Grades:
+        """Grades from a JSON array with an object for each."""
+        return cls(tuple(Grade(**row) for row in data))
+
 
 # The member types whose codes the business has confirmed. No usage code is confirmed yet.
 CONFIRMED_MAPPINGS = Mappings(
@@ -151,3 +162,20 @@ class Filters:
 
 
 NO_FILTERS = Filters()
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes in files.
+
+    Attributes:
+        every: The interval between batches, such as ``"1 minute"``. If None, the stream handles
+            the files that are there and then stops.
+        files_per_batch: The most files of one table that go into a batch.
+    """
+
+    every: str | None = None
+    files_per_batch: int = 1_000
+
+
+UNTIL_DRAINED = Pace()

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from leadledger.config import Period
 from leadledger.functions.basics import ColumnOrName, as_column
 
-EPOCH = datetime(1970, 1, 1)
-
 
 def wall_clock(moment: datetime) -> Column:
     """A zone-less timestamp literal."""
@@ -55,8 +53,7 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 def time_slot(time: ColumnOrName, length: timedelta) -> Column:
     """The number of the slot that a time falls into, when time is cut into equal slots."""
-    seconds = (as_column(time) - wall_clock(EPOCH)).cast("decimal(18,6)")
-    return F.floor(F.floor(seconds).cast("long") / int(length.total_seconds()))
+    return F.call_function("div", as_column(time) - wall_clock(datetime.min), duration(length))
 
 
 def each_month(first: ColumnOrName, last: ColumnOrName) -> Column:

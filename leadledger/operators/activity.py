@@ -4,40 +4,57 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.functions.basics import or_zero
-from leadledger.functions.times import day_of, duration
-from leadledger.operators.sequences import with_running_total
+from leadledger.functions.times import duration, time_slot
 
 LOOK_BACK = timedelta(days=60)
 
+_HOUR = timedelta(hours=1)
 
-def with_prior_activity(contracts: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
-    """Add ``prev_60d_count``: the member's contracts in ``[deal_at - look_back, deal_at)``.
+
+def with_prior_activity(contracts: DataFrame) -> DataFrame:
+    """Add ``prev_60d_count``: the member's contracts in ``[deal_at - 60 days, deal_at)``.
 
     A contract without a member or a deal time gets 0 and counts for no other.
 
-    No two contracts are compared. Each raises its member's count just after its deal time and
-    lowers it again ``look_back`` later, so the count at any instant is the sum of the changes
-    before it. Changes at one instant are added up first, and the running sum is split by day,
-    so the contracts of the busiest member are spread over many tasks.
+    No two contracts are compared, and no task sees a member's whole history. Each contract
+    raises its member's count just after its deal time, and lowers it again 60 days later. The
+    count at the start of an hour comes from hourly totals; only the changes within that hour
+    are sorted together.
     """
-    dealt = F.col("deal_at")
-    enters = F.struct(dealt.alias("at"), F.lit(1).alias("step"))
-    leaves = F.struct((dealt + duration(look_back)).alias("at"), F.lit(-1).alias("step"))
+    dealt, step = F.col("deal_at"), F.col("_step")
+    counts = F.col("user_id").isNotNull() & dealt.isNotNull()
+    steps = F.when(counts, F.array(F.lit(1), F.lit(-1))).otherwise(F.array(F.lit(0)))
     changes = (
-        contracts.where(F.col("user_id").isNotNull() & dealt.isNotNull())
-        .select("user_id", F.inline(F.array(enters, leaves)))
-        .groupBy("user_id", "at")
-        .agg(F.sum("step").alias("change"))
+        contracts.withColumn("_step", F.explode(steps))
+        .withColumn("_at", F.when(step < 0, dealt + duration(LOOK_BACK)).otherwise(dealt))
+        # Contracts without a time take no part, so any value that spreads them will do.
+        .withColumn("_hour", F.coalesce(time_slot("_at", _HOUR), "counsel_id"))
+    )
+    earlier_in_hour = (
+        Window.partitionBy("user_id", "_hour")
+        .orderBy(time_slot("_at", timedelta(microseconds=1)).asc_nulls_first())
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
-    counts = with_running_total(changes, "after", "change", ["user_id"], ["at"], day_of("at"))
-    before = counts.select(
-        "user_id",
-        F.col("at").alias("deal_at"),
-        (F.col("after") - F.col("change")).alias("prev_60d_count"),
+    return (
+        changes.unionByName(_opening_counts(contracts.where(counts)), allowMissingColumns=True)
+        .withColumn("prev_60d_count", or_zero(F.when(counts, F.sum(step).over(earlier_in_hour))))
+        .where(F.col("counsel_id").isNotNull() & (step >= 0))
+        .drop("_step", "_at", "_hour")
     )
-    counted = contracts.join(before, ["user_id", "deal_at"], "left")
-    return counted.withColumn("prev_60d_count", or_zero("prev_60d_count"))
+
+
+def _opening_counts(contracts: DataFrame) -> DataFrame:
+    """For each hour in which a member made a deal, their count as that hour began."""
+    hours = Window.partitionBy("user_id").orderBy("_hour")
+
+    def deals_until(hours_ago: int) -> Column:
+        frame = hours.rangeBetween(Window.unboundedPreceding, -hours_ago)
+        return or_zero(F.sum("count").over(frame))
+
+    opening = deals_until(1) - deals_until(LOOK_BACK // _HOUR + 1)
+    hourly = contracts.groupBy("user_id", time_slot("deal_at", _HOUR).alias("_hour")).count()
+    return hourly.select("user_id", "_hour", opening.alias("_step"))

@@ -45,7 +45,7 @@ def finding(condition: str) -> Finding:
 
 
 def judge(vehicles: DataFrame, mappings: Mappings) -> DataFrame:
-    """Add each condition's finding, the ``verdict``, its ``reasons`` and the labels to filter by."""
+    """Add each condition's finding, the ``verdict``, its ``reasons`` and labels to filter by."""
     tests = (
         conditions.active_member(),
         conditions.eligible_member_type(mappings),

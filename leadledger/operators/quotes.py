@@ -18,5 +18,6 @@ def with_quotes(estimates: DataFrame, *columns: str) -> DataFrame:
         estimates.select("estimate_id", *columns, "insurer_amounts")
         .distinct()
         .withColumn("entries", F.explode(F.array(json_object_entries("insurer_amounts"))))
-        .select("estimate_id", *columns, F.explode(F.array(quotes_among("entries"))).alias("quotes"))
+        .withColumn("quotes", F.explode(F.array(quotes_among("entries"))))
+        .drop("insurer_amounts", "entries")
     )

@@ -8,12 +8,36 @@ speed but never results. Keys and blocks must not be null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leadledger.functions.basics import ColumnOrName, or_zero
+from leadledger.operators.frames import join_many_to_one
+from leadledger.sources.files import materialize
+
+CROWDED_KEY_ROWS = 5_000
+
+
+def blocking_crowded_keys(
+    rows: DataFrame,
+    key: str,
+    block: Column,
+    work: Callable[[DataFrame, Column | None], DataFrame],
+    crowded_above: int = CROWDED_KEY_ROWS,
+) -> DataFrame:
+    """Apply ``work(rows, block)`` to the keys with many rows, and ``work(rows, None)`` to the rest.
+
+    Blocks cost extra shuffles. After one narrow counting pass, only crowded keys pay for them,
+    while all others are shuffled once for the whole of ``work``.
+    """
+    sizes = rows.groupBy(key).count()
+    crowded = materialize(sizes.where(F.col("count") > crowded_above), "crowded-keys")
+    if crowded.isEmpty():
+        return work(rows.repartition(key), None)
+    ordinary = work(join_many_to_one(rows, crowded, key, "left_anti").repartition(key), None)
+    return ordinary.unionByName(work(join_many_to_one(rows, crowded, key, "left_semi"), block))
 
 
 def with_running_total(
@@ -33,16 +57,17 @@ def with_running_total(
         .agg(F.sum(value).alias("_total"))
         .select(*keys, "_block", or_zero(before).alias("_carried"))
     )
-    so_far = _within_block(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy(*keys, "_block").orderBy(*order)
+    so_far = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
         rows.join(carried, [*keys, "_block"])
-        .withColumn(name, F.col("_carried") + or_zero(F.sum(value).over(so_far)))
+        .withColumn(name, F.col("_carried") + or_zero(so_far))
         .drop("_block", "_carried")
     )
 
 
 def with_neighbours(
-    rows: DataFrame, value: str, keys: Sequence[str], order: Sequence[str], block: Column
+    rows: DataFrame, value: str, key: str, order: Sequence[str], block: Column | None
 ) -> DataFrame:
     """Add what ``value`` is in the key's rows just before and just after each row.
 
@@ -50,12 +75,14 @@ def with_neighbours(
     such row, which tells that apart from a row whose value is null.
     """
     boxed = F.struct(F.col(value).alias("value"))
-    inside = _within_block(keys, order)
-    local = rows.withColumn("_block", block).withColumns(
+    rows, inside = _within_blocks(rows, key, order, block)
+    rows = rows.withColumns(
         {"previous": F.lag(boxed).over(inside), "next": F.lead(boxed).over(inside)}
     )
-    across = _across_blocks(keys, order, F.col("previous").isNull() | F.col("next").isNull())
-    return local.withColumns(
+    if block is None:
+        return rows
+    across = _across_blocks(key, order, F.col("previous").isNull() | F.col("next").isNull())
+    return rows.withColumns(
         {
             "previous": F.coalesce("previous", F.lag(boxed).over(across)),
             "next": F.coalesce("next", F.lead(boxed).over(across)),
@@ -64,43 +91,44 @@ def with_neighbours(
 
 
 def runs(
-    rows: DataFrame, value: str, keys: Sequence[str], order: Sequence[str], block: Column
+    rows: DataFrame, value: str, key: str, order: Sequence[str], block: Column | None
 ) -> DataFrame:
     """One row per stretch of a key's consecutive rows that share a non-null ``value``.
 
     The first column of ``order`` is the time. A run lasts from ``started_at``, the time of its
     first row, to ``ended_at``, that of the next run; a key's last run has no end.
     """
-    time = order[0]
+    time, place = order[0], F.col("_place")
 
     def starts_a_run(window: WindowSpec) -> Column:
         return ~F.lag(value).over(window).eqNullSafe(F.col(value))
 
-    inside = _within_block(keys, order)
-    pieces = (
-        rows.withColumn("_block", block)
-        .withColumn("_starts", starts_a_run(inside))
+    rows, inside = _within_blocks(rows, key, order, block)
+    starts = (
+        rows.withColumn("_starts", starts_a_run(inside))
         .where("_starts")
-        .withColumns({"_place": F.row_number().over(inside), "_end": F.lead(time).over(inside)})
+        .withColumns({"_place": F.row_number().over(inside), "ended_at": F.lead(time).over(inside)})
     )
-    # A block's first piece may only continue the run before it, which then ends at the second.
-    across = _across_blocks(keys, order, (F.col("_place") <= 2) | F.col("_end").isNull())
-    return (
-        pieces.withColumn("_starts", (F.col("_place") > 1) | starts_a_run(across))
-        .where("_starts")
-        .select(
-            *keys,
-            value,
-            F.col(time).alias("started_at"),
-            F.coalesce("_end", F.lead(time).over(across)).alias("ended_at"),
+    if block is not None:
+        # A block's first run may only continue the one before it, which then ends at the second.
+        across = _across_blocks(key, order, (place <= 2) | F.col("ended_at").isNull())
+        starts = (
+            starts.withColumn("_starts", (place > 1) | starts_a_run(across))
+            .where("_starts")
+            .withColumn("ended_at", F.coalesce("ended_at", F.lead(time).over(across)))
         )
-    )
+    return starts.select(key, value, F.col(time).alias("started_at"), "ended_at")
 
 
-def _within_block(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, "_block").orderBy(*order)
+def _within_blocks(
+    rows: DataFrame, key: str, order: Sequence[str], block: Column | None
+) -> tuple[DataFrame, WindowSpec]:
+    """The rows with their block, and a window over each block; without one, over each key."""
+    if block is None:
+        return rows, Window.partitionBy(key).orderBy(*order)
+    return rows.withColumn("_block", block), Window.partitionBy(key, "_block").orderBy(*order)
 
 
-def _across_blocks(keys: Sequence[str], order: Sequence[str], at_edge: Column) -> WindowSpec:
+def _across_blocks(key: str, order: Sequence[str], at_edge: Column) -> WindowSpec:
     """A window in which the edge rows of a key meet, while other rows stay with their block."""
-    return Window.partitionBy(*keys, F.when(~at_edge, F.col("_block"))).orderBy(*order)
+    return Window.partitionBy(key, F.when(~at_edge, F.col("_block"))).orderBy(*order)

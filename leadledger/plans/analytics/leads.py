@@ -12,7 +12,7 @@ from leadledger.functions.basics import is_live, total
 from leadledger.functions.labels import channel_label, counsel_kind_label
 from leadledger.functions.times import each_month, month_of, seconds_between
 from leadledger.operators.frames import join_many_to_one
-from leadledger.operators.lifecycle import LOG_ORDER, is_contract, log_block
+from leadledger.operators.lifecycle import LOG_ORDER, along_histories, is_contract
 from leadledger.operators.quantiles import exact_quantiles
 from leadledger.operators.sequences import runs
 from leadledger.plans.quality.integrity import SKETCH_PRECISION
@@ -69,9 +69,8 @@ def status_dwell_times(spark: SparkSession, source: Source) -> DataFrame:
         tables["counsel_status_log"]
         .select("counsel_id", *LOG_ORDER, F.col("new_counsel_status").alias("status"))
         .where(F.col("status").isNotNull())
-        .distinct()
     )
-    stays = runs(log, "status", ["counsel_id"], LOG_ORDER, log_block()).select(
+    stays = along_histories(log, runs, "status").select(
         "counsel_id", "status", seconds_between("started_at", "ended_at").alias("seconds")
     )
     counsels = tables["counsel_application"].where(is_live())

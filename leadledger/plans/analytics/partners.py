@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadledger.functions.basics import is_true, total
+from leadledger.config import DEFAULT_RUN_DAY
+from leadledger.functions.basics import is_live, is_true, total
 from leadledger.functions.times import day_of, each_day, month_of, months_apart
 from leadledger.operators.activity import LOOK_BACK
 from leadledger.operators.credit import credited_deals
@@ -111,3 +114,29 @@ def daily_active_members(spark: SparkSession, source: Source) -> DataFrame:
     bounds = spans.agg(F.min("dealt_on").alias("first"), F.max("dealt_on").alias("last"))
     calendar = bounds.select(each_day("first", "last").alias("activity_date"))
     return calendar.join(counts, "activity_date", "left").fillna(0)
+
+
+def activity_expiry_list(
+    spark: SparkSession, source: Source, *, run_day: date = DEFAULT_RUN_DAY, horizon_days: int = 14
+) -> DataFrame:
+    """The active members who will lose that standing within the horizon unless they sell again.
+
+    Their next contract would fail the activity condition, so their manager should call first.
+    Withdrawn members, and those that the member report leaves out, are not listed.
+    """
+    tables = open_tables(spark, source)
+    dealt_on = day_of("deal_at")
+    recent = (
+        _dated_contracts(tables)
+        .where(dealt_on.between(run_day - LOOK_BACK, run_day))
+        .groupBy(F.col("user_id").alias("member_id"))
+        .agg(F.count("*").alias("recent_deals"), F.max(dealt_on).alias("last_deal_date"))
+        .withColumn("active_until", F.date_add("last_deal_date", LOOK_BACK.days))
+        .withColumn("days_left", F.datediff("active_until", F.lit(run_day)))
+    )
+    return (
+        reportable_members(tables)
+        .where(is_live("member_withdrawn"))
+        .select("member_id", "member_name", "member_manager")
+        .join(recent.where(F.col("days_left") < horizon_days), "member_id")
+    )

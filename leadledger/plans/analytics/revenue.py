@@ -13,7 +13,7 @@ from leadledger.functions.labels import channel_label, insurer_label
 from leadledger.functions.times import duration, month_of
 from leadledger.operators.credit import with_vehicle_totals, with_vehicles
 from leadledger.operators.lifecycle import contracts, is_signed, with_deal_time
-from leadledger.operators.population import managers_differ, with_manager
+from leadledger.operators.population import managers_differ, reportable_deals, with_manager
 from leadledger.plans.reports.contracts import reportable_contracts
 from leadledger.sources.tables import Source, open_tables
 
@@ -22,6 +22,8 @@ EARLY_CANCELLATION = timedelta(days=30)
 # A quantile estimate is off by at most one part in this many of its group's rows.
 QUANTILE_ACCURACY = 2_000
 
+_SUMS = ("vehicle_count", "premium", "credited_premium")
+
 
 def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Reportable contracts and premium by deal month, channel and insurer, with subtotals.
@@ -34,7 +36,6 @@ def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("deal_at").isNotNull())
         .select("counsel_id", "deal_at", "channel_path", "join_insurer_code")
     )
-    sums = ["vehicle_count", "premium", "credited_premium"]
     finest = (
         with_vehicle_totals(deals, tables["counsel_vehicle"])
         .where(F.col("vehicle_count") > 0)
@@ -43,10 +44,10 @@ def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
             channel_label().alias("channel"),
             insurer_label("join_insurer_code").alias("new_insurer"),
         )
-        .agg(F.count("*").alias("contract_count"), *(F.sum(name).alias(name) for name in sums))
+        .agg(F.count("*").alias("contract_count"), *(F.sum(name).alias(name) for name in _SUMS))
     )
     groups = ["deal_month", "channel", "new_insurer"]
-    measures = ["contract_count", *sums]
+    measures = ["contract_count", *_SUMS]
     level = lookup(F.grouping_id(), {0b000: "insurer", 0b001: "channel", 0b011: "month"})
     return (
         finest.groupingSets([groups, groups[:2], groups[:1]], *groups)
@@ -89,6 +90,33 @@ def revenue_double_count_risk(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def revenue_restatements(spark: SparkSession, source: Source) -> DataFrame:
+    """The revenue that each month has lost since it closed, by the month that cancelled it.
+
+    A contract is defined by its status now, so a cancellation silently shrinks the month of the
+    deal. This accounts for the gap between a month as first reported and as it stands today.
+    """
+    tables = open_tables(spark, source)
+    counsels = tables["counsel_application"]
+    cancelled = counsels.where(is_live() & (F.col("counsel_status") == codes.CANCELLED))
+    restated = (
+        reportable_deals(with_deal_time(cancelled, tables["counsel_status_log"]), tables)
+        .select(
+            "counsel_id",
+            "join_insurer_code",
+            month_of("deal_at").alias("deal_month"),
+            month_of("cancelled_at").alias("cancelled_month"),
+        )
+        .where(F.col("cancelled_month") > F.col("deal_month"))
+    )
+    return (
+        with_vehicle_totals(restated, tables["counsel_vehicle"])
+        .where(F.col("vehicle_count") > 0)
+        .groupBy("deal_month", "cancelled_month")
+        .agg(F.count("*").alias("contract_count"), *(F.sum(name).alias(name) for name in _SUMS))
+    )
+
+
 def cancellation_rates(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each month's deals that is cancelled now, by insurer.
 

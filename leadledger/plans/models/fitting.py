@@ -99,11 +99,13 @@ class ModelFolder:
 
     def save(self, model: PipelineModel, **lookups: DataFrame) -> None:
         """Publish a model together with any tables that it needs for scoring."""
-        part = self.fitted.new_part()
-        model.save(f"{part}/stages")
-        for name, rows in lookups.items():
-            rows.write.parquet(f"{part}/{name}")
-        self.fitted.publish(part)
+
+        def write(folder: str) -> None:
+            model.save(f"{folder}/stages")
+            for name, rows in lookups.items():
+                rows.write.parquet(f"{folder}/{name}")
+
+        self.fitted.publish(write)
 
     def load(self) -> PipelineModel:
         """The model that was saved last."""

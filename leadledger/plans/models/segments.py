@@ -14,8 +14,8 @@ from leadledger.functions.basics import lookup
 from leadledger.functions.times import day_of
 from leadledger.parallel import side_by_side
 from leadledger.plans.reports.members import member_results
-from leadledger.sources.files import materialize, output_folder
-from leadledger.sources.store import StoredTable
+from leadledger.sources.files import materialize
+from leadledger.sources.store import output_table
 from leadledger.sources.tables import Source, open_tables
 
 FEATURES = ("idle_days", "log_deals", "log_premium")
@@ -34,14 +34,14 @@ def _standardized(feature: str, spread: Row) -> Column:
 def with_segment(members: DataFrame, segments: int) -> DataFrame:
     """Cluster members on their standardized features; segments count up by mean premium."""
     statistics = {"mean": F.avg, "deviation": F.stddev_pop, "lowest": F.min, "highest": F.max}
-    size, *spreads = members.agg(
-        F.count("*"),
+    spreads = members.agg(
         *(
             F.struct(*(measure(feature).alias(name) for name, measure in statistics.items()))
             for feature in FEATURES
-        ),
+        )
     ).first()
-    if not size:
+    # Spark's k-means needs at least two different points.
+    if all(spread.lowest == spread.highest for spread in spreads):
         return members.withColumn("segment", F.lit(0))
 
     vector = array_to_vector(F.array(*map(_standardized, FEATURES, spreads)))
@@ -86,5 +86,5 @@ def member_segments(
         F.count("*").alias("member_count"),
         *(F.avg(name).alias(f"mean_{name}") for name in (*FEATURES, "deal_count", "total_premium")),
     )
-    StoredTable(spark, f"{output_folder(spark, out_dir)}/member_segment_profiles").replace(profiles)
+    output_table(spark, out_dir, "member_segment_profiles").replace(profiles)
     return segmented.select("member_id", "deal_count", "total_premium", "idle_days", "segment")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.basics import first_match, is_live, is_true
 from leadledger.operators.frames import join_many_to_one, union_all
-from leadledger.operators.lifecycle import LOG_ORDER, log_block
+from leadledger.operators.lifecycle import LOG_ORDER, along_histories
 from leadledger.operators.sequences import with_neighbours
 from leadledger.sources.tables import Source, open_tables
 
@@ -55,9 +55,7 @@ def check_status_history(spark: SparkSession, source: Source) -> DataFrame:
     log = tables["counsel_status_log"].select(
         "counsel_id", *LOG_ORDER, "previous_counsel_status", "new_counsel_status"
     )
-    steps = with_neighbours(
-        log.distinct(), "new_counsel_status", ["counsel_id"], LOG_ORDER, log_block()
-    )
+    steps = along_histories(log, with_neighbours, "new_counsel_status")
     follows_on = F.col("previous.value").eqNullSafe(F.col("previous_counsel_status"))
     is_break = F.col("previous").isNotNull() & ~follows_on
     final_status = F.when(F.col("next").isNull(), F.col("new_counsel_status"))

@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger.config import ALL_TIME, CURRENT, LEGACY, Period, Policy
+from leadledger.codes import CANCELLED, SIGNED
+from leadledger.config import ALL_TIME, CURRENT, DEFAULT_SELECTION, LEGACY, Period, Policy
 from leadledger.functions.basics import first_match, is_live, is_true, total
-from leadledger.functions.times import in_period
+from leadledger.functions.times import day_of, in_period, month_of, wall_clock
 from leadledger.operators.credit import credited_deals, with_all_vehicles
-from leadledger.operators.lifecycle import contracts, is_signed, with_deal_time
+from leadledger.operators.lifecycle import (
+    LOG_ORDER,
+    contracts,
+    is_contract,
+    is_signed,
+    with_deal_time,
+)
 from leadledger.operators.population import party_requirements, with_parties
 from leadledger.plans.reports.members import legacy_member_results, member_results
 from leadledger.sources.tables import Source, Tables, open_tables
@@ -104,6 +112,66 @@ def legacy_member_differences(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def cancellation_date_differences(spark: SparkSession, source: Source) -> DataFrame:
+    """The cancelled counsels that the cancellation lists date otherwise than revenue was booked.
+
+    Those lists show the day of completion, or nothing if a deal was cancelled before that.
+    """
+    tables = open_tables(spark, source)
+    counsels = tables["counsel_application"]
+    cancelled = counsels.where(is_live() & (F.col("counsel_status") == CANCELLED))
+    shown, booked = day_of("join_completed_at"), day_of("deal_at")
+    return (
+        with_deal_time(cancelled, tables["counsel_status_log"])
+        .where(~shown.eqNullSafe(booked))
+        .select(
+            "counsel_id",
+            shown.alias("shown_deal_date"),
+            booked.alias("booked_deal_date"),
+            F.datediff(shown, booked).alias("days_apart"),
+            month_of(shown).eqNullSafe(month_of(booked)).alias("same_month"),
+        )
+    )
+
+
+def contract_changes_since(
+    spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_SELECTION.end
+) -> DataFrame:
+    """The counsels that have become contracts, or ceased to be, since an earlier report was run.
+
+    A counsel was a contract at ``as_of`` if its last log row before then set a signed status.
+    """
+    tables = open_tables(spark, source)
+    earlier = F.col("created_at") < wall_clock(as_of)
+    last_row = F.max(F.when(earlier, F.struct(*LOG_ORDER, "new_counsel_status")))
+    then = (
+        tables["counsel_status_log"]
+        .groupBy("counsel_id")
+        .agg(last_row["new_counsel_status"].alias("status_then"), F.lit(True).alias("has_log"))
+    )
+    was, is_now = is_true(F.col("status_then").isin(*SIGNED)), is_true(is_contract())
+    change = first_match(
+        [
+            (is_now, "signed"),
+            (~is_live(), "deleted"),
+            (F.col("counsel_status") == CANCELLED, "cancelled"),
+        ],
+        "unsigned",
+    )
+    return (
+        tables["counsel_application"]
+        .join(then, "counsel_id")
+        .where(was != is_now)
+        .select(
+            "counsel_id",
+            "user_id",
+            change.alias("change"),
+            "status_then",
+            F.col("counsel_status").alias("status_now"),
+        )
+    )
+
+
 def missing_log_impact(spark: SparkSession, source: Source) -> DataFrame:
     """What each member would gain if signed counsels without a history counted as contracts."""
     tables = open_tables(spark, source)

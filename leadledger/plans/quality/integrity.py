@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.functions.basics import or_zero, total
-from leadledger.operators.frames import join_many_to_one, literal_rows, measure_columns, union_all
+from leadledger.operators.frames import literal_rows, measure_columns, union_all
 from leadledger.sources.catalog import SOURCE_TABLES, Field, TableSpec
-from leadledger.sources.files import materialize, output_folder
-from leadledger.sources.store import StoredTable
+from leadledger.sources.files import materialize
+from leadledger.sources.store import output_table
 from leadledger.sources.tables import Source, Tables, open_tables
 
 # The values that the source declares for its enumerated columns, by table and column.
@@ -45,58 +45,49 @@ def check_primary_keys(
 ) -> DataFrame:
     """Count each table's null and repeated keys, telling harmless copies from conflicting rows.
 
-    The offending keys go to the table ``key_findings``. A first pass reads only the keys; whole
-    rows are compared just for the keys that repeat.
+    The offending keys go to the table ``key_findings``. Rows are compared by a 64-bit hash of
+    all their columns, so only keys and hashes are shuffled.
     """
     tables = open_tables(spark, source)
     key, copies = F.col("key"), F.col("row_count")
-    keys = union_all(
-        tables[spec.name].select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("key"))
-        for spec in specs
+    names = literal_rows(spark, ["table", "table_name"], enumerate(spec.name for spec in specs))
+    keyed = union_all(
+        tables[spec.name].select(
+            F.lit(table).alias("table"),
+            F.col(spec.key).alias("key"),
+            _row_hash(spec).alias("content"),
+        )
+        for table, spec in enumerate(specs)
     )
+    differ = key.isNotNull() & (F.min("content") != F.max("content"))
     offends = key.isNull() | (copies > 1)
     # The sound keys of a table fold into a single row, so only offenders take up room.
     tally = materialize(
-        keys.groupBy("table_name", "key")
-        .agg(F.count("*").alias("row_count"))
-        .groupBy("table_name", offends.alias("offends"), F.when(offends, key).alias("key"))
+        keyed.groupBy("table", "key")
+        .agg(F.count("*").alias("row_count"), differ.alias("conflicting"))
+        .withColumns({"offends": offends, "key": F.when(offends, key)})
+        .groupBy("table", "offends", "key", "conflicting")
         .agg(F.sum(copies).alias("row_count")),
         "key-tally",
     )
-    repeated = tally.where(key.isNotNull())
-    with_repeats = {row.table_name for row in repeated.select("table_name").distinct().collect()}
-    versions = [_versions(tables, spec, repeated) for spec in specs if spec.name in with_repeats]
-    null_keys = tally.where(F.col("offends") & key.isNull()).select(
-        "table_name", "key", "row_count", F.lit(False).alias("conflicting")
+    offenders = tally.where("offends").join(names, "table")
+    findings = output_table(spark, out_dir, "key_findings")
+    findings.replace(offenders.select("table_name", key, copies, "conflicting"))
+
+    counts = tally.groupBy("table").agg(
+        F.sum(copies).alias("row_count"),
+        total(copies, F.col("offends") & key.isNull()).alias("null_keys"),
+        F.count(key).alias("repeated_keys"),
+        total(copies - 1, key.isNotNull()).alias("surplus_rows"),
+        F.count_if("conflicting").alias("conflicting_keys"),
     )
-    findings = StoredTable(spark, f"{output_folder(spark, out_dir)}/key_findings")
-    findings.replace(union_all([null_keys, *versions]))
-
-    sizes = tally.groupBy("table_name").agg(F.sum(copies).alias("row_count"))
-    faults = (
-        findings.read()
-        .groupBy("table_name")
-        .agg(
-            total(copies, key.isNull()).alias("null_keys"),
-            F.count(key).alias("repeated_keys"),
-            total(copies - 1, key.isNotNull()).alias("surplus_rows"),
-            F.count_if("conflicting").alias("conflicting_keys"),
-        )
-    )
-    checked = literal_rows(spark, ["table_name"], [[spec.name] for spec in specs])
-    return checked.join(sizes, "table_name", "left").join(faults, "table_name", "left").fillna(0)
+    return names.join(counts, "table", "left").drop("table").fillna(0)
 
 
-def _versions(tables: Tables, spec: TableSpec, repeated: DataFrame) -> DataFrame:
-    """A finding for each repeated key of one table, saying whether its rows differ."""
-    keys = repeated.where(F.col("table_name") == spec.name).select(F.col("key").alias(spec.key))
-    return (
-        join_many_to_one(tables[spec.name], keys, spec.key, "left_semi")
-        .groupBy(*spec.columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("key"))
-        .agg(F.sum("copies").alias("row_count"), (F.count("*") > 1).alias("conflicting"))
-    )
+def _row_hash(spec: TableSpec) -> Column:
+    """A hash of a whole row. Spark's hashes skip nulls, so where they are is hashed as well."""
+    values = ", ".join(f"`{column}`, `{column}` IS NULL" for column in spec.columns)
+    return F.expr(f"xxhash64({values})")
 
 
 def check_foreign_keys(
@@ -147,7 +138,7 @@ def check_foreign_keys(
     orphans = values.withColumnRenamed("value", "missing_value").join(
         tally, ["link", "missing_value"], "left_semi"
     )
-    findings = StoredTable(spark, f"{output_folder(spark, out_dir)}/link_findings")
+    findings = output_table(spark, out_dir, "link_findings")
     findings.replace(orphans.join(names, "link").select(*_LINK, "row_id", missing))
 
     counts = tally.groupBy("link").agg(

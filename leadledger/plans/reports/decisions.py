@@ -5,19 +5,32 @@ Decisions live in a table of their own, so refreshing the report can never lose
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.codes import FAIL, PASS, VERDICT_LABELS
-from leadledger.functions.basics import first_match
+from leadledger.config import COMPLETED_MAPPINGS, Mappings
+from leadledger.functions.basics import first_match, is_true
+from leadledger.operators.frames import no_rows
+from leadledger.plans.reports.eligibility import contract_eligibility_report
+from leadledger.sources.catalog import BIGINT, TIME, Field, TableSpec
+from leadledger.sources.files import output_folder
 from leadledger.sources.store import StoredTable
+from leadledger.sources.tables import Source
 
 FINAL_DECISIONS = (VERDICT_LABELS[PASS], VERDICT_LABELS[FAIL])
 
 # ``verdict_seen`` is the automatic verdict that the report showed when the decision was made.
-DECISION_SCHEMA = (
-    "counsel_vehicle_id bigint, decision string, verdict_seen string, "
-    "decided_by bigint, decided_at timestamp_ntz"
+DECISIONS = TableSpec(
+    "final_decisions",
+    (
+        Field("counsel_vehicle_id", BIGINT, required=True, parent="counsel_vehicle"),
+        Field("decision", required=True),
+        Field("verdict_seen"),
+        Field("decided_by", BIGINT, parent="manager"),
+        Field("decided_at", TIME, required=True),
+    ),
+    updated_at="decided_at",
 )
 
 
@@ -33,11 +46,9 @@ def record_decisions(table: StoredTable, decisions: DataFrame) -> StoredTable:
         & F.col("decided_at").isNotNull()
         & F.col("decision").isin(*FINAL_DECISIONS)
     )
-    if faulty := decisions.where(~complete.eqNullSafe(True)).first():
+    if faulty := decisions.where(~is_true(complete)).first():
         raise ValueError(f"not a final decision: {faulty.asDict()}")
-    rows = decisions.select(
-        "counsel_vehicle_id", "decision", "verdict_seen", "decided_by", "decided_at"
-    )
+    rows = decisions.select(*DECISIONS.columns)
     return table.upsert(rows, ["counsel_vehicle_id"], ["decided_at", "decided_by", "decision"])
 
 
@@ -65,12 +76,36 @@ def with_decisions(report: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
-def merge_decisions(report: DataFrame, new_decisions: DataFrame | None, out_dir: str) -> DataFrame:
-    """Record any new decisions, and publish a fresh report with all decisions made so far."""
+def decision_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The table of all final decisions."""
+    return StoredTable(spark, f"{folder}/{DECISIONS.name}")
+
+
+def publish_final_verdicts(report: DataFrame, folder: str) -> DataFrame:
+    """Publish an eligibility report with all decisions made so far, as ``final_verdicts``."""
     spark = report.sparkSession
-    kept = StoredTable(spark, f"{out_dir}/final_decisions")
-    if new_decisions is not None:
-        record_decisions(kept, new_decisions)
-    decisions = kept.read() if kept.exists() else spark.createDataFrame([], DECISION_SCHEMA)
-    merged = StoredTable(spark, f"{out_dir}/final_verdicts")
+    kept = decision_table(spark, folder)
+    decisions = kept.read() if kept.exists() else no_rows(spark, DECISIONS.schema)
+    merged = StoredTable(spark, f"{folder}/final_verdicts")
     return merged.replace(with_decisions(report, decisions)).read()
+
+
+def final_verdicts(
+    spark: SparkSession,
+    source: Source,
+    *,
+    decisions: DataFrame | str | None = None,
+    mappings: Mappings = COMPLETED_MAPPINGS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Record any new final decisions, and publish every vehicle's verdict beside its decision.
+
+    ``decisions`` holds the new ones, as rows or as the path of Parquet files.
+    """
+    folder = output_folder(spark, out_dir)
+    if isinstance(decisions, str):
+        decisions = spark.read.schema(DECISIONS.schema).parquet(decisions)
+    if decisions is not None:
+        record_decisions(decision_table(spark, folder), decisions)
+    report = contract_eligibility_report(spark, source, mappings=mappings)
+    return publish_final_verdicts(report, folder)

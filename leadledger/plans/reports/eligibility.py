@@ -170,3 +170,31 @@ def eligibility_verdict_summary(
         *(F.count_if(finding(name).status == FAIL).alias(failures[name]) for name in CONDITIONS),
         total("premium", verdict == PASS).alias("pass_premium"),
     )
+
+
+def eligibility_review_backlog(
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = ALL_TIME,
+    mappings: Mappings = COMPLETED_MAPPINGS,
+) -> DataFrame:
+    """The missing facts and unmapped codes that send vehicles to review, the commonest first.
+
+    ``sole_reason_count`` holds the vehicles that would get a verdict if just this gap were closed.
+    """
+    judged = judge(vehicles_to_judge(open_tables(spark, source), period), mappings)
+    unknown = [F.when(status == UNKNOWN, text) for status, text in map(finding, CONDITIONS)]
+    return (
+        judged.where(F.col("verdict_status") == UNKNOWN)
+        .select("premium", "deal_at", F.array_compact(F.array(*unknown)).alias("gaps"))
+        .withColumn("reason", F.explode("gaps"))
+        .groupBy("reason")
+        .agg(
+            F.count("*").alias("vehicle_count"),
+            F.count_if(F.size("gaps") == 1).alias("sole_reason_count"),
+            total("premium").alias("premium"),
+            F.min("deal_at").alias("waiting_since"),
+        )
+        .orderBy(F.desc("vehicle_count"), "reason")
+    )

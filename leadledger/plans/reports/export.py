@@ -41,16 +41,15 @@ def current_reports(
     }
 
 
-def export_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> DataFrame:
-    """Publish rows as CSV files in place of any earlier export, and return them as read back.
+def export_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> str:
+    """Publish rows as CSV files in place of any earlier export, and return the files' folder.
 
     A column without an entry in ``headers`` keeps its own name.
     """
     export = PublishedFolder(rows.sparkSession, path)
-    part = export.new_part()
-    text.write_spreadsheet_csv(rows, part, [headers.get(name, name) for name in rows.columns])
-    export.publish(part)
-    return text.read_csv(rows.sparkSession, part, rows.schema)
+    shown = [headers.get(name, name) for name in rows.columns]
+    export.publish(lambda folder: text.write_spreadsheet_csv(rows, folder, shown))
+    return export.current_part()
 
 
 def report_export(
@@ -69,6 +68,7 @@ def report_export(
     reports = current_reports(spark, source, period, mappings)
 
     def export(name: str) -> DataFrame:
-        return export_csv(reports[name], f"{folder}/{name}_csv", HEADERS[name])
+        files = export_csv(reports[name], f"{folder}/{name}_csv", HEADERS[name])
+        return text.read_csv(spark, files, reports[name].schema)
 
     return side_by_side(spark, export, reports)["cancellation_report"]

@@ -12,8 +12,7 @@ from leadledger.functions.masking import mask_name, mask_number
 from leadledger.functions.times import day_text
 from leadledger.operators.credit import earns_credit
 from leadledger.operators.population import managers_differ
-from leadledger.sources.files import output_folder
-from leadledger.sources.store import StoredTable
+from leadledger.sources.store import output_table
 
 # The columns that every list derives in the same way. Any other is shown as it is.
 _DERIVED: dict[str, Callable[[], Column]] = {
@@ -61,5 +60,5 @@ def publish_download(
 ) -> DataFrame:
     """Write rows in order to the table ``<out_dir>/<name>``, and return what was written."""
     spark = rows.sparkSession
-    table = StoredTable(spark, f"{output_folder(spark, out_dir)}/{name}")
+    table = output_table(spark, out_dir, name)
     return table.replace(rows.orderBy(*order)).read().orderBy(*order)

@@ -53,6 +53,15 @@ def prior_activity(spark: SparkSession, source: Source) -> DataFrame:
     return counted.select("counsel_id", "user_id", "deal_at", "prev_60d_count")
 
 
+def same_insurer_credit(spark: SparkSession, source: Source) -> DataFrame:
+    """For every live contract vehicle, its two insurers and whether it earns sales credit."""
+    tables = open_tables(spark, source)
+    return present(
+        credit.with_vehicles(_contracts(tables), tables["counsel_vehicle"]),
+        ["counsel_vehicle_id", "counsel_id", "old_insurer", "new_insurer", "credited"],
+    )
+
+
 def credited_deals(spark: SparkSession, source: Source) -> DataFrame:
     """The contracts that earn sales credit, with their credited vehicles and premium."""
     tables = open_tables(spark, source)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadledger.operators.conform import Conformed, conform
 from leadledger.sources.appending import mark_note
 from leadledger.sources.catalog import BIGINT, COUNSELS
-from leadledger.sources.files import output_folder
+from leadledger.sources.files import materialize, output_folder
 from leadledger.sources.store import Notes, StoredTable
 from leadledger.sources.tables import Source, open_tables
 
@@ -29,7 +29,7 @@ def as_versions(counsels: DataFrame) -> DataFrame:
     """Counsels with the ``extract_id`` that they came from, null for those of the first load."""
     if "extract_id" not in counsels.columns:
         counsels = counsels.withColumn("extract_id", F.lit(None).cast(BIGINT))
-    return counsels.select(*COUNSELS.columns, "extract_id")
+    return counsels.selectExpr(*COUNSELS.columns, "extract_id")
 
 
 class CounselStore:
@@ -53,13 +53,13 @@ class CounselStore:
         """The current version of every counsel."""
         return as_versions(self.table.read())
 
-    def set_aside(self, changes: Conformed) -> None:
-        """Put the invalid rows into quarantine, each of them once."""
-        self.quarantine.upsert(changes.invalid(), ["extract_id"])
+    def set_aside(self, invalid: DataFrame) -> None:
+        """Put raw extract rows into quarantine, each of them once."""
+        self.quarantine.upsert(invalid, ["extract_id"])
 
-    def merge(self, changes: Conformed, notes: Notes | None = None) -> None:
-        """Merge the valid rows into the table; they and the notes appear together or not at all."""
-        self.table.upsert(as_versions(changes.valid()), ["counsel_id"], PRECEDENCE, notes)
+    def merge(self, valid: DataFrame, notes: Notes | None = None) -> None:
+        """Merge typed extract rows; they and the notes appear together or not at all."""
+        self.table.upsert(as_versions(valid), ["counsel_id"], PRECEDENCE, notes)
 
     def catch_up(self, extract: DataFrame, one_by_one: bool = True) -> CounselStore:
         """Apply the daily batches of an extract that are new or have grown, oldest first.
@@ -67,25 +67,21 @@ class CounselStore:
         With ``one_by_one``, each batch is published before the next is begun, and a stopped run
         resumes with the batch that it was at. Otherwise all go in as one change.
         """
-        changes = conform_extract(extract)
         day = F.col("batch_date")
-        change_time = F.when(F.col("bad_columns").isNull(), F.expr(CHANGE_TIME))
-        batches = changes.typed.groupBy(day).agg(
-            F.array(F.count("*"), F.max("extract_id")).alias("extent"),
-            F.max(change_time).alias("latest_change"),
-        )
         applied = dict(self.table.notes().get("batches", {}))
-        waiting = sorted(b for b in batches.collect() if applied.get(str(b.batch_date)) != b.extent)
+        extent = F.array(F.count("*"), F.max("extract_id"))
+        extents = dict(extract.groupBy(day).agg(extent).collect())
+        waiting = sorted(batch for batch in extents if applied.get(str(batch)) != extents[batch])
         if waiting:
-            self.set_aside(changes.where(day.isin([batch.batch_date for batch in waiting])))
-            for step in [[batch] for batch in waiting] if one_by_one else [waiting]:
-                applied |= {str(batch.batch_date): batch.extent for batch in step}
-                progress = {
-                    "batches": applied,
-                    "last_batch": str(step[-1].batch_date),
-                    **mark_note(self.table, *(batch.latest_change for batch in step)),
-                }
-                self.merge(changes.where(day.isin([batch.batch_date for batch in step])), progress)
+            changes = conform_extract(extract.where(day.isin(waiting)))
+            self.set_aside(changes.invalid())
+            staged = materialize(changes.valid(), "counsel-changes", partition_by="batch_date")
+            reached = dict(staged.groupBy(day).agg(F.max(F.expr(CHANGE_TIME))).collect())
+            for batches in [[batch] for batch in waiting] if one_by_one else [waiting]:
+                applied |= {str(batch): extents[batch] for batch in batches}
+                mark = mark_note(self.table, *map(reached.get, batches))
+                progress = {"batches": applied, "last_batch": str(batches[-1]), **mark}
+                self.merge(staged.where(day.isin(batches)), progress)
         self.table.compact()
         return self
 
@@ -101,7 +97,7 @@ def conform_counsel_extract(
     folder = output_folder(spark, out_dir)
     changes = conform_extract(open_tables(spark, source)["counsel_extract"])
     StoredTable(spark, f"{folder}/counsel_staging").replace(changes.valid())
-    CounselStore(spark, folder).set_aside(changes)
+    CounselStore(spark, folder).set_aside(changes.invalid())
     return changes.typed.select(
         "extract_id",
         "counsel_id",

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from leadledger.operators.frames import join_many_to_one, latest_per_key
 from leadledger.operators.versions import with_validity
 from leadledger.plans.warehouse.counsel_changes import CHANGE_TIME, as_versions, conform_extract
-from leadledger.sources.files import output_folder
-from leadledger.sources.store import StoredTable
+from leadledger.sources.store import output_table
 from leadledger.sources.tables import Source, open_tables
 
 VERSION_KEY = ("counsel_id", "valid_from")
@@ -30,7 +29,7 @@ def counsel_version_history(
     extract touches, so a stale version slots into its place and a repeated one changes nothing.
     """
     tables = open_tables(spark, source)
-    history = StoredTable(spark, f"{output_folder(spark, out_dir)}/counsel_history")
+    history = output_table(spark, out_dir, "counsel_history")
     arrived = as_versions(conform_extract(tables["counsel_extract"]).valid())
     if history.exists():
         touched = arrived.select("counsel_id").distinct()

@@ -76,7 +76,7 @@ def warehouse_initial_load(
         rows = read_dump(spark, f"{source}/{spec.name}", spec)
         table = StoredTable(spark, f"{folder}/{spec.name}")
         if spec.insert_only:
-            table.replace(with_month(rows), [MONTH])
+            table.replace(with_month(rows), MONTH)
         else:
             table.replace(rows)
         return control_totals(table.read(), spec)

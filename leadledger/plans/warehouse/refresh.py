@@ -11,6 +11,7 @@ from leadledger.functions.times import month_of
 from leadledger.operators.frames import union_all
 from leadledger.parallel import side_by_side
 from leadledger.plans.quality.integrity import check_foreign_keys, check_primary_keys
+from leadledger.plans.reports.decisions import decision_table, publish_final_verdicts
 from leadledger.plans.reports.export import current_reports
 from leadledger.plans.warehouse.counsel_changes import CounselStore
 from leadledger.sources import catalog
@@ -70,10 +71,19 @@ def daily_report_refresh(
     reports = current_reports(spark, merged, ALL_TIME, mappings)
 
     def publish(name: str) -> DataFrame:
-        day, amount = CONTROL_COLUMNS[name]
-        published = StoredTable(spark, f"{folder}/{name}").replace(reports[name]).read()
-        return published.groupBy(
-            F.lit(name).alias("report"), month_of(day).alias("report_month")
-        ).agg(F.count("*").alias("row_count"), total(amount).alias("premium"))
+        return StoredTable(spark, f"{folder}/{name}").replace(reports[name]).read()
 
-    return union_all(side_by_side(spark, publish, reports).values())
+    published = side_by_side(spark, publish, reports)
+    if decision_table(spark, folder).exists():
+        publish_final_verdicts(published["contract_eligibility_report"], folder)
+    dated = union_all(
+        published[name].select(
+            F.lit(name).alias("report"),
+            month_of(day).alias("report_month"),
+            F.col(amount).alias("amount"),
+        )
+        for name, (day, amount) in CONTROL_COLUMNS.items()
+    )
+    return dated.groupBy("report", "report_month").agg(
+        F.count("*").alias("row_count"), total("amount").alias("premium")
+    )

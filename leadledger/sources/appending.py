@@ -33,9 +33,9 @@ def mark_note(table: StoredTable, *reached: datetime | None) -> Notes:
 
 def created_between(table: StoredTable, earliest: datetime, latest: datetime) -> DataFrame:
     """The stored rows created in a closed range of time; only its months are read."""
-    in_months = F.col(MONTH).between(earliest.date().replace(day=1), latest.date())
-    in_range = F.col("created_at").between(wall_clock(earliest), wall_clock(latest))
-    return table.read().where(in_months & in_range).drop(MONTH)
+    first, last = str(earliest.date().replace(day=1)), str(latest.date())
+    rows = table.read(partitions=lambda month: first <= month <= last).drop(MONTH)
+    return rows.where(F.col("created_at").between(wall_clock(earliest), wall_clock(latest)))
 
 
 def append_new_rows(
@@ -52,4 +52,4 @@ def append_new_rows(
     if latest and table.exists():
         stored = created_between(table, earliest, latest).where(F.col(key).between(lowest, highest))
         fresh = fresh.join(stored, key, "left_anti").select(*rows.columns)
-    return table.append(with_month(fresh), [MONTH], {**(notes or {}), **mark_note(table, latest)})
+    return table.append(with_month(fresh), MONTH, {**(notes or {}), **mark_note(table, latest)})

@@ -9,32 +9,36 @@ writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadledger.operators.frames import latest_per_key
+from leadledger.operators.frames import latest_per_key, no_rows
 from leadledger.sources import files
 
 Notes = Mapping[str, Any]
 
 
-@dataclass(frozen=True)
-class Version:
-    """What one file in ``_versions`` says. Version 0 is a table that was never written."""
+class Version(NamedTuple):
+    """What one file in ``_versions`` says. Version 0 is a table that was never written.
+
+    Attributes:
+        parts: The folders, each with its level: 0 for a whole table, 1 for one append or upsert,
+            and one more for every time that such rows were folded together.
+        merge_keys: Set while upserts have left more than one row for some keys.
+    """
 
     number: int = 0
-    parts: Sequence[str] = ()
+    parts: Mapping[str, int] = {}
     schema: Mapping[str, Any] | None = None
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
     merge_keys: Sequence[str] = ()
     precedence: Sequence[str] = ()
-    notes: Notes = field(default_factory=dict)
+    notes: Notes = {}
 
 
 class PublishedFolder:
@@ -57,17 +61,13 @@ class PublishedFolder:
         """What the writers have recorded; a later note replaces an earlier one of its name."""
         return self.version().notes
 
-    def new_part(self) -> str:
-        """The path of a folder to write, which stays invisible until it is published."""
-        return f"{self.path}/{self._part_name(self.version())}"
-
-    def publish(self, part: str, notes: Notes | None = None) -> None:
-        """Make a folder from ``new_part`` the whole content."""
-        self._commit(self.version(), notes, parts=[part.rsplit("/", 1)[1]])
+    def publish(self, write: Callable[[str], object]) -> None:
+        """Let ``write`` fill a new folder, and then make that the whole content."""
+        self._add_part(Version(self.version().number), write, level=0)
 
     def current_part(self) -> str:
         """The path of the folder that was published last."""
-        return f"{self.path}/{self._published().parts[-1]}"
+        return f"{self.path}/{max(self._published().parts)}"
 
     def _published(self) -> Version:
         version = self.version()
@@ -75,58 +75,54 @@ class PublishedFolder:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         return version
 
-    @staticmethod
-    def _part_name(before: Version) -> str:
-        return f"part={before.number + 1:010d}-{uuid4().hex[:8]}"
-
-    def _commit(self, before: Version, notes: Notes | None, **changes: Any) -> None:
-        after = replace(
-            before, number=before.number + 1, notes={**before.notes, **(notes or {})}, **changes
-        )
-        path = f"{self.path}/_versions/{after.number:010d}.json"
-        files.create_json(self.spark, path, asdict(after))
+    def _add_part(self, base: Version, write: Callable[[str], object], level: int) -> Version:
+        number = base.number + 1
+        part = f"part={number:010d}-{uuid4().hex[:8]}"
+        write(f"{self.path}/{part}")
+        version = base._replace(number=number, parts={**base.parts, part: level})
+        path = f"{self.path}/_versions/{number:010d}.json"
+        files.create_json(self.spark, path, version._asdict())
+        return version
 
 
 class StoredTable(PublishedFolder):
     """A published folder of Parquet rows that can be replaced, appended to or upserted.
 
-    An upsert writes only the changed rows, so its cost does not grow with the table; reading
-    picks the winning row of each key. ``compact`` stores that result, and runs by itself once
-    ``compact_after`` upserts have piled up.
+    An append or upsert writes only its own rows, so its cost does not grow with the table;
+    reading picks the winning row of each upserted key. Whenever ``fold_after`` parts of one level
+    have piled up, they are rewritten as one, so that a long-running stream leaves few to open.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 30) -> None:
+    def __init__(self, spark: SparkSession, path: str, fold_after: int = 16) -> None:
         super().__init__(spark, path)
-        self.compact_after = compact_after
+        self.fold_after = fold_after
 
-    def read(self) -> DataFrame:
-        """The rows of the current version."""
+    def read(self, partitions: Callable[[str], bool] | None = None) -> DataFrame:
+        """The current rows; with ``partitions``, only of the partition values that it accepts."""
         version = self._published()
-        rows = self._scan(version, version.parts)
-        if version.merge_keys:
-            order = [*map(F.expr, version.precedence), F.col("part")]
-            rows = latest_per_key(rows, version.merge_keys, order)
-        return rows.drop("part")
+        return self._read(version, list(version.parts), partitions)
 
     def read_last_write(self) -> DataFrame:
         """The rows that the latest write added."""
         version = self._published()
-        return self._scan(version, version.parts[-1:]).drop("part")
+        return self._read(version, [max(version.parts)])
 
     def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Notes | None = None
+        self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None
     ) -> StoredTable:
         """Publish ``rows`` and ``notes`` in place of all earlier ones."""
-        return self._add(Version(self.version().number, partition_by=partition_by), rows, notes)
+        emptied = Version(self.version().number, partition_by=partition_by, notes=notes or {})
+        self._add_rows(emptied, rows, level=0)
+        return self
 
     def append(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Notes | None = None
+        self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None
     ) -> StoredTable:
         """Publish ``rows`` beside the earlier ones, which must be partitioned alike."""
-        before = self.version()
-        if before.parts and list(before.partition_by) != list(partition_by):
-            raise ValueError(f"{self.path} is partitioned by {before.partition_by}")
-        return self._add(replace(before, partition_by=partition_by), rows, notes)
+        version = self.version()
+        if version.parts and version.partition_by != partition_by:
+            raise ValueError(f"{self.path} is partitioned by {version.partition_by}")
+        return self._increment(version._replace(partition_by=partition_by), rows, notes)
 
     def upsert(
         self,
@@ -140,9 +136,8 @@ class StoredTable(PublishedFolder):
         Of a key's rows, the greatest by the SQL expressions in ``precedence`` wins, nulls
         losing; on a tie, the one written last.
         """
-        before = replace(self.version(), merge_keys=keys, precedence=precedence)
-        self._add(before, rows, notes)
-        return self.compact() if len(before.parts) >= self.compact_after else self
+        version = self.version()._replace(merge_keys=keys, precedence=precedence)
+        return self._increment(version, rows, notes)
 
     def compact(self) -> StoredTable:
         """Store one row per key, so that reading needs no merge until the next upsert."""
@@ -151,17 +146,48 @@ class StoredTable(PublishedFolder):
             self.replace(self.read(), version.partition_by, version.notes)
         return self
 
-    def _add(self, before: Version, rows: DataFrame, notes: Notes | None) -> StoredTable:
-        part = self._part_name(before)
-        if before.partition_by:
-            # Unlike a repartition, a rebalance splits a partition value that is too large.
-            rows = rows.hint("rebalance", *before.partition_by)
-        rows.write.partitionBy(*before.partition_by).parquet(f"{self.path}/{part}")
-        self._commit(before, notes, parts=[*before.parts, part], schema=rows.schema.jsonValue())
+    def _increment(self, version: Version, rows: DataFrame, notes: Notes | None) -> StoredTable:
+        version = self._fold_small_parts(version)
+        self._add_rows(version._replace(notes={**version.notes, **(notes or {})}), rows, 1)
         return self
 
-    def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add("part", "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{part}" for part in parts))
-        return rows.select(*schema.names) if version.partition_by else rows
+    def _fold_small_parts(self, version: Version) -> Version:
+        level = 1
+        while len(due := [p for p, at in version.parts.items() if at == level]) >= self.fold_after:
+            rest = version._replace(parts={p: at for p, at in version.parts.items() if at != level})
+            level += 1
+            version = self._add_rows(rest, self._read(version, due), level)
+        return version
+
+    def _add_rows(self, base: Version, rows: DataFrame, level: int) -> Version:
+        writer = rows.write
+        if base.partition_by:
+            # Unlike a repartition, a rebalance splits a partition value that is too large.
+            writer = rows.hint("rebalance", base.partition_by).write.partitionBy(base.partition_by)
+        described = base._replace(schema=rows.schema.jsonValue())
+        return self._add_part(described, writer.parquet, level)
+
+    def _read(
+        self,
+        version: Version,
+        parts: Sequence[str],
+        partitions: Callable[[str], bool] | None = None,
+    ) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        folders = [f"{self.path}/{part}" for part in parts]
+        if partitions:
+            inner = [path for part in folders for path in files.matches(self.spark, f"{part}/*=*")]
+            folders = [folder for folder in inner if partitions(folder.rsplit("=", 1)[1])]
+        if not folders:
+            return no_rows(self.spark, schema)
+        with_part = StructType(list(schema)).add("part", "string")
+        rows = self.spark.read.schema(with_part).option("basePath", self.path).parquet(*folders)
+        if version.merge_keys:
+            order = [*map(F.expr, version.precedence), "part"]
+            rows = latest_per_key(rows, version.merge_keys, order)
+        return rows.select(*schema.names) if version.partition_by else rows.drop("part")
+
+
+def output_table(spark: SparkSession, out_dir: str | None, name: str) -> StoredTable:
+    """The table of this name in the folder that the caller chose, or in a new working folder."""
+    return StoredTable(spark, f"{files.output_folder(spark, out_dir)}/{name}")

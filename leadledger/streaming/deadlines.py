@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadledger.config import UNTIL_DRAINED, Pace
 from leadledger.operators.deadlines import QUOTE_DEADLINE, deadline_outcomes
 from leadledger.sources.appending import append_new_rows, created_between
 from leadledger.sources.store import StoredTable
@@ -13,7 +14,7 @@ from leadledger.streaming.runner import side_table, start
 
 
 def track_quote_deadlines(
-    vehicles: DataFrame, estimates: DataFrame, table: StoredTable, every: str | None = None
+    vehicles: DataFrame, estimates: DataFrame, table: StoredTable, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Keep, for each request vehicle, how many estimates it got within four hours.
 
@@ -40,4 +41,4 @@ def track_quote_deadlines(
             answers = created_between(all_estimates, since, latest + QUOTE_DEADLINE)
         table.upsert(deadline_outcomes(waiting, answers), ["request_vehicle_id"])
 
-    return start(arrivals, table, apply_batch, every)
+    return start(arrivals, table, apply_batch, pace)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from leadledger.config import UNTIL_DRAINED, Pace
 from leadledger.plans.warehouse.counsel_changes import CounselStore, conform_extract
 from leadledger.sources.appending import append_new_rows
 from leadledger.sources.store import StoredTable
@@ -12,20 +13,20 @@ from leadledger.streaming.runner import start
 
 
 def ingest_status_log(
-    log: DataFrame, table: StoredTable, every: str | None = None
+    log: DataFrame, table: StoredTable, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Append arriving log rows to the table, one per ``log_id`` however far apart copies come."""
-    return start(log, table, lambda batch, _: append_new_rows(table, batch, "log_id"), every)
+    return start(log, table, lambda batch, _: append_new_rows(table, batch, "log_id"), pace)
 
 
 def upsert_counsels(
-    extract: DataFrame, store: CounselStore, every: str | None = None
+    extract: DataFrame, store: CounselStore, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Merge arriving raw counsel changes into the counsel table, setting invalid rows aside."""
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         changes = conform_extract(batch)
-        store.set_aside(changes)
-        store.merge(changes)
+        store.set_aside(changes.invalid())
+        store.merge(changes.valid())
 
-    return start(extract, store.table, apply_batch, every)
+    return start(extract, store.table, apply_batch, pace)

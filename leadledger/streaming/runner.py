@@ -7,37 +7,35 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from leadledger.config import UNTIL_DRAINED, Pace
 from leadledger.sources.appending import MONTH, append_new_rows
-from leadledger.sources.catalog import SPECS
+from leadledger.sources.catalog import TableSpec
 from leadledger.sources.store import StoredTable
 
 LAST_BATCH = "stream_batch"
 
 
 def arriving(
-    spark: SparkSession, table_name: str, folder: str, files_per_batch: int = 1_000
+    spark: SparkSession, spec: TableSpec, landing: str, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """The stream of a table's Parquet files as they land in a folder, with its declared schema."""
-    reader = spark.readStream.schema(SPECS[table_name].schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+    """The stream of Parquet files that land in ``<landing>/<table>``, with the declared schema."""
+    reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", pace.files_per_batch)
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(f"{landing}/{spec.name}")
 
 
 def start(
     stream: DataFrame,
     table: StoredTable,
     apply_batch: Callable[[DataFrame, int], object],
-    every: str | None,
+    pace: Pace,
 ) -> StreamingQuery:
     """Start a query that feeds a table.
 
     Its checkpoint lies in the table's own folder, so the two are moved or dropped together.
     Spark repeats a batch that was not finished, so ``apply_batch`` must be safe to repeat.
-
-    Args:
-        every: The interval between batches, such as ``"1 minute"``. If None, the query handles
-            the files that are there and then stops.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}/_stream")
@@ -58,7 +56,7 @@ def start_running_summary(
     table: StoredTable,
     summarize: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
-    every: str | None,
+    pace: Pace,
 ) -> StreamingQuery:
     """Keep a small summary of a stream's distinct rows.
 
@@ -82,4 +80,4 @@ def start_running_summary(
                 summary = summary.unionByName(table.read())
             table.replace(combine(summary), notes=done)
 
-    return start(stream, table, apply_batch, every)
+    return start(stream, table, apply_batch, pace)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadledger.config import UNTIL_DRAINED, Pace
 from leadledger.operators.ledger import ad_balances
 from leadledger.operators.lifecycle import LOG_ORDER, milestone_aggregates
 from leadledger.sources.store import StoredTable
@@ -17,7 +18,7 @@ from leadledger.streaming.runner import start
 
 
 def track_status_milestones(
-    log: DataFrame, table: StoredTable, every: str | None = None
+    log: DataFrame, table: StoredTable, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Keep each counsel's first payout-pending time, last cancellation and latest status.
 
@@ -29,15 +30,15 @@ def track_status_milestones(
         last["new_counsel_status"].alias("last_status"),
         last["created_at"].alias("last_at"),
     )
-    return start(milestones, table, lambda changed, _: table.upsert(changed, ["counsel_id"]), every)
+    return start(milestones, table, lambda changed, _: table.upsert(changed, ["counsel_id"]), pace)
 
 
 def track_ad_balances(
-    ledger: DataFrame, table: StoredTable, every: str | None = None
+    ledger: DataFrame, table: StoredTable, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Keep each member's advertising balance and lifetime spend.
 
     A late entry with a lower id adds to the spend but leaves the balance alone.
     """
     balances = ad_balances(ledger)
-    return start(balances, table, lambda changed, _: table.upsert(changed, ["user_id"]), every)
+    return start(balances, table, lambda changed, _: table.upsert(changed, ["user_id"]), pace)

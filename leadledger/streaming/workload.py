@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadledger import codes
+from leadledger.config import UNTIL_DRAINED, Pace
 from leadledger.functions.times import day_of
 from leadledger.operators.sessions import merge_sessions, session_pieces
 from leadledger.sources.store import StoredTable
@@ -32,21 +33,21 @@ def _add_counts(counts: DataFrame) -> DataFrame:
 
 
 def count_daily_status_changes(
-    log: DataFrame, table: StoredTable, every: str | None = None
+    log: DataFrame, table: StoredTable, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Count distinct status changes per day and status; a late one counts on its own day."""
     changes = log.where(F.col("log_type") == codes.STATUS_CHANGE).select(
         "log_id", "new_counsel_status", "created_at"
     )
-    return start_running_summary(changes, "log_id", table, _as_single_counts, _add_counts, every)
+    return start_running_summary(changes, "log_id", table, _as_single_counts, _add_counts, pace)
 
 
 def track_manager_sessions(
-    log: DataFrame, table: StoredTable, every: str | None = None
+    log: DataFrame, table: StoredTable, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Keep each manager's working sessions, which end after a pause of more than 30 minutes.
 
     A late action can lengthen an old session, or join two into one.
     """
     actions = log.select("log_id", "manager_id", "log_type", "created_at")
-    return start_running_summary(actions, "log_id", table, session_pieces, merge_sessions, every)
+    return start_running_summary(actions, "log_id", table, session_pieces, merge_sessions, pace)
