@@ -52,8 +52,11 @@ def _same(found: object, expected: object) -> bool:
     return found == expected
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> None:
-    """Names, types and rows must agree; and the order too, if the SQL ends by giving one."""
+def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> int:
+    """Names, types and rows must agree; and the order too, if the SQL ends by giving one.
+
+    Returns the number of rows.
+    """
     with connect(folder) as database:
         relation = database.sql(sql)
         types = [SPARK_TYPES[str(column_type)] for column_type in relation.types]
@@ -65,3 +68,4 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> None:
     for found_row, expected_row in zip(found, expected):
         assert all(map(_same, found_row, expected_row)), f"{found_row} is not {expected_row}"
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
+    return len(found)
