@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# A distinct-count sketch of 2^14 registers takes 16 kB at most and errs by about 0.8%.
+SKETCH_PRECISION = 14
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.basics import is_live, is_true
+from leadledger.operators.frames import join_many_to_one
 
 
 def with_dictionary_label(
@@ -29,5 +30,5 @@ def with_dictionary_label(
         return ~is_true(day < entry["active_start_dt"]) & ~is_true(day > entry["active_end_dt"])
 
     winner = F.get(F.filter("_entries", applies), 0)
-    labelled = rows.join(entries, code, "left")
+    labelled = join_many_to_one(rows, entries, code, "left")
     return labelled.withColumn(name, F.coalesce(winner["common_code_name"], code)).drop("_entries")

@@ -97,24 +97,24 @@ def with_group_totals(
 
 
 def measure_columns(
-    rows: DataFrame, table_name: str, measures: Mapping[str, Mapping[str, Column]]
+    rows: DataFrame, table_name: str, measures: Mapping[str, Mapping[str, str]]
 ) -> DataFrame:
     """Aggregate many columns in one scan, into a row per column, even for an empty table.
 
     Args:
-        measures: For each column, its aggregates by name. All columns need the same names.
+        measures: For each column, its SQL aggregates by name, with ``{}`` standing for the
+            column. All columns need the same names.
 
     Returns:
-        ``table_name``, ``column_name``, ``row_count`` and the named aggregates.
+        ``table_name``, ``column_name``, ``row_count``, ``null_count`` and the named aggregates.
     """
-    row_count = F.count("*").alias("row_count")
-    per_column = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            row_count,
-            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-        )
-        for column, aggregates in measures.items()
-    ]
-    measured = rows.agg(F.array(*per_column).alias("columns"))
-    return measured.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
+
+    def measured(column: str, aggregates: Mapping[str, str]) -> str:
+        named = {"row_count": "count(*)", "null_count": "count(*) - count({})", **aggregates}
+        fields = (f"{sql.format(f'`{column}`')} AS {name}" for name, sql in named.items())
+        return f"struct('{column}' AS column_name, {', '.join(fields)})"
+
+    per_column = F.array(*(F.expr(measured(*item)) for item in measures.items()))
+    return rows.agg(per_column.alias("columns")).select(
+        F.lit(table_name).alias("table_name"), F.inline("columns")
+    )

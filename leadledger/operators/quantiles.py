@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadledger.operators.frames import join_many_to_one
 from leadledger.operators.sequences import with_running_total
 
 VALUES_PER_BLOCK = 65_536
@@ -30,7 +31,7 @@ def exact_quantiles(
         return F.min(F.when(far_enough, F.col(value)))
 
     return (
-        reached.join(sizes, list(keys))
+        join_many_to_one(reached, sizes, keys)
         .groupBy(*keys)
         .agg(*(quantile(share).alias(name) for name, share in shares.items()))
     )

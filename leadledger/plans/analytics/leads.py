@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadledger import codes
-from leadledger.functions.basics import is_live, total
+from leadledger.functions.basics import SKETCH_PRECISION, is_live, total
 from leadledger.functions.labels import channel_label, counsel_kind_label
 from leadledger.functions.times import each_month, month_of, seconds_between
 from leadledger.operators.frames import join_many_to_one
 from leadledger.operators.lifecycle import LOG_ORDER, along_histories, is_contract
 from leadledger.operators.quantiles import exact_quantiles
 from leadledger.operators.sequences import runs
-from leadledger.plans.quality.integrity import SKETCH_PRECISION
 from leadledger.sources.files import materialize
 from leadledger.sources.tables import Source, open_tables
 

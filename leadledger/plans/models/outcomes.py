@@ -60,7 +60,8 @@ def lead_conversion_model(
     members = tables["users"].select(
         F.col("id").alias("user_id"), "business_type", "business_sub_type"
     )
-    leads = tables["counsel_application"].where(is_live()).join(members, "user_id", "left")
+    counsels = tables["counsel_application"].where(is_live())
+    leads = join_many_to_one(counsels, members, "user_id", "left")
     leads = with_coded(leads, LEAD_TRAITS).withColumn("label", lookup("counsel_status", CONVERTED))
     recent = F.col("created_at") >= wall_clock(score_from)
 

@@ -9,6 +9,7 @@ from leadledger.functions.basics import first_match, is_live, is_true
 from leadledger.operators.frames import join_many_to_one, union_all
 from leadledger.operators.lifecycle import LOG_ORDER, along_histories
 from leadledger.operators.sequences import with_neighbours
+from leadledger.sources.catalog import ESTIMATES, LEDGER, STATUS_LOG, TableSpec
 from leadledger.sources.tables import Source, open_tables
 
 RENEWAL_CHANNEL = "RENEWAL"
@@ -18,32 +19,28 @@ def check_copied_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Rows whose copy of a customer or counsel id contradicts the row that they hang on."""
     tables = open_tables(spark, source)
     counsels, vehicles = tables["counsel_application"], tables["counsel_vehicle"]
-    log, ledger = tables["counsel_status_log"], tables["ad_point_transactions"]
     request_vehicles = join_many_to_one(
         tables["comparison_request_vehicle"].select("request_vehicle_id", "request_id").distinct(),
         tables["comparison_request"],
         "request_id",
     )
 
-    def compare(name: str, rows: DataFrame, link: str, parents: DataFrame, copy: str) -> DataFrame:
-        stored = rows.select(
-            F.lit(name).alias("check_name"),
-            F.col(rows.columns[0]).alias("row_id"),
-            F.col(copy).alias("stored_id"),
-            link,
-        )
+    def compare(name: str, spec: TableSpec, link: str, parents: DataFrame, copy: str) -> DataFrame:
+        stored = tables[spec.name].select(spec.key, copy, link).toDF("row_id", "stored_id", link)
         expected = parents.select(link, F.col(copy).alias("expected_id"))
-        linked = join_many_to_one(stored, expected, link).drop(link)
-        return linked.where(F.col("stored_id") != F.col("expected_id"))
+        return (
+            join_many_to_one(stored.distinct() if spec.insert_only else stored, expected, link)
+            .where(F.col("stored_id") != F.col("expected_id"))
+            .select(F.lit(name).alias("check_name"), "row_id", "stored_id", "expected_id")
+        )
 
-    estimates = tables["comparison_estimate"]
     checks = [
-        ("log_customer", log, "counsel_id", counsels, "customer_id"),
-        ("ledger_customer", ledger, "counsel_id", counsels, "customer_id"),
-        ("ledger_counsel", ledger, "counsel_vehicle_id", vehicles, "counsel_id"),
-        ("estimate_counsel", estimates, "request_vehicle_id", request_vehicles, "counsel_id"),
+        ("log_customer", STATUS_LOG, "counsel_id", counsels, "customer_id"),
+        ("ledger_customer", LEDGER, "counsel_id", counsels, "customer_id"),
+        ("ledger_counsel", LEDGER, "counsel_vehicle_id", vehicles, "counsel_id"),
+        ("estimate_counsel", ESTIMATES, "request_vehicle_id", request_vehicles, "counsel_id"),
     ]
-    return union_all(compare(*check) for check in checks).distinct()
+    return union_all(compare(*check) for check in checks)
 
 
 def check_status_history(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger.functions.basics import or_zero, total
+from leadledger.functions.basics import SKETCH_PRECISION, total
 from leadledger.operators.frames import literal_rows, measure_columns, union_all
 from leadledger.sources.catalog import SOURCE_TABLES, Field, TableSpec
 from leadledger.sources.files import materialize
@@ -30,9 +30,6 @@ DECLARED_VALUES = {
     "comparison_request_vehicle": {"owner_type": ("INDIVIDUAL", "CORPORATE")},
 }
 
-# A sketch of 2^14 registers takes 16 kB at most and errs by about 0.8%.
-SKETCH_PRECISION = 14
-
 _LINK = ["child_table", "child_column", "parent_table"]
 
 
@@ -199,22 +196,12 @@ def check_required_columns(
     """Count the nulls in every column that is declared NOT NULL, and name the first bad row."""
     tables = open_tables(spark, source)
 
-    def nulls(column: str, key: str) -> dict[str, Column]:
-        is_null = F.col(column).isNull()
-        return {
-            "null_count": F.count_if(is_null),
-            "first_bad_id": F.min(F.when(is_null, F.col(key))),
-        }
-
-    measured = union_all(
-        measure_columns(
-            tables[spec.name],
-            spec.name,
-            {field.name: nulls(field.name, spec.key) for field in spec.fields if field.required},
-        )
-        for spec in specs
-    )
-    return measured.withColumn("passed", F.col("null_count") == 0)
+    def measure(spec: TableSpec) -> DataFrame:
+        first_bad = {"first_bad_id": f"min(`{spec.key}`) FILTER (WHERE {{}} IS NULL)"}
+        required = {field.name: first_bad for field in spec.fields if field.required}
+        return measure_columns(tables[spec.name], spec.name, required)
+
+    return union_all(map(measure, specs)).withColumn("passed", F.col("null_count") == 0)
 
 
 def approx_column_profile(
@@ -225,19 +212,10 @@ def approx_column_profile(
     Each table is scanned once, and only fixed-size sketches leave the tasks.
     """
     tables = open_tables(spark, source)
-
-    def profile(column: str) -> dict[str, Column]:
-        is_null = F.col(column).isNull()
-        # Sketches take few types and skip empty text, so they are given a hash of the value.
-        sketch = F.hll_sketch_agg(F.when(~is_null, F.xxhash64(column)), SKETCH_PRECISION)
-        return {
-            "null_count": F.count_if(is_null),
-            "approx_distinct": or_zero(F.hll_sketch_estimate(sketch)),
-        }
-
+    # Sketches take few types and skip empty text, so they are given a hash of each value.
+    sketch = f"hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {SKETCH_PRECISION})"
+    estimate = {"approx_distinct": f"hll_sketch_estimate({sketch})"}
     return union_all(
-        measure_columns(
-            tables[spec.name], spec.name, {column: profile(column) for column in spec.columns}
-        )
+        measure_columns(tables[spec.name], spec.name, dict.fromkeys(spec.columns, estimate))
         for spec in specs
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.functions.basics import first_match
@@ -16,7 +16,7 @@ from leadledger.functions.times import day_of, wall_clock
 from leadledger.operators.frames import union_all
 from leadledger.parallel import side_by_side
 from leadledger.sources.appending import append_new_rows, high_water_mark, mark_note
-from leadledger.sources.catalog import SOURCE_TABLES, TableSpec
+from leadledger.sources.catalog import COUNSELS, SOURCE_TABLES, TableSpec
 from leadledger.sources.files import output_folder
 from leadledger.sources.store import StoredTable
 from leadledger.sources.tables import Source, open_tables
@@ -64,6 +64,46 @@ def incremental_append(
     )
 
 
+def _change_time(spec: TableSpec) -> Column:
+    return F.coalesce(spec.updated_at, "created_at")
+
+
+def incremental_sync(
+    spark: SparkSession,
+    source: Source,
+    *,
+    specs: Sequence[TableSpec] = SOURCE_TABLES,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Upsert the rows changed since the mark into the warehouse's updatable tables.
+
+    A table without a mark is copied whole, and so is one whose key the source does not
+    guarantee. Counsels are left to their extracts. Returns what each table took and now holds.
+    """
+    tables = open_tables(spark, source)
+    folder = output_folder(spark, out_dir)
+
+    def sync(spec: TableSpec) -> DataFrame:
+        table, rows = StoredTable(spark, f"{folder}/{spec.name}"), tables[spec.name]
+        mark = high_water_mark(table) if spec.has_primary_key else None
+        if mark:
+            rows = rows.where(_change_time(spec) >= wall_clock(mark))
+        taken, latest = rows.agg(F.count("*"), F.max(_change_time(spec))).first()
+        if mark:
+            table.upsert(rows, [spec.key], notes=mark_note(table, latest))
+        else:
+            table.replace(rows, notes=mark_note(table, latest))
+        return table.read().select(
+            F.lit(spec.name).alias("table_name"),
+            F.lit(taken).cast("long").alias("rows_taken"),
+            F.count("*").alias("row_count"),
+            F.max(_change_time(spec)).alias("latest_change"),
+        )
+
+    synced = [spec for spec in specs if not spec.insert_only and spec != COUNSELS]
+    return union_all(side_by_side(spark, sync, synced).values())
+
+
 def incremental_change_capture(
     spark: SparkSession,
     source: Source,
@@ -82,7 +122,7 @@ def incremental_change_capture(
     def capture(spec: TableSpec) -> DataFrame:
         table = StoredTable(spark, f"{folder}/{spec.name}_changes")
         mark = high_water_mark(table) or first_mark
-        changed_at = F.coalesce(spec.updated_at, "created_at")
+        changed_at = _change_time(spec)
         changed = tables[spec.name].where(changed_at >= wall_clock(mark))
         next_mark = changed.agg(F.max(changed_at)).first()[0] or mark
         table.replace(changed, notes=mark_note(table, next_mark))

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from leadledger.functions.basics import total
 from leadledger.operators.conform import conform
 from leadledger.operators.frames import measure_columns, union_all
 from leadledger.parallel import side_by_side
@@ -28,6 +27,13 @@ from leadledger.sources.catalog import (
 from leadledger.sources.files import output_folder
 from leadledger.sources.store import StoredTable
 
+# Each control total: the column types that have it, its aggregate, and its own type.
+CONTROL_TOTALS = {
+    "text_length": ([TEXT], "coalesce(sum(length({})), 0)", BIGINT),
+    "true_count": ([FLAG], "count_if({})", BIGINT),
+    "latest": ([DATE, TIME], "max({})", TIME),
+}
+
 
 def read_dump(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """The typed rows of one table's CSV dump, whose columns may come in any order.
@@ -37,7 +43,8 @@ def read_dump(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     types = {field.name: field.type for field in spec.fields if field.type not in EXPORTED_AS_TEXT}
     headers = text.read_headers(spark, folder)
     schema = StructType([StructField(name, types.get(name, TEXT)) for name in headers])
-    typed = conform(text.read_csv(spark, folder, schema, True), spec, fractions=True).typed
+    raw = text.read_csv(spark, folder, schema, check_headers=True)
+    typed = conform(raw, spec, fractions=True).typed
     fault = F.format_string(f"{spec.name} row %s has unreadable %s", spec.key, "bad_columns")
     checked = typed.where(F.assert_true(F.col("bad_columns").isNull(), fault).isNull())
     return checked.select(*spec.columns)
@@ -46,13 +53,10 @@ def read_dump(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
 def control_totals(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Figures per column that can be compared with the same ones from the source database."""
 
-    def totals(field: Field) -> dict[str, Column]:
-        value, nothing = F.col(field.name), F.lit(None)
+    def totals(field: Field) -> dict[str, str]:
         return {
-            "null_count": F.count_if(value.isNull()),
-            "text_length": (total(F.length(value)) if field.type == TEXT else nothing).cast(BIGINT),
-            "true_count": (F.count_if(value) if field.type == FLAG else nothing).cast(BIGINT),
-            "latest": (F.max(value) if field.type in (DATE, TIME) else nothing).cast(TIME),
+            name: f"cast({aggregate if field.type in types else 'NULL'} AS {result.simpleString()})"
+            for name, (types, aggregate, result) in CONTROL_TOTALS.items()
         }
 
     return measure_columns(rows, spec.name, {field.name: totals(field) for field in spec.fields})

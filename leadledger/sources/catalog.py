@@ -57,6 +57,11 @@ class TableSpec:
     def key(self) -> str:
         return self.fields[0].name
 
+    @property
+    def has_primary_key(self) -> bool:
+        """Whether the source itself enforces the key."""
+        return self.fields[0].required
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

@@ -10,6 +10,7 @@ writer at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from posixpath import basename
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -69,6 +70,14 @@ class PublishedFolder:
         """The path of the folder that was published last."""
         return f"{self.path}/{max(self._published().parts)}"
 
+    def unused_parts(self) -> list[str]:
+        """The folders of earlier versions and failed writes, which a retention job may remove."""
+        version = self.version()
+        next_write = f"part={version.number + 1:010d}"
+        found = map(basename, files.matches(self.spark, f"{self.path}/part=*"))
+        unused = (part for part in found if part < next_write and part not in version.parts)
+        return [f"{self.path}/{part}" for part in unused]
+
     def _published(self) -> Version:
         version = self.version()
         if not version.number:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadledger.config import UNTIL_DRAINED, Pace
+from leadledger.functions.times import wall_clock
 from leadledger.operators.deadlines import QUOTE_DEADLINE, deadline_outcomes
-from leadledger.sources.appending import append_new_rows, created_between
+from leadledger.operators.frames import join_many_to_one
+from leadledger.sources.appending import MONTH, created_between, with_month
 from leadledger.sources.store import StoredTable
 from leadledger.streaming.runner import side_table, start
 
@@ -19,26 +21,26 @@ def track_quote_deadlines(
     """Keep, for each request vehicle, how many estimates it got within four hours.
 
     A vehicle counts as overdue until a timely estimate is seen. Either side may arrive first and
-    any time later, so a stream-to-stream join could never let go of a row. Both sides go to side
-    tables instead, and a batch judges again only the vehicles that it names.
+    any time later, so a stream-to-stream join could never let go of a row. Arrivals go to a side
+    table instead, and a batch judges again only the vehicles that it names.
     """
-    all_vehicles, all_estimates = side_table(table, "vehicles"), side_table(table, "estimates")
+    seen = side_table(table)
     columns = ["request_vehicle_id", "created_at"]
     arrivals = vehicles.select(*columns).unionByName(
         estimates.select(*columns, "estimate_id"), allowMissingColumns=True
     )
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        is_estimate = F.col("estimate_id").isNotNull()
-        waiting, answers = batch.where(~is_estimate).select(*columns), batch.where(is_estimate)
+        waiting = answers = batch
         earliest, latest = batch.agg(F.min("created_at"), F.max("created_at")).first()
         if latest:
-            append_new_rows(all_vehicles, waiting, "request_vehicle_id")
-            append_new_rows(all_estimates, answers, "estimate_id")
-            since = earliest - QUOTE_DEADLINE
+            seen.append(with_month(batch.distinct()), MONTH)
+            nearby = created_between(seen, earliest - QUOTE_DEADLINE, latest + QUOTE_DEADLINE)
             named = batch.select("request_vehicle_id").distinct()
-            waiting = created_between(all_vehicles, since, latest).join(named, "request_vehicle_id")
-            answers = created_between(all_estimates, since, latest + QUOTE_DEADLINE)
+            related = join_many_to_one(nearby, named, "request_vehicle_id", "left_semi").distinct()
+            is_estimate = F.col("estimate_id").isNotNull()
+            waiting = related.where(~is_estimate & (F.col("created_at") <= wall_clock(latest)))
+            answers = related.where(is_estimate)
         table.upsert(deadline_outcomes(waiting, answers), ["request_vehicle_id"])
 
     return start(arrivals, table, apply_batch, pace)

@@ -45,9 +45,9 @@ def start(
     )
 
 
-def side_table(table: StoredTable, name: str) -> StoredTable:
-    """A table in which a stream remembers the rows that have arrived so far."""
-    return StoredTable(table.spark, f"{table.path}/arrived_{name}")
+def side_table(table: StoredTable) -> StoredTable:
+    """The table in which a stream remembers the rows that have arrived so far."""
+    return StoredTable(table.spark, f"{table.path}/arrived_rows")
 
 
 def start_running_summary(
@@ -68,7 +68,7 @@ def start_running_summary(
         summarize: Summarizes the rows that are new in a batch.
         combine: Merges the rows of several summaries.
     """
-    seen = side_table(table, "rows")
+    seen = side_table(table)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         done = {LAST_BATCH: batch_id}

@@ -39,6 +39,7 @@ def test_a_rerun_replaces_a_table_but_not_under_its_readers(spark, tmp_path):
     assert rows_of(table.read()) == [(2, 1, "new")]
     assert table.notes() == {}
     assert rows_of(being_read) == [(1, 1, "old")]
+    assert rows_of(spark.read.parquet(*table.unused_parts())) == [(1, 1, "old")]
 
 
 def test_a_failed_write_changes_neither_rows_nor_notes(spark, tmp_path):

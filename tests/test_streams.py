@@ -126,7 +126,7 @@ def test_manager_sessions(eventful_run):
     assert eventful_run(jobs.stream_manager_sessions, [LOG], "manager_sessions") == sorted(expected)
 
 
-@pytest.mark.parametrize("crash_at", ["arrived_estimates", "quote_deadlines"])
+@pytest.mark.parametrize("crash_at", ["arrived_rows", "quote_deadlines"])
 def test_quote_deadlines(eventful_run, crash_at):
     estimates = grouped(distinct(ESTIMATES), lambda row: row["request_vehicle_id"])
     expected = []
@@ -172,6 +172,7 @@ def test_either_side_of_a_quote_may_come_first_even_across_a_month_end(spark, tm
     assert land_and_run("first", [1], [(1, 2, in_time), (2, 1, too_late)]) == [(1, 0)]
     assert land_and_run("vehicle", [2], []) == [(1, 0), (2, 1)]
     assert land_and_run("estimate", [], [(3, 1, in_time)]) == [(1, 1), (2, 1)]
+    assert land_and_run("early", [], [(4, 1, "01-31 21:00")]) == [(1, 1), (2, 1)]
 
 
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):

@@ -25,7 +25,11 @@ from leadledger.plans.warehouse.counsel_changes import (
     incremental_upsert,
 )
 from leadledger.plans.warehouse.history import counsel_version_history
-from leadledger.plans.warehouse.increments import incremental_append, incremental_change_capture
+from leadledger.plans.warehouse.increments import (
+    incremental_append,
+    incremental_change_capture,
+    incremental_sync,
+)
 from leadledger.plans.warehouse.initial_load import warehouse_initial_load
 from leadledger.plans.warehouse.refresh import daily_report_refresh
 from leadledger.sources import catalog
@@ -205,6 +209,25 @@ def test_change_capture_moves_each_mark_with_its_rows(spark, tmp_path, out):
     assert rows_of(incremental_change_capture(spark, source, **options), "row_id") == [(4,)]
 
 
+def test_a_sync_takes_only_changed_rows_where_the_key_can_be_trusted(spark, tmp_path, out):
+    def sync(run, members):
+        source = write_tables(tmp_path / run, users=members, common_code=[{"code_id": None}] * 2)
+        specs = [catalog.MEMBERS, catalog.CODES]
+        result = incremental_sync(spark, source, specs=specs, out_dir=out)
+        return rows_of(result, "table_name", "rows_taken", "row_count")
+
+    idle, renamed = {"id": 1, "user_name": "idle"}, {"id": 2, "created_at": at("02-01")}
+    sync("first", [idle, renamed | {"user_name": "before"}])
+    joined = {"id": 3, "user_name": "new", "created_at": at("02-01")}
+    later = [idle, renamed | {"user_name": "after", "update_at": at("02-05")}, joined]
+    with stopping_before_publishing("users"):
+        sync("stopped", later)
+    assert sync("second", later) == [("common_code", 2, 2), ("users", 2, 3)]
+    assert sync("third", later) == [("common_code", 2, 2), ("users", 1, 3)]
+    stored = Tables.from_folder(spark, out)["users"]
+    assert rows_of(stored, "id", "user_name") == [(1, "idle"), (2, "after"), (3, "new")]
+
+
 def test_one_month_of_contract_facts_can_be_read_alone(spark, tmp_path, odd, out):
     analyst_tables.contract_fact_table(spark, odd, out_dir=out)
     example = write_tables(tmp_path, **worked_example())
