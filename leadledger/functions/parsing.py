@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadledger.functions.basics import ColumnOrName, is_true
+from leadledger.functions.basics import ColumnOrName, as_column
 
 # Spark's casts also accept "2026-01" as a date and "yes" as a flag, so the shape is checked first.
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
@@ -20,37 +18,31 @@ _ZERO_DATE = "0000-00-00"
 _ZERO_TIME = "0000-00-00 00:00:00"
 
 
-class Parsed(NamedTuple):
-    """A typed value, and whether it is null because its text could not be read."""
-
-    value: Column
-    unreadable: Column
-
+def parse_text(text: ColumnOrName, data_type: T.DataType, fractions: bool = False) -> Column:
+    """Read text as a flag (0 or 1), a date, a wall-clock time or an integer; null if it is none.
 
-def parse_text(text: ColumnOrName, data_type: T.DataType, fractions: bool = False) -> Parsed:
-    """Read text as a flag (0 or 1), a date, a wall-clock time or an integer.
-
-    Outer spaces mean nothing. Empty text and the zero date stand for null. A time may have a
-    fraction of a second only if ``fractions`` is set.
+    Outer spaces mean nothing. A time may have a fraction of a second only if ``fractions`` is set.
     """
-    blanks = [""]
+    trimmed = F.trim(text)
     match data_type:
         case T.BooleanType():
-            shape = "[01]"
+            well_formed = trimmed.isin("0", "1")
         case T.DateType():
-            shape = _DATE
-            blanks += [_ZERO_DATE]
-        case T.TimestampNTZType() if fractions:
-            shape = _TIME + _FRACTION
-            blanks += [_ZERO_TIME, f"{_ZERO_TIME}.000000"]
+            well_formed = trimmed.rlike(rf"^{_DATE}\z")
         case T.TimestampNTZType():
-            shape = _TIME
-            blanks += [_ZERO_TIME]
+            well_formed = trimmed.rlike(rf"^{_TIME}{_FRACTION if fractions else ''}\z")
         case T.IntegralType():
-            shape = r"-?\d+"
+            well_formed = trimmed.rlike(r"^-?\d+\z")
         case _:
             raise TypeError(f"no text form is defined for {data_type.simpleString()}")
+    return F.when(well_formed, trimmed.try_cast(data_type))
 
-    trimmed = F.trim(text)
-    value = F.when(trimmed.rlike(rf"^{shape}\z"), trimmed.try_cast(data_type))
-    return Parsed(value, is_true(~trimmed.isin(blanks)) & value.isNull())
+
+def stands_for_null(text: ColumnOrName, data_type: T.DataType, fractions: bool = False) -> Column:
+    """Whether text says that there is no value: it is null, empty, or the type's zero date."""
+    blanks = [""]
+    if isinstance(data_type, T.DateType):
+        blanks += [_ZERO_DATE]
+    elif isinstance(data_type, T.TimestampNTZType):
+        blanks += [_ZERO_TIME, f"{_ZERO_TIME}.000000"] if fractions else [_ZERO_TIME]
+    return as_column(text).isNull() | F.trim(text).isin(blanks)

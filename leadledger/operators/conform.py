@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.functions.parsing import Parsed, parse_text
+from leadledger.functions.parsing import parse_text, stands_for_null
+from leadledger.operators.frames import with_column_once
 from leadledger.sources.catalog import TEXT, TableSpec
 
 
@@ -40,23 +41,28 @@ def conform(
         fractions: Whether times may have a fraction of a second.
     """
     raw_types = {field.name: field.dataType for field in raw.schema}
-    parsed: dict[str, Parsed] = {}
+    values: dict[str, Column] = {}
+    may_be_null: dict[str, Column] = {}
     for field in spec.fields:
-        found = raw_types.get(field.name)
+        name, found = field.name, raw_types.get(field.name)
         if found is None and not field.added_later:
-            raise ValueError(f"the rows for {spec.name} lack the column {field.name}")
+            raise ValueError(f"the rows for {spec.name} lack the column {name}")
         if found is None:
-            parsed[field.name] = Parsed(F.lit(None).cast(field.type), F.lit(False))
+            values[name], may_be_null[name] = F.lit(None).cast(field.type), F.lit(True)
         elif found == TEXT and field.type != TEXT:
-            parsed[field.name] = parse_text(field.name, field.type, fractions)
-        elif found != field.type or field.name in never_null:
-            value = F.col(field.name).try_cast(field.type)
-            parsed[field.name] = Parsed(value, value.isNull() & F.col(field.name).isNotNull())
-
-    faults = [
-        F.when(value.isNull() if name in never_null else unreadable, name)
-        for name, (value, unreadable) in sorted(parsed.items())
-    ]
-    checked = raw.withColumn("bad_columns", F.nullif(F.concat_ws(",", *faults), F.lit("")))
-    typed = checked.withColumns({name: column.value for name, column in parsed.items()})
-    return Conformed(typed, checked)
+            values[name] = parse_text(name, field.type, fractions)
+            may_be_null[name] = stands_for_null(name, field.type, fractions)
+        elif found != field.type or name in never_null:
+            values[name], may_be_null[name] = F.col(name).try_cast(field.type), F.isnull(name)
+
+    def is_bad(name: str) -> Column:
+        is_null = F.isnull(f"_typed.{name}")
+        return is_null if name in never_null else is_null & ~may_be_null[name]
+
+    parsed = F.struct(*(value.alias(name) for name, value in values.items()))
+    bad_columns = F.concat_ws(",", *(F.when(is_bad(name), name) for name in sorted(values)))
+    checked = with_column_once(raw, "_typed", parsed).withColumn(
+        "bad_columns", F.nullif(bad_columns, F.lit(""))
+    )
+    typed = checked.withColumns({name: F.col(f"_typed.{name}") for name in values})
+    return Conformed(typed.drop("_typed"), checked.drop("_typed"))

@@ -34,6 +34,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
+
+    Spark copies a plain column's expression into every later filter that mentions it. It does
+    not do so with the output of a generator, so this goes through one that yields a single row.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:

@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from leadledger.functions.quotes import json_object_entries, quotes_among
+from leadledger.operators.frames import with_column_once
 
 
 def with_quotes(estimates: DataFrame, *columns: str) -> DataFrame:
-    """Each distinct estimate's id, the given columns, and its ``quotes`` from the cheapest up.
-
-    Each step goes through a one-row generator, which keeps Spark from copying the JSON parse
-    into every later filter that looks at the quotes.
-    """
+    """Each distinct estimate's id, the given columns, and its ``quotes`` from the cheapest up."""
     return (
         estimates.select("estimate_id", *columns, "insurer_amounts")
         .distinct()
-        .withColumn("entries", F.explode(F.array(json_object_entries("insurer_amounts"))))
-        .withColumn("quotes", F.explode(F.array(quotes_among("entries"))))
+        .transform(with_column_once, "entries", json_object_entries("insurer_amounts"))
+        .transform(with_column_once, "quotes", quotes_among("entries"))
         .drop("insurer_amounts", "entries")
     )

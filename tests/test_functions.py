@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from leadledger.codes import FAIL, PASS, UNKNOWN
 from leadledger.functions import conditions
 from leadledger.functions.masking import MASKS
-from leadledger.functions.parsing import parse_text
+from leadledger.operators.conform import conform
 from leadledger.operators.quotes import with_quotes
-from leadledger.sources.catalog import DATE, FLAG, TIME, TINYINT
+from leadledger.sources.catalog import DATE, FLAG, TIME, TINYINT, Field, TableSpec
 from tests.building import frame
 from tests.comparing import rows_of
 
@@ -58,9 +58,12 @@ def test_verdict_and_reasons_for_every_combination_of_statuses(spark):
     ],
 )
 def test_parsing(spark, data_type, readable, unreadable):
-    parsed = applied(spark, F.struct(*parse_text("text", data_type)), [*readable, *unreadable])
-    expected = {text: (value, False) for text, value in readable.items()}
-    assert parsed == expected | dict.fromkeys(unreadable, (None, True))
+    texts = [*readable, *unreadable]
+    raw = frame(spark, "text string, value string", zip(texts, texts, strict=True))
+    typed = conform(raw, TableSpec("table", (Field("value", data_type),))).typed
+    parsed = {row.text: (row.value, row.bad_columns) for row in typed.collect()}
+    expected = {text: (value, None) for text, value in readable.items()}
+    assert parsed == expected | dict.fromkeys(unreadable, (None, "value"))
 
 
 def test_quotes(spark):
