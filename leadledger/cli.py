@@ -12,7 +12,7 @@ from dataclasses import fields, replace
 from datetime import date, datetime
 from importlib import import_module
 from pathlib import Path
-from typing import Any
+from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +22,7 @@ from leadledger.plans.reports.export import HEADERS, export_csv
 from leadledger.session import build_session
 from leadledger.sources.catalog import SPECS, TableSpec
 from leadledger.sources.store import StoredTable
-from leadledger.sources.tables import Tables
+from leadledger.sources.tables import Source, Tables
 from leadledger.streaming import jobs as stream_jobs
 
 Job = Callable[..., DataFrame]
@@ -60,6 +60,7 @@ _COMPOSITE = ("period", "filters", "policy", "pace")
 _OPTIONS: dict[str, dict[str, Any]] = {
     "allowed_values": _json_file("the allowed values by table and column"),
     "as_of": _time("the moment to look back to"),
+    "compact": _switch("rewrite each table afterwards, so that readers need not merge"),
     "counsel_manager": {"help": "part of the closing manager's name"},
     "decisions": {"metavar": "PATH", "help": "Parquet files with new final decisions"},
     "end": _time("the end of the period, excluded"),
@@ -110,6 +111,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def _reads_tables(job: Job) -> bool:
+    """Whether a job's source is a set of tables, and not a folder of dumps or arriving files."""
+    return get_type_hints(job)["source"] == Source
+
+
 def _defaults(job: Job) -> dict[str, Any]:
     return inspect.getfullargspec(job).kwonlydefaults or {}
 
@@ -131,10 +137,12 @@ def build_parser() -> argparse.ArgumentParser:
             argument_default=argparse.SUPPRESS,
         )
         command.set_defaults(job=job)
-        command.add_argument("source", help=f"a folder, or {CATALOG_PREFIX}<database>")
+        or_catalog = f", or {CATALOG_PREFIX}<database>" if _reads_tables(job) else ""
+        command.add_argument("source", help=f"the folder with the input{or_catalog}")
         for argument, default in _defaults(job).items():
             for option in _option_names(argument, default):
                 command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
+        command.add_argument("--conf", action="append", metavar="KEY=VALUE", help="a Spark setting")
         result = command.add_mutually_exclusive_group()
         result.add_argument("--to-table", metavar="DIR", help="publish the result as a table")
         result.add_argument("--to-csv", metavar="DIR", help="publish the result for spreadsheets")
@@ -165,8 +173,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("leadledger").setLevel(logging.INFO)
-    spark = build_session(job.__name__)
-    if source.startswith(CATALOG_PREFIX):
+    settings = dict(setting.partition("=")[::2] for setting in given.get("conf", ()))
+    spark = build_session(job.__name__, settings)
+    if _reads_tables(job) and source.startswith(CATALOG_PREFIX):
         source = Tables.from_catalog(spark, source.removeprefix(CATALOG_PREFIX))
     result = job(spark, source, **arguments)
     if "to_table" in given:

@@ -31,7 +31,9 @@ def with_cluster_id(records: DataFrame, key: str, values: str) -> DataFrame:
     merges: list[DataFrame] = []
     while not links.isEmpty():
         merges.append(_merge_into_neighbours(links))
-        links = _tidy(_renamed(_renamed(links, "high", merges[-1]), "low", merges[-1]))
+        # All links into a hub become equal here, and must not reach the next join one by one.
+        halfway = _renamed(links, "high", merges[-1]).distinct()
+        links = _tidy(_renamed(halfway, "low", merges[-1]))
 
     alone = records.withColumn("cluster_id", F.col(key))
     if not merges:

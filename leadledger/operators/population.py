@@ -42,6 +42,11 @@ def with_manager(rows: DataFrame, tables: Tables, role: str) -> DataFrame:
     return rows.join(managers, f"{role}_id", "left")
 
 
+def with_member(counsels: DataFrame, tables: Tables) -> DataFrame:
+    """Add each counsel's referring member; ``member_id`` is null if there is no such member."""
+    return counsels.join(_members(tables), F.col("user_id") == F.col("member_id"), "left")
+
+
 def with_parties(counsels: DataFrame, tables: Tables) -> DataFrame:
     """Add each counsel's customer, member and manager; the columns of a missing one are null."""
     customers = tables["policyholder"].select(
@@ -52,9 +57,7 @@ def with_parties(counsels: DataFrame, tables: Tables) -> DataFrame:
         F.col("is_deleted").alias("customer_deleted"),
         F.lit(True).alias("customer_exists"),
     )
-    known = counsels.join(customers, "customer_id", "left").join(
-        _members(tables), F.col("user_id") == F.col("member_id"), "left"
-    )
+    known = with_member(counsels.join(customers, "customer_id", "left"), tables)
     return with_manager(known, tables, "counsel_manager")
 
 

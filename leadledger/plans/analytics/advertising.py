@@ -15,8 +15,8 @@ from leadledger.operators.lifecycle import contracts
 from leadledger.operators.sequences import with_running_total
 from leadledger.sources.tables import Source, open_tables
 
-# Entry ids are unique, so a block of 2^16 ids holds at most that many entries of one member.
-ID_BLOCK_BITS = 16
+# Entry ids are unique, so a block of 2^14 ids holds at most that many entries of one member.
+ID_BLOCK_BITS = 14
 
 
 def ledger_balance_replay(spark: SparkSession, source: Source) -> DataFrame:

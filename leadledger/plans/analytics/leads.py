@@ -102,14 +102,15 @@ def month_end_status_counts(spark: SparkSession, source: Source) -> DataFrame:
     log = open_tables(spark, source)["counsel_status_log"]
     last_row = F.max(F.struct(*LOG_ORDER, "new_counsel_status"))
     next_change = F.lead("since").over(Window.partitionBy("counsel_id").orderBy("since"))
-    spells = (
+    spells = materialize(
         log.groupBy("counsel_id", month_of("created_at").alias("since"))
         .agg(last_row["new_counsel_status"].alias("status"))
         .withColumn("until", F.add_months(next_change, -1))
         .groupBy("status", "since", "until")
-        .count()
+        .count(),
+        "status-spells",
     )
-    last_month = log.agg(month_of(F.max("created_at"))).scalar()
+    last_month = spells.agg(F.max("since")).scalar()
     return (
         spells.withColumn("until", F.coalesce("until", last_month))
         .withColumn("report_month", each_month("since", "until"))

@@ -114,11 +114,11 @@ def reportable_deals(spark: SparkSession, source: Source) -> DataFrame:
 def manager_mismatch(spark: SparkSession, source: Source) -> DataFrame:
     """For every counsel, whether it is handled by another manager than its member's own."""
     tables = open_tables(spark, source)
-    counsels = population.with_parties(tables["counsel_application"], tables)
-    return present(
-        population.with_manager(counsels, tables, "member_manager"),
-        ["counsel_id", "counsel_manager", "member_manager", "manager_mismatch"],
-    )
+    counsels = population.with_member(tables["counsel_application"], tables)
+    roles = ["counsel_manager", "member_manager"]
+    for role in roles:
+        counsels = population.with_manager(counsels, tables, role)
+    return present(counsels, ["counsel_id", *roles, "manager_mismatch"])
 
 
 def counsel_labels(spark: SparkSession, source: Source) -> DataFrame:

@@ -73,12 +73,15 @@ def incremental_sync(
     source: Source,
     *,
     specs: Sequence[TableSpec] = SOURCE_TABLES,
+    compact: bool = True,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Upsert the rows changed since the mark into the warehouse's updatable tables.
 
     A table without a mark is copied whole, and so is one whose key the source does not
     guarantee. Counsels are left to their extracts. Returns what each table took and now holds.
+
+    Without ``compact``, only the changes are written, and every reader merges them in.
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, out_dir)
@@ -93,6 +96,8 @@ def incremental_sync(
             table.upsert(rows, [spec.key], notes=mark_note(table, latest))
         else:
             table.replace(rows, notes=mark_note(table, latest))
+        if compact:
+            table.compact()
         return table.read().select(
             F.lit(spec.name).alias("table_name"),
             F.lit(taken).cast("long").alias("rows_taken"),
@@ -114,7 +119,8 @@ def incremental_change_capture(
 ) -> DataFrame:
     """Publish each updatable table's rows changed at or after its mark, and list those changes.
 
-    The rows go in full to the table ``<name>_changes``, whose mark moves to their latest change.
+    The rows are appended in full to the table ``<name>_changes``, whose mark moves to their latest
+    change. A row changed exactly at the mark is taken again, since another may share its time.
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, out_dir)
@@ -125,11 +131,11 @@ def incremental_change_capture(
         changed_at = _change_time(spec)
         changed = tables[spec.name].where(changed_at >= wall_clock(mark))
         next_mark = changed.agg(F.max(changed_at)).first()[0] or mark
-        table.replace(changed, notes=mark_note(table, next_mark))
+        table.append(changed, notes=mark_note(table, next_mark))
 
         deleted = F.col(spec.delete_flag) if spec.delete_flag else F.lit(False)
         inserted = F.col("created_at") >= wall_clock(mark)
-        return table.read().select(
+        return table.read_last_write().select(
             F.lit(spec.name).alias("table_name"),
             F.col(spec.key).alias("row_id"),
             changed_at.alias("changed_at"),

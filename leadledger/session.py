@@ -29,6 +29,6 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     name: str = "leadledger", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session in which ``settings`` override the recommended ones."""
+    """Start a session with the recommended settings, which only ``settings`` can override."""
     conf = SparkConf().setAll([*RECOMMENDED_SETTINGS.items(), *(settings or {}).items()])
     return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-Each takes streams from ``runner.arriving`` and a table, and returns the running query. None
+``jobs`` runs them on a landing folder; the other modules take any streaming DataFrame. None
 drops a row for being late, so none sets a watermark; and none depends on how rows fall into
 batches, on their order, or on restarts.
 """

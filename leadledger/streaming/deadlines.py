@@ -31,7 +31,7 @@ def track_quote_deadlines(
     )
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        waiting = answers = batch
+        waiting = answers = batch.limit(0)
         earliest, latest = batch.agg(F.min("created_at"), F.max("created_at")).first()
         if latest:
             seen.append(with_month(batch.distinct()), MONTH)
@@ -39,6 +39,7 @@ def track_quote_deadlines(
             named = batch.select("request_vehicle_id").distinct()
             related = join_many_to_one(nearby, named, "request_vehicle_id", "left_semi").distinct()
             is_estimate = F.col("estimate_id").isNotNull()
+            # The batch cannot affect a later vehicle, whose own estimates may be out of range.
             waiting = related.where(~is_estimate & (F.col("created_at") <= wall_clock(latest)))
             answers = related.where(is_estimate)
         table.upsert(deadline_outcomes(waiting, answers), ["request_vehicle_id"])

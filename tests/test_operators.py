@@ -22,6 +22,8 @@ from leadledger.operators.quantiles import exact_quantiles
 from tests.building import at, frame
 from tests.comparing import in_any_order, rows_of
 
+COVERS = "car string, counsel_id long, origin_id long, starts_on date, ends_on date"
+
 
 def test_prior_activity_equals_comparing_all_pairs(spark):
     random = Random(1)
@@ -205,5 +207,11 @@ def test_clashes_equal_comparing_all_pairs(spark, seed):
         ]
         if others:
             expected.append((car, counsel, len(others), min(others)))
-    schema = "car string, counsel_id long, origin_id long, starts_on date, ends_on date"
-    assert rows_of(clashes(frame(spark, schema, covers))) == sorted(expected)
+    assert rows_of(clashes(frame(spark, COVERS, covers))) == sorted(expected)
+
+
+def test_the_first_clash_is_found_behind_all_that_a_cover_may_overlap(spark):
+    origins = {0: 4, 1: 4, 2: 4, 3: 4, 4: 5, 5: 5, 6: 5, 7: None}
+    year = (date(2024, 1, 1), date(2025, 1, 1))
+    covers = frame(spark, COVERS, [("car", *link, *year) for link in origins.items()])
+    assert ("car", 4, 2, 6) in rows_of(clashes(covers))
