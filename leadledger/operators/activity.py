@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.basics import or_zero
 from leadledger.functions.times import duration, time_slot
+from leadledger.operators.frames import join_many_to_one
 
 LOOK_BACK = timedelta(days=60)
 
@@ -20,41 +21,56 @@ def with_prior_activity(contracts: DataFrame) -> DataFrame:
 
     A contract without a member or a deal time gets 0 and counts for no other.
 
-    No two contracts are compared, and no task sees a member's whole history. Each contract
-    raises its member's count just after its deal time, and lowers it again 60 days later. The
-    count at the start of an hour comes from hourly totals; only the changes within that hour
-    are sorted together.
+    No two contracts are compared, and no task gathers a member's contracts. Those of one instant
+    are counted first. The member's count at an instant is then their count as its hour began,
+    plus the changes earlier in that hour.
     """
-    dealt, step = F.col("deal_at"), F.col("_step")
-    counts = F.col("user_id").isNotNull() & dealt.isNotNull()
-    steps = F.when(counts, F.array(F.lit(1), F.lit(-1))).otherwise(F.array(F.lit(0)))
-    changes = (
-        contracts.withColumn("_step", F.explode(steps))
-        .withColumn("_at", F.when(step < 0, dealt + duration(LOOK_BACK)).otherwise(dealt))
-        # Contracts without a time take no part, so any value that spreads them will do.
-        .withColumn("_hour", F.coalesce(time_slot("_at", _HOUR), "counsel_id"))
-    )
+    instant = ["user_id", "deal_at"]
+    known = F.col("user_id").isNotNull() & F.col("deal_at").isNotNull()
+    deals = contracts.where(known).groupBy(*instant).count()
+    # An opening count has no time of its own, and so comes first in its hour.
     earlier_in_hour = (
-        Window.partitionBy("user_id", "_hour")
-        .orderBy(time_slot("_at", timedelta(microseconds=1)).asc_nulls_first())
+        Window.partitionBy("user_id", "hour")
+        .orderBy(time_slot("deal_at", timedelta(microseconds=1)).asc_nulls_first())
         .rangeBetween(Window.unboundedPreceding, -1)
     )
+    counts = (
+        _changes(deals)
+        .unionByName(_opening_counts(deals), allowMissingColumns=True)
+        .withColumn("prior_deals", F.sum("step").over(earlier_in_hour))
+        .where("is_deal")
+        .select(*instant, "prior_deals")
+    )
+    counted = join_many_to_one(contracts, counts, instant, "left")
+    return counted.selectExpr(*contracts.columns, "coalesce(prior_deals, 0) AS prev_60d_count")
+
+
+def _changes(deals: DataFrame) -> DataFrame:
+    """Deals raise their member's count just after their time, and lower it 60 days later."""
+    is_deal, dealt, count = F.col("is_deal"), F.col("deal_at"), F.col("count")
     return (
-        changes.unionByName(_opening_counts(contracts.where(counts)), allowMissingColumns=True)
-        .withColumn("prev_60d_count", or_zero(F.when(counts, F.sum(step).over(earlier_in_hour))))
-        .where(F.col("counsel_id").isNotNull() & (step >= 0))
-        .drop("_step", "_at", "_hour")
+        deals.withColumn("is_deal", F.explode(F.lit([True, False])))
+        .select(
+            "user_id",
+            is_deal,
+            F.when(is_deal, dealt).otherwise(dealt + duration(LOOK_BACK)).alias("deal_at"),
+            F.when(is_deal, count).otherwise(-count).alias("step"),
+        )
+        .withColumn("hour", time_slot(dealt, _HOUR))
     )
 
 
-def _opening_counts(contracts: DataFrame) -> DataFrame:
+def _opening_counts(deals: DataFrame) -> DataFrame:
     """For each hour in which a member made a deal, their count as that hour began."""
-    hours = Window.partitionBy("user_id").orderBy("_hour")
+    hours = Window.partitionBy("user_id").orderBy("hour")
 
     def deals_until(hours_ago: int) -> Column:
         frame = hours.rangeBetween(Window.unboundedPreceding, -hours_ago)
-        return or_zero(F.sum("count").over(frame))
+        return or_zero(F.sum("deals").over(frame))
 
     opening = deals_until(1) - deals_until(LOOK_BACK // _HOUR + 1)
-    hourly = contracts.groupBy("user_id", time_slot("deal_at", _HOUR).alias("_hour")).count()
-    return hourly.select("user_id", "_hour", opening.alias("_step"))
+    return (
+        deals.groupBy("user_id", time_slot("deal_at", _HOUR).alias("hour"))
+        .agg(F.sum("count").alias("deals"))
+        .select("user_id", "hour", opening.alias("step"))
+    )

@@ -2,33 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger import codes
 from leadledger.config import CURRENT, Policy
 from leadledger.functions.basics import is_live
-from leadledger.functions.times import time_slot
-from leadledger.operators.sequences import blocking_crowded_keys
+from leadledger.operators.sequences import Step, along_distinct_rows
 
 # Log ids are not in time order, and times can tie.
 LOG_ORDER = ("created_at", "log_id")
 
 
-def along_histories(log: DataFrame, step: Callable[..., DataFrame], value: str) -> DataFrame:
-    """Apply a step from ``sequences`` to ``value``, along each counsel's distinct log rows.
-
-    A history of unusual length is split by hour.
-    """
-    return blocking_crowded_keys(
-        log,
-        "counsel_id",
-        time_slot("created_at", timedelta(hours=1)),
-        lambda rows, block: step(rows.distinct(), value, "counsel_id", LOG_ORDER, block),
-    )
+def along_histories(log: DataFrame, step: Step, value: str) -> DataFrame:
+    """Apply a step from ``sequences`` to ``value``, along each counsel's distinct log rows."""
+    return along_distinct_rows(log, step, value, "counsel_id", LOG_ORDER)
 
 
 def milestone_aggregates() -> list[Column]:

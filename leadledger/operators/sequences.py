@@ -1,7 +1,7 @@
 """Ordered work per key, for keys whose rows may be too many for one task.
 
 A plain window sorts all rows of a key in one task. These steps cut each key's rows into
-*blocks*, such as the hours of a timestamp, work on the blocks in parallel, and bring together
+*blocks*, such as ranges of times or ids, work on the blocks in parallel, and bring together
 only a few rows per block. ``block`` must never decrease along ``order``; its width affects
 speed but never results. Keys and blocks must not be null.
 """
@@ -19,25 +19,35 @@ from leadledger.sources.files import materialize
 
 CROWDED_KEY_ROWS = 5_000
 
+Step = Callable[[DataFrame, str, str, Sequence[str], Column | None], DataFrame]
 
-def blocking_crowded_keys(
+
+def along_distinct_rows(
     rows: DataFrame,
+    step: Step,
+    value: str,
     key: str,
-    block: Column,
-    work: Callable[[DataFrame, Column | None], DataFrame],
+    order: Sequence[str],
     crowded_above: int = CROWDED_KEY_ROWS,
 ) -> DataFrame:
-    """Apply ``work(rows, block)`` to the keys with many rows, and ``work(rows, None)`` to the rest.
+    """Apply ``with_neighbours`` or ``runs`` to the distinct rows of every key.
 
-    Blocks cost extra shuffles. After one narrow counting pass, only crowded keys pay for them,
-    while all others are shuffled once for the whole of ``work``.
+    Blocks cost extra shuffles, so after one narrow counting pass only crowded keys get them.
+    Their blocks are equal-sized ranges of ``order``, which holds even if all times are alike.
+    The other keys are shuffled just once.
     """
+
+    def whole(ordinary: DataFrame) -> DataFrame:
+        return step(ordinary.repartition(key).distinct(), value, key, order, None)
+
     sizes = rows.groupBy(key).count()
     crowded = materialize(sizes.where(F.col("count") > crowded_above), "crowded-keys")
     if crowded.isEmpty():
-        return work(rows.repartition(key), None)
-    ordinary = work(join_many_to_one(rows, crowded, key, "left_anti").repartition(key), None)
-    return ordinary.unionByName(work(join_many_to_one(rows, crowded, key, "left_semi"), block))
+        return whole(rows)
+    many = join_many_to_one(rows, crowded, key, "left_semi")
+    ranges = many.distinct().repartitionByRange(key, *order)
+    in_blocks = step(ranges, value, key, order, F.spark_partition_id())
+    return in_blocks.unionByName(whole(join_many_to_one(rows, crowded, key, "left_anti")))
 
 
 def with_running_total(

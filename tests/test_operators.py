@@ -62,18 +62,21 @@ def histories():
     return [list(history) for _, history in groupby(rows, key=lambda row: row[0])]
 
 
+@pytest.fixture
+def small_partitions(configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def along(spark, histories, step, width):
     rows = frame(spark, "key int, time int, id int, value string", sum(histories, []))
-    return sequences.blocking_crowded_keys(
-        rows,
-        "key",
-        F.floor(F.col("time") / width),
-        lambda some, block: step(some, "value", "key", ["time", "id"], block),
-        crowded_above=8,
-    )
+    along_time = ("value", "key", ["time", "id"])
+    if width == "automatic":
+        return sequences.along_distinct_rows(rows.union(rows), step, *along_time, crowded_above=16)
+    return step(rows, *along_time, F.floor(F.col("time") / width))
 
 
-@pytest.mark.parametrize("width", [1, 7, 1000])
+@pytest.mark.parametrize("width", [1, 7, 1000, "automatic"])
+@pytest.mark.usefixtures("small_partitions")
 def test_neighbours_do_not_depend_on_blocks(spark, histories, width):
     found = along(spark, histories, sequences.with_neighbours, width)
     expected = []
@@ -83,7 +86,8 @@ def test_neighbours_do_not_depend_on_blocks(spark, histories, width):
     assert rows_of(found, "id", "previous.value", "next.value") == in_any_order(expected)
 
 
-@pytest.mark.parametrize("width", [1, 7, 1000])
+@pytest.mark.parametrize("width", [1, 7, 1000, "automatic"])
+@pytest.mark.usefixtures("small_partitions")
 def test_runs_do_not_depend_on_blocks(spark, histories, width):
     expected = []
     for history in histories:

@@ -121,8 +121,12 @@ STEPS = {
 }
 
 
-@pytest.mark.parametrize("step", STEPS)
-def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, source, like_a_cluster, step):
+@pytest.mark.parametrize(
+    ("step", "seconds_apart"),
+    [*((step, 30) for step in STEPS), ("activity", 0), ("neighbours", 0), ("runs", 0)],
+)
+@pytest.mark.usefixtures("like_a_cluster")
+def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, source, step, seconds_apart):
     row = F.col("id")
     key = F.when(row % 3 == 0, 1).otherwise(F.pmod(F.xxhash64(row), 3_000))
     rows = spark.range(HOT_ROWS, numPartitions=16).withColumns(
@@ -130,7 +134,7 @@ def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, source, like_a
             **dict.fromkeys(["counsel_id", "user_id", "customer_id", "counsel_manager_id"], key),
             "log_id": row,
             "status": row % 2,
-            "created_at": wall_clock(at("01-01")) + duration(timedelta(seconds=30)) * row,
+            "created_at": wall_clock(at("01-01")) + duration(timedelta(0, seconds_apart)) * row,
         }
     )
     result = STEPS[step](rows, Tables.from_folder(spark, source))
