@@ -38,29 +38,39 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The value in a small JSON file."""
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def create_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Create a small JSON file that appears whole or not at all, and overwrite nothing."""
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all, and overwrite nothing."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(value, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"another writer has created {path}")
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file."""
+    return json.loads(read_file(spark, path))
+
+
+def create_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Create a small JSON file, as ``create_file`` does."""
+    create_file(spark, path, json.dumps(value, indent=1).encode())
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="leadledger-", ignore_cleanup_errors=True)
