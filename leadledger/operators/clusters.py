@@ -16,9 +16,7 @@ def with_cluster_id(records: DataFrame, key: str, values: str) -> DataFrame:
     """Add ``cluster_id``: the smallest key among the records connected through shared values.
 
     A record is linked only to the first holder of each value in its array ``values``, so a
-    value held by millions makes millions of links, not all pairs. Then, until no link is left,
-    every record joins its smallest neighbour and each resulting tree shrinks to its root. That
-    at least halves a cluster every second step, whatever its shape.
+    value held by millions makes millions of links, not all pairs.
     """
     held = records.select(F.col(key).alias("high"), F.explode(values).alias("value"))
     shared = (
@@ -26,8 +24,17 @@ def with_cluster_id(records: DataFrame, key: str, values: str) -> DataFrame:
         .agg(F.min("high").alias("low"), F.max("high").alias("last"))
         .where(F.col("low") != F.col("last"))
     )
-    links = _tidy(join_many_to_one(held, shared, "value"))
+    links = join_many_to_one(held, shared, "value")
+    return merge_linked(records.withColumn("cluster_id", F.col(key)), "cluster_id", links)
 
+
+def merge_linked(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
+    """Replace each key in a column by the smallest that links (``high``, ``low``) lead to.
+
+    Until no link is left, every key joins its smallest neighbour and each resulting tree shrinks
+    to its root. That at least halves a cluster every second step, whatever its shape.
+    """
+    links = _tidy(links)
     merges: list[DataFrame] = []
     while not links.isEmpty():
         merges.append(_merge_into_neighbours(links))
@@ -35,10 +42,7 @@ def with_cluster_id(records: DataFrame, key: str, values: str) -> DataFrame:
         halfway = _renamed(links, "high", merges[-1]).distinct()
         links = _tidy(_renamed(halfway, "low", merges[-1]))
 
-    alone = records.withColumn("cluster_id", F.col(key))
-    if not merges:
-        return alone
-    return _renamed(alone, "cluster_id", reduce(_preceded_by, reversed(merges)))
+    return _renamed(rows, column, reduce(_preceded_by, reversed(merges))) if merges else rows
 
 
 def _tidy(links: DataFrame) -> DataFrame:
