@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from leadledger.llm.bpe import tokenizer_path
 from leadledger.llm.decontamination import find_contamination
+from leadledger.llm.line_quality import score_documents, train_line_model
+from leadledger.llm.near_duplicates import group_near_duplicates
 from leadledger.llm.packing import pack_examples
 from leadledger.llm.quality_rules import judge_documents
 from leadledger.llm.repeats import remove_repeats
@@ -33,6 +35,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """The quality of each document, by a model that has not seen the labels of one in five."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train_line_model(documents, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int")
+    return score_documents(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id in its group of near duplicates."""
+    return group_near_duplicates(read_table(spark, folder, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark item, and the item that it covers best."""
     found = find_contamination(

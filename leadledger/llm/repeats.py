@@ -33,7 +33,7 @@ from leadledger.llm.arrays import (
 )
 from leadledger.llm.blocks import BLOCK_BYTES, PLACES, LookUp, TextBlocks, digested, text_digest
 from leadledger.llm.bwt import least_among_equal_windows
-from leadledger.llm.tasks import bounded_batches, store
+from leadledger.llm.tasks import bounded_batches, store, whole_groups
 from leadledger.operators.frames import join_many_to_one
 
 # The passages that get one suffix array. Small ones are sorted within the processor's cache.
@@ -181,15 +181,11 @@ def _first_holders(passages: DataFrame, window: int, shard_bytes: int) -> DataFr
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows that are sorted by route into shards of whole routes."""
-    rest = None
-    for batch in batches:
-        batch = batch if rest is None else pa.concat_batches([rest, batch])
+    for batch in whole_groups(batches, "route"):
         routes = run_offsets(batch["route"].to_numpy())
         sizes = sums(pc.binary_length(batch["text"]).to_numpy(), routes)
-        *full, rest = (batch[routes[s.start] : routes[s.stop]] for s in bounded_slices(sizes, shard_bytes))
-        yield from full
-    if rest is not None:
-        yield rest
+        for some in bounded_slices(sizes, shard_bytes):
+            yield batch[routes[some.start] : routes[some.stop]]
 
 
 def _search_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:

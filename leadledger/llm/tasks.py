@@ -63,6 +63,20 @@ def bounded_batches(
             yield batch[rows]
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, which are sorted by an integer key, in batches that part no key's rows."""
+    rest = None
+    for batch in batches:
+        batch = batch if rest is None else pa.concat_batches([rest, batch])
+        keys = batch[key].to_numpy()
+        last = int(keys.searchsorted(keys[-1]))
+        rest = batch[last:]
+        if last:
+            yield batch[:last]
+    if rest is not None:
+        yield rest
+
+
 def map_texts(
     rows: DataFrame,
     work: Callable[[pa.Array], dict[str, object]],
