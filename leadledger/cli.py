@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 import pkgutil
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date, datetime
@@ -21,7 +22,7 @@ from leadledger.config import Filters, Grades, Mappings
 from leadledger.plans.reports.export import HEADERS, export_csv
 from leadledger.session import build_session
 from leadledger.sources.catalog import SPECS, TableSpec
-from leadledger.sources.store import StoredTable
+from leadledger.sources.publishing import publish_table
 from leadledger.sources.tables import Source, Tables
 from leadledger.streaming import jobs as stream_jobs
 
@@ -178,9 +179,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if _reads_tables(job) and source.startswith(CATALOG_PREFIX):
         source = Tables.from_catalog(spark, source.removeprefix(CATALOG_PREFIX))
     result = job(spark, source, **arguments)
+    folder, name = posixpath.split(given.get("to_table", given.get("to_csv", "")).rstrip("/"))
     if "to_table" in given:
-        print(StoredTable(spark, given["to_table"]).replace(result).current_part())
+        publish_table(result, folder or ".", name)
     elif "to_csv" in given:
-        print(export_csv(result, given["to_csv"], HEADERS.get(job.__name__, {})))
+        print(export_csv(result, folder or ".", name, HEADERS.get(job.__name__, {})))
     else:
         result.show(truncate=False)

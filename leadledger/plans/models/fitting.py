@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from leadledger.operators.frames import literal_rows
 from leadledger.sources.files import materialize, output_folder
-from leadledger.sources.store import PublishedFolder, StoredTable
+from leadledger.sources.publishing import publish_table
+from leadledger.sources.store import PublishedFolder
 
 log = logging.getLogger(__name__)
 
@@ -92,10 +93,8 @@ class ModelFolder:
     """Where one model keeps its fitted form, its latest scores and their quality."""
 
     def __init__(self, spark: SparkSession, out_dir: str | None, name: str) -> None:
-        path = f"{output_folder(spark, out_dir)}/{name}"
-        self.fitted = PublishedFolder(spark, f"{path}/model")
-        self.scores = StoredTable(spark, f"{path}/scores")
-        self.quality = StoredTable(spark, f"{path}/quality")
+        self.path = f"{output_folder(spark, out_dir)}/{name}"
+        self.fitted = PublishedFolder(spark, f"{self.path}/model")
 
     def save(self, model: PipelineModel, **lookups: DataFrame) -> None:
         """Publish a model together with any tables that it needs for scoring."""
@@ -115,8 +114,13 @@ class ModelFolder:
         """A table that was saved with that model."""
         return self.fitted.spark.read.parquet(f"{self.fitted.current_part()}/{name}")
 
+    def publish_scores(self, scores: DataFrame) -> DataFrame:
+        """Publish the latest scores, and return them as written."""
+        return publish_table(scores, self.path, "scores")
+
     def report(self, measures: Mapping[str, float | None]) -> None:
         """Log quality measures, and publish them as a table."""
-        log.info("quality of %s: %s", self.scores.path, dict(measures))
+        log.info("quality of %s: %s", self.path, dict(measures))
         rows = [(name, float(value)) for name, value in measures.items() if value is not None]
-        self.quality.replace(literal_rows(self.quality.spark, ["measure", "value"], rows))
+        quality = literal_rows(self.fitted.spark, ["measure", "value"], rows)
+        publish_table(quality, self.path, "quality")

@@ -76,7 +76,7 @@ def lead_conversion_model(
     rated = with_log_odds(model, leads.where(recent))
     rated = join_many_to_one(rated, folder.lookup("member_effects"), "user_id", "left")
     score = probability(F.col("log_odds") + or_zero("member_effect"))
-    scores = folder.scores.replace(rated.select("counsel_id", "label", score.alias("score"))).read()
+    scores = folder.publish_scores(rated.select("counsel_id", "label", score.alias("score")))
     folder.report(classifier_quality(scores))
     return scores
 
@@ -108,6 +108,6 @@ def cancellation_risk_model(
 
     rated = with_log_odds(model, signed.where(recent))
     score = probability(F.col("log_odds"))
-    scores = folder.scores.replace(rated.select("counsel_id", "label", score.alias("score"))).read()
+    scores = folder.publish_scores(rated.select("counsel_id", "label", score.alias("score")))
     folder.report(classifier_quality(scores))
     return scores

@@ -73,7 +73,7 @@ def premium_estimate_model(
     estimated = model.transform(vehicles.where(recent)).select(
         "counsel_vehicle_id", "premium", F.exp("prediction").alias("predicted_premium")
     )
-    estimates = folder.scores.replace(estimated).read()
+    estimates = folder.publish_scores(estimated)
     quality = estimates.where(priced).agg(
         F.count("*").alias("priced_rows"),
         F.avg(F.abs(F.col("premium") - F.col("predicted_premium"))).alias("mean_absolute_error"),

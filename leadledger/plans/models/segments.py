@@ -15,7 +15,7 @@ from leadledger.functions.times import day_of
 from leadledger.parallel import side_by_side
 from leadledger.plans.reports.members import member_results
 from leadledger.sources.files import materialize
-from leadledger.sources.store import output_table
+from leadledger.sources.publishing import publish_table
 from leadledger.sources.tables import Source, open_tables
 
 FEATURES = ("idle_days", "log_deals", "log_premium")
@@ -86,5 +86,5 @@ def member_segments(
         F.count("*").alias("member_count"),
         *(F.avg(name).alias(f"mean_{name}") for name in (*FEATURES, "deal_count", "total_premium")),
     )
-    output_table(spark, out_dir, "member_segment_profiles").replace(profiles)
+    publish_table(profiles, out_dir, "member_segment_profiles")
     return segmented.select("member_id", "deal_count", "total_premium", "idle_days", "segment")

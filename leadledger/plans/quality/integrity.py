@@ -14,7 +14,7 @@ from leadledger.functions.basics import SKETCH_PRECISION, total
 from leadledger.operators.frames import literal_rows, measure_columns, union_all
 from leadledger.sources.catalog import SOURCE_TABLES, Field, TableSpec
 from leadledger.sources.files import materialize
-from leadledger.sources.store import output_table
+from leadledger.sources.publishing import publish_table
 from leadledger.sources.tables import Source, Tables, open_tables
 
 # The values that the source declares for its enumerated columns, by table and column.
@@ -68,8 +68,8 @@ def check_primary_keys(
         "key-tally",
     )
     offenders = tally.where("offends").join(names, "table")
-    findings = output_table(spark, out_dir, "key_findings")
-    findings.replace(offenders.select("table_name", key, copies, "conflicting"))
+    findings = offenders.select("table_name", key, copies, "conflicting")
+    publish_table(findings, out_dir, "key_findings")
 
     counts = tally.groupBy("table").agg(
         F.sum(copies).alias("row_count"),
@@ -135,8 +135,8 @@ def check_foreign_keys(
     orphans = values.withColumnRenamed("value", "missing_value").join(
         tally, ["link", "missing_value"], "left_semi"
     )
-    findings = output_table(spark, out_dir, "link_findings")
-    findings.replace(orphans.join(names, "link").select(*_LINK, "row_id", missing))
+    findings = orphans.join(names, "link").select(*_LINK, "row_id", missing)
+    publish_table(findings, out_dir, "link_findings")
 
     counts = tally.groupBy("link").agg(
         F.sum("rows").alias("linked_rows"),

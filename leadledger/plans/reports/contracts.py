@@ -19,7 +19,8 @@ from leadledger.functions.times import in_period
 from leadledger.operators.credit import with_vehicles
 from leadledger.operators.lifecycle import contracts
 from leadledger.operators.population import reportable_deals, with_manager
-from leadledger.plans.reports.layout import masked_customer, present, publish_download
+from leadledger.plans.reports.layout import masked_customer, present
+from leadledger.sources.publishing import publish_table
 from leadledger.sources.tables import Source, Tables, open_tables
 
 # The columns of each list, with the headers under which the business knows them.
@@ -98,7 +99,7 @@ def contract_download(
         **masked_customer(),
     )
     order = [F.desc("deal_at"), F.asc("counsel_id"), F.asc("plate"), F.asc("premium")]
-    return publish_download(rows, "contract_download", order, out_dir)
+    return publish_table(rows.orderBy(*order), out_dir, "contract_download")
 
 
 def contract_report_legacy(spark: SparkSession, source: Source) -> DataFrame:

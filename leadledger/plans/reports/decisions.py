@@ -15,6 +15,7 @@ from leadledger.operators.frames import no_rows
 from leadledger.plans.reports.eligibility import contract_eligibility_report
 from leadledger.sources.catalog import BIGINT, TIME, Field, TableSpec
 from leadledger.sources.files import output_folder
+from leadledger.sources.publishing import publish_table
 from leadledger.sources.store import StoredTable
 from leadledger.sources.tables import Source
 
@@ -86,8 +87,7 @@ def publish_final_verdicts(report: DataFrame, folder: str) -> DataFrame:
     spark = report.sparkSession
     kept = decision_table(spark, folder)
     decisions = kept.read() if kept.exists() else no_rows(spark, DECISIONS.schema)
-    merged = StoredTable(spark, f"{folder}/final_verdicts")
-    return merged.replace(with_decisions(report, decisions)).read()
+    return publish_table(with_decisions(report, decisions), folder, "final_verdicts")
 
 
 def final_verdicts(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from leadledger.parallel import side_by_side
 from leadledger.plans.reports import cancellations, contracts, eligibility, members
 from leadledger.sources import text
 from leadledger.sources.files import output_folder
-from leadledger.sources.store import PublishedFolder
+from leadledger.sources.publishing import publish
 from leadledger.sources.tables import Source, open_tables
 
 HEADERS = {
@@ -41,15 +42,14 @@ def current_reports(
     }
 
 
-def export_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> str:
+def export_csv(rows: DataFrame, folder: str, name: str, headers: Mapping[str, str]) -> str:
     """Publish rows as CSV files in place of any earlier export, and return the files' folder.
 
     A column without an entry in ``headers`` keeps its own name.
     """
-    export = PublishedFolder(rows.sparkSession, path)
-    shown = [headers.get(name, name) for name in rows.columns]
-    export.publish(lambda folder: text.write_spreadsheet_csv(rows, folder, shown))
-    return export.current_part()
+    shown = [headers.get(column, column) for column in rows.columns]
+    write = partial(text.write_spreadsheet_csv, rows, headers=shown)
+    return publish(rows.sparkSession, folder, name, write)
 
 
 def report_export(
@@ -68,7 +68,7 @@ def report_export(
     reports = current_reports(spark, source, period, mappings)
 
     def export(name: str) -> DataFrame:
-        files = export_csv(reports[name], f"{folder}/{name}_csv", HEADERS[name])
+        files = export_csv(reports[name], folder, f"{name}_csv", HEADERS[name])
         return text.read_csv(spark, files, reports[name].schema)
 
     return side_by_side(spark, export, reports)["cancellation_report"]

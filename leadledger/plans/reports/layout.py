@@ -1,8 +1,8 @@
-"""How the lists show their columns, and how a download is written."""
+"""How the lists show their columns."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,6 @@ from leadledger.functions.masking import mask_name, mask_number
 from leadledger.functions.times import day_text
 from leadledger.operators.credit import earns_credit
 from leadledger.operators.population import managers_differ
-from leadledger.sources.store import output_table
 
 # The columns that every list derives in the same way. Any other is shown as it is.
 _DERIVED: dict[str, Callable[[], Column]] = {
@@ -53,12 +52,3 @@ def masked_customer() -> dict[str, Column]:
         "customer_name": mask_name("customer_name"),
         "customer_phone": mask_number("customer_phone"),
     }
-
-
-def publish_download(
-    rows: DataFrame, name: str, order: Sequence[Column], out_dir: str | None
-) -> DataFrame:
-    """Write rows in order to the table ``<out_dir>/<name>``, and return what was written."""
-    spark = rows.sparkSession
-    table = output_table(spark, out_dir, name)
-    return table.replace(rows.orderBy(*order)).read().orderBy(*order)

@@ -11,7 +11,8 @@ from leadledger.operators import credit
 from leadledger.operators.ledger import ad_balances
 from leadledger.operators.lifecycle import contracts
 from leadledger.operators.population import reportable_members
-from leadledger.plans.reports.layout import present, publish_download
+from leadledger.plans.reports.layout import present
+from leadledger.sources.publishing import publish_table
 from leadledger.sources.tables import Source, Tables, open_tables
 
 # The columns of the member report, with the headers under which the business knows them.
@@ -96,7 +97,7 @@ def member_download(
     members = _with_advertising(member_results(tables), tables)
     rows = present(members, DOWNLOAD_COLUMNS, dealer_grade=dealer_grade(grades))
     order = [F.desc("signed_up_at"), F.asc("member_login")]
-    return publish_download(rows, "member_download", order, out_dir)
+    return publish_table(rows.orderBy(*order), out_dir, "member_download")
 
 
 def member_report_legacy(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,7 +15,7 @@ from leadledger.operators.lifecycle import contracts
 from leadledger.parallel import side_by_side
 from leadledger.sources.catalog import SPECS
 from leadledger.sources.files import output_folder
-from leadledger.sources.store import StoredTable, output_table
+from leadledger.sources.publishing import publish_table
 from leadledger.sources.tables import Source, open_tables
 
 # The columns that hold personal data, by table, each with its kind of mask.
@@ -58,8 +58,7 @@ def contract_fact_table(
         "join_insurer_code",
     )
     facts = with_vehicle_totals(deals, tables["counsel_vehicle"]).drop("join_insurer_code")
-    table = output_table(spark, out_dir, "contract_facts")
-    return table.replace(facts, "deal_month").read()
+    return publish_table(facts, out_dir, "contract_facts", partition_by="deal_month")
 
 
 def mask_personal_data(
@@ -72,6 +71,7 @@ def mask_personal_data(
     """Publish masked copies of the tables with personal data, under ``masked``.
 
     The copies keep all rows and all other columns. Returns every masked value, read from them.
+    A rerun leaves nothing of an earlier, perhaps less masked, copy under ``masked``.
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, out_dir)
@@ -79,9 +79,8 @@ def mask_personal_data(
     def publish(name: str) -> DataFrame:
         spec, columns = SPECS[name], personal_columns[name]
         masks = {column: MASKS[kind](column) for column, kind in columns.items()}
-        copy = StoredTable(spark, f"{folder}/masked/{name}")
-        copy.replace(tables[name].withColumns(masks))
-        rows = copy.read().select(F.col(spec.key).alias("row_id"), *columns)
+        copy = publish_table(tables[name].withColumns(masks), folder, f"masked/{name}")
+        rows = copy.select(F.col(spec.key).alias("row_id"), *columns)
         if spec.insert_only:
             rows = rows.distinct()
         return rows.unpivot("row_id", list(columns), "column_name", "masked").select(

@@ -9,6 +9,7 @@ from leadledger.operators.conform import Conformed, conform
 from leadledger.sources.appending import mark_note
 from leadledger.sources.catalog import BIGINT, COUNSELS
 from leadledger.sources.files import materialize, output_folder
+from leadledger.sources.publishing import publish_table
 from leadledger.sources.store import Notes, StoredTable
 from leadledger.sources.tables import Source, open_tables
 
@@ -96,7 +97,7 @@ def conform_counsel_extract(
     """
     folder = output_folder(spark, out_dir)
     changes = conform_extract(open_tables(spark, source)["counsel_extract"])
-    StoredTable(spark, f"{folder}/counsel_staging").replace(changes.valid())
+    publish_table(changes.valid(), folder, "counsel_staging")
     CounselStore(spark, folder).set_aside(changes.invalid())
     return changes.typed.select(
         "extract_id",

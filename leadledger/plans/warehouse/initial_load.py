@@ -25,6 +25,7 @@ from leadledger.sources.catalog import (
     TableSpec,
 )
 from leadledger.sources.files import output_folder
+from leadledger.sources.publishing import publish
 from leadledger.sources.store import StoredTable
 
 # Each control total: the column types that have it, its aggregate, and its own type.
@@ -78,11 +79,8 @@ def warehouse_initial_load(
 
     def load(spec: TableSpec) -> DataFrame:
         rows = read_dump(spark, f"{source}/{spec.name}", spec)
-        table = StoredTable(spark, f"{folder}/{spec.name}")
-        if spec.insert_only:
-            table.replace(with_month(rows), MONTH)
-        else:
-            table.replace(rows)
-        return control_totals(table.read(), spec)
+        stored = (with_month(rows), MONTH) if spec.insert_only else (rows,)
+        path = publish(spark, folder, spec.name, lambda to: StoredTable(spark, to).replace(*stored))
+        return control_totals(StoredTable(spark, path).read(), spec)
 
     return union_all(side_by_side(spark, load, specs).values())

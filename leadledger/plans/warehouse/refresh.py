@@ -16,7 +16,7 @@ from leadledger.plans.reports.export import current_reports
 from leadledger.plans.warehouse.counsel_changes import CounselStore
 from leadledger.sources import catalog
 from leadledger.sources.files import output_folder
-from leadledger.sources.store import StoredTable
+from leadledger.sources.publishing import publish_table
 from leadledger.sources.tables import Source, Tables, open_tables
 
 REPORT_TABLES = (
@@ -71,7 +71,7 @@ def daily_report_refresh(
     reports = current_reports(spark, merged, ALL_TIME, mappings)
 
     def publish(name: str) -> DataFrame:
-        return StoredTable(spark, f"{folder}/{name}").replace(reports[name]).read()
+        return publish_table(reports[name], folder, name)
 
     published = side_by_side(spark, publish, reports)
     if decision_table(spark, folder).exists():

@@ -38,6 +38,15 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path, at which there must be nothing yet."""
+    file_system, location = _locate(spark, path)
+    destination = _locate(spark, target)[1]
+    file_system.mkdirs(file_system.makeQualified(destination).getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise FileExistsError(f"another writer has created {target}")
+
+
 def read_file(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     file_system, location = _locate(spark, path)
@@ -50,15 +59,14 @@ def read_file(spark: SparkSession, path: str) -> bytes:
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all, and overwrite nothing."""
-    file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{path}.{uuid4().hex}.draft"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"another writer has created {path}")
+    move(spark, draft, path)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -36,7 +36,9 @@ class Tables:
             path = f"{str(folder).rstrip('/')}/{spec.name}"
             if files.exists(spark, f"{path}.parquet"):
                 return spark.read.schema(spec.schema).parquet(f"{path}.parquet")
-            return StoredTable(spark, path).read().select(*spec.columns)
+            table = StoredTable(spark, path)
+            rows = table.read() if table.exists() else spark.read.schema(spec.schema).parquet(path)
+            return rows.select(*spec.columns)
 
         return cls(open_table)
 

@@ -59,13 +59,14 @@ def stopping_before_publishing(table: str, after: int = 0) -> Iterator[None]:
 
     The first ``after`` versions of that table still go through.
     """
-    create_json, allowed = files.create_json, iter(range(after))
+    move, allowed = files.move, iter(range(after))
 
-    def create_or_stop(spark: SparkSession, path: str, value: object) -> None:
-        if f"/{table}/_versions/" in path and next(allowed, None) is None:
+    def move_or_stop(spark: SparkSession, path: str, target: str) -> None:
+        publishes = f"/{table}/_versions/" in target or target.endswith(f"/{table}")
+        if publishes and next(allowed, None) is None:
             raise RuntimeError("stopped on purpose")
-        create_json(spark, path, value)
+        move(spark, path, target)
 
-    with patch.object(files, "create_json", create_or_stop):
+    with patch.object(files, "move", move_or_stop):
         with pytest.raises(Exception, match="stopped on purpose"):
             yield

@@ -8,7 +8,6 @@ from pathlib import Path
 import pytest
 
 from leadledger.cli import all_jobs, main
-from leadledger.sources.store import StoredTable
 from tests.brokerage import worked_example
 from tests.building import write_tables
 from tests.comparing import rows_of
@@ -42,7 +41,7 @@ def test_options_reach_the_job(spark, example, tmp_path):
     options = ["--start", "2024-03-01", "--end", "2024-04-01", "--counsel-manager", "kim"]
     options += ["--mappings", mappings_file(tmp_path, None), "--to-table", str(tmp_path / "result")]
     main([REPORT, example, *options])
-    result = StoredTable(spark, tmp_path / "result").read()
+    result = spark.read.parquet(f"{tmp_path}/result")
     assert rows_of(result, "counsel_vehicle_id", "reasons") == [(1031, "딜러")]
 
 

@@ -12,7 +12,6 @@ from leadledger.definitions import expand
 from leadledger.plans.models.outcomes import cancellation_risk_model, lead_conversion_model
 from leadledger.plans.models.premiums import premium_estimate_model
 from leadledger.plans.models.segments import member_segments
-from leadledger.sources.store import StoredTable
 from leadledger.sources.tables import Tables
 from tests.brokerage import Brokerage
 from tests.building import write_tables
@@ -41,7 +40,7 @@ def odd(tmp_path_factory):
 
 
 def reported_quality(spark, folder):
-    return dict(rows_of(StoredTable(spark, f"{folder}/quality").read()))
+    return dict(rows_of(spark.read.parquet(f"{folder}/quality")))
 
 
 def outputs(scored):
@@ -122,7 +121,7 @@ def test_segments_explain_most_of_how_members_differ(spark, supplied, tmp_path):
     within = features - features.groupby(members.segment).transform("mean")
     assert (within**2).to_numpy().sum() <= 0.3 * (features**2).to_numpy().sum()
 
-    profiles = StoredTable(spark, tmp_path / "member_segment_profiles").read()
+    profiles = spark.read.parquet(f"{tmp_path}/member_segment_profiles")
     described = rows_of(profiles, "segment", "member_count", "mean_log_premium")
     segments, sizes, premiums = zip(*described, strict=True)
     assert segments == (0, 1, 2, 3, 4)

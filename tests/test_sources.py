@@ -105,8 +105,7 @@ def test_exported_files_hold_each_report_in_order_under_korean_headers(
     report_export(spark, source, out_dir=out_dir)
 
     for name, report in current_reports(spark, source, ALL_TIME, COMPLETED_MAPPINGS).items():
-        export = PublishedFolder(spark, f"{out_dir}/{name}_csv")
-        paths = sorted(Path(export.current_part()).glob("*.csv"))
+        paths = sorted(Path(out_dir, f"{name}_csv").rglob("*.csv"))
         assert len(paths) > 1
         lines = []
         for path in paths:

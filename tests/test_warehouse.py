@@ -122,7 +122,7 @@ def test_every_extract_row_is_staged_or_quarantined_unchanged(spark, odd, out):
     invalid = [(*row, verdicts[row[0]]) for row in raw if verdicts[row[0]]]
     assert invalid and rows_of(CounselStore(spark, out).quarantine.read()) == invalid
 
-    staged = StoredTable(spark, f"{out}/counsel_staging").read()
+    staged = spark.read.parquet(f"{out}/counsel_staging")
     assert staged.select(*catalog.COUNSELS.columns).schema == catalog.COUNSELS.schema
     assert rows_of(staged, "extract_id") == [row[:1] for row in raw if not verdicts[row[0]]]
 
@@ -233,8 +233,9 @@ def test_one_month_of_contract_facts_can_be_read_alone(spark, tmp_path, odd, out
     example = write_tables(tmp_path, **worked_example())
     facts = analyst_tables.contract_fact_table(spark, example, out_dir=out)
     assert facts.count() == 13
-    january = StoredTable(spark, f"{out}/contract_facts").read(partitions="2024-01-01".__eq__)
-    assert all("deal_month=2024-01-01" in path for path in january.inputFiles())
+    assert spark.read.parquet(f"{out}/contract_facts").count() == 13
+    reader = spark.read.option("basePath", f"{out}/contract_facts")
+    january = reader.parquet(f"{out}/contract_facts/deal_month=2024-01-01")
     columns = ["counsel_id", "deal_month", "vehicle_count", "premium", "credited_premium"]
     assert rows_of(january, *columns) == [(101, date(2024, 1, 1), 2, 300, 100)]
 
@@ -267,13 +268,13 @@ def test_key_and_link_findings_name_the_rows(spark, tmp_path, out):
         common_code=[{"code_id": 3, "group_code": "x"}, {"code_id": 3, "common_code": "x"}],
     )
     assert check_primary_keys(spark, source, specs=catalog.ALL_TABLES, out_dir=out).count() == 14
-    assert rows_of(StoredTable(spark, f"{out}/key_findings").read()) == [
+    assert rows_of(spark.read.parquet(f"{out}/key_findings")) == [
         ("common_code", 3, 2, True),
         ("gift", None, 2, False),
         ("manager_permission", 1, 2, False),
     ]
     assert check_foreign_keys(spark, source, specs=catalog.ALL_TABLES, out_dir=out).count() == 27
-    assert rows_of(StoredTable(spark, f"{out}/link_findings").read()) == [
+    assert rows_of(spark.read.parquet(f"{out}/link_findings")) == [
         ("counsel_application", "gift_id", "gift", 5, 7),
         *[("manager_permission", "permission_id", "permission", 1, 8)] * 2,
     ]
@@ -300,7 +301,7 @@ def changed_example(tmp_path):
 def test_the_daily_refresh_resumes_from_any_stage(spark, changed_example, out, stage):
     with stopping_before_publishing(stage):
         daily_report_refresh(spark, changed_example, out_dir=out)
-    assert not StoredTable(spark, f"{out}/member_report").exists()
+    assert not Path(out, "member_report").exists()
     totals = daily_report_refresh(spark, changed_example, out_dir=out)
 
     assert rows_of(totals.groupBy("report").agg(F.sum("row_count"), F.sum("premium"))) == [
@@ -309,7 +310,7 @@ def test_the_daily_refresh_resumes_from_any_stage(spark, changed_example, out, s
         ("member_report", 3, 6200),
     ]
     assert rows_of(CounselStore(spark, out).quarantine.read(), "extract_id") == [(3,)]
-    orphans = StoredTable(spark, f"{out}/link_findings").read()
+    orphans = spark.read.parquet(f"{out}/link_findings")
     assert rows_of(orphans, "row_id", "missing_value") == [(200, 99)]
 
 
@@ -317,7 +318,7 @@ def test_the_daily_refresh_publishes_nothing_from_a_table_with_a_broken_key(spar
     source = write_tables(tmp_path, counsel_application=[{"counsel_id": 1}] * 2)
     with pytest.raises(ValueError, match="key is broken"):
         daily_report_refresh(spark, source, out_dir=out)
-    assert not StoredTable(spark, f"{out}/member_report").exists()
+    assert not Path(out, "member_report").exists()
 
 
 def test_final_decisions_outlast_a_refresh(spark, changed_example, out):
@@ -338,7 +339,7 @@ def test_final_decisions_outlast_a_refresh(spark, changed_example, out):
         decide((1012, PASSED, FAILED, 1, at("06-01")), (1041, TO_REVIEW, FAILED, 1, at("06-01")))
     daily_report_refresh(spark, changed_example, out_dir=out)
 
-    verdicts = StoredTable(spark, f"{out}/final_verdicts").read()
+    verdicts = spark.read.parquet(f"{out}/final_verdicts")
     assert rows_of(verdicts, "counsel_vehicle_id", "final_verdict", "decision_state") == [
         (1011, FAILED, "confirmed"),
         (1012, FAILED, "undecided"),
