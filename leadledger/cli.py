@@ -58,9 +58,11 @@ def _switch(text: str) -> dict[str, Any]:
 # Arguments that are given field by field.
 _COMPOSITE = ("period", "filters", "policy", "pace")
 
+_REQUIRED = {"required": True}
+
 _OPTIONS: dict[str, dict[str, Any]] = {
     "allowed_values": _json_file("the allowed values by table and column"),
-    "as_of": _time("the moment to look back to"),
+    "as_of": _time("the moment to look back to") | _REQUIRED,
     "compact": _switch("rewrite each table afterwards, so that readers need not merge"),
     "counsel_manager": {"help": "part of the closing manager's name"},
     "decisions": {"metavar": "PATH", "help": "Parquet files with new final decisions"},
@@ -71,7 +73,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "grades": _json_file("the dealer grades", Grades.from_json),
     "horizon_days": {"type": int, "help": "how many days to look ahead"},
     "involving": {"metavar": "TABLE", "help": "check only the links from and to this table"},
-    "late_days": {"type": int, "help": "how far before the mark to look for late rows"},
+    "late_days": {"type": int, "help": "look no further before the mark; later rows are missed"},
     "mappings": _json_file("the member-type and vehicle-usage mappings", Mappings.from_json),
     "member_name": {"help": "part of the referring member's name"},
     "member_type": {"help": "the member type, as the report shows it"},
@@ -83,11 +85,13 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "rejected_card": {"help": "the business-card status that counts as a rejection"},
     "require_log": _switch("count a signed counsel only if it has a status history"),
     "retrain": _switch("fit a new model even if one is saved"),
-    "run_day": {"type": date.fromisoformat, "metavar": "DATE", "help": "the day of the run"},
+    "run_day": {"type": date.fromisoformat, "metavar": "DATE", "help": "today, as a rule"}
+    | _REQUIRED,
     "score_from": _time("learn from counsels before this time, and score the others"),
     "searches": _json_file(
         "each search's filters", lambda named: {name: Filters(**f) for name, f in named.items()}
-    ),
+    )
+    | _REQUIRED,
     "segments": {"type": int, "help": "the number of segments"},
     "shipped": _json_file("the mappings in use so far", Mappings.from_json),
     "specs": {"type": _table, "nargs": "+", "metavar": "TABLE", "help": "the tables to cover"},
@@ -118,7 +122,8 @@ def _reads_tables(job: Job) -> bool:
 
 
 def _defaults(job: Job) -> dict[str, Any]:
-    return inspect.getfullargspec(job).kwonlydefaults or {}
+    arguments = inspect.getfullargspec(job)
+    return dict.fromkeys(arguments.kwonlyargs) | (arguments.kwonlydefaults or {})
 
 
 def _option_names(argument: str, default: Any) -> list[str]:

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadledger.config import DEFAULT_RUN_DAY
 from leadledger.functions.basics import is_live, is_true, total
 from leadledger.functions.times import day_of, each_day, month_of, months_apart
 from leadledger.operators.activity import LOOK_BACK
@@ -117,7 +116,7 @@ def daily_active_members(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def activity_expiry_list(
-    spark: SparkSession, source: Source, *, run_day: date = DEFAULT_RUN_DAY, horizon_days: int = 14
+    spark: SparkSession, source: Source, *, run_day: date, horizon_days: int = 14
 ) -> DataFrame:
     """The active members who will lose that standing within the horizon unless they sell again.
 

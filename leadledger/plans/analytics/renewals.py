@@ -7,7 +7,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger.config import DEFAULT_RUN_DAY
 from leadledger.functions.basics import is_live, is_true
 from leadledger.functions.labels import insurer_label
 from leadledger.functions.times import day_of, month_of
@@ -29,7 +28,7 @@ def _renewals(counsels: DataFrame) -> DataFrame:
 
 
 def renewal_due_list(
-    spark: SparkSession, source: Source, *, run_day: date = DEFAULT_RUN_DAY, horizon_days: int = 90
+    spark: SparkSession, source: Source, *, run_day: date, horizon_days: int = 90
 ) -> DataFrame:
     """The reportable vehicles whose policy ends within the horizon and has no renewal yet."""
     tables = open_tables(spark, source)

@@ -9,7 +9,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger.config import DEFAULT_RUN_DAY
 from leadledger.functions.basics import lookup
 from leadledger.functions.times import day_of
 from leadledger.parallel import side_by_side
@@ -60,7 +59,7 @@ def member_segments(
     spark: SparkSession,
     source: Source,
     *,
-    run_day: date = DEFAULT_RUN_DAY,
+    run_day: date,
     segments: int = 5,
     out_dir: str | None = None,
 ) -> DataFrame:

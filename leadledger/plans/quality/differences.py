@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.codes import CANCELLED, SIGNED
-from leadledger.config import ALL_TIME, CURRENT, DEFAULT_SELECTION, LEGACY, Period, Policy
+from leadledger.config import ALL_TIME, CURRENT, LEGACY, Period, Policy
 from leadledger.functions.basics import first_match, is_live, is_true, total
 from leadledger.functions.times import day_of, in_period, month_of, wall_clock
 from leadledger.operators.credit import credited_deals, with_all_vehicles
@@ -134,9 +134,7 @@ def cancellation_date_differences(spark: SparkSession, source: Source) -> DataFr
     )
 
 
-def contract_changes_since(
-    spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_SELECTION.end
-) -> DataFrame:
+def contract_changes_since(spark: SparkSession, source: Source, *, as_of: datetime) -> DataFrame:
     """The counsels that have become contracts, or ceased to be, since an earlier report was run.
 
     A counsel was a contract at ``as_of`` if its last log row before then set a signed status.

@@ -5,16 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger.config import (
-    ALL_TIME,
-    CURRENT,
-    DEFAULT_SELECTION,
-    DEFINED_GRADES,
-    LEGACY,
-    Grades,
-    Period,
-    Policy,
-)
+from leadledger.config import ALL_TIME, CURRENT, DEFINED_GRADES, LEGACY, Grades, Period, Policy
 from leadledger.functions.labels import dealer_grade
 from leadledger.functions.times import in_period
 from leadledger.operators.credit import with_vehicles
@@ -119,7 +110,7 @@ def cancellation_download(
     spark: SparkSession,
     source: Source,
     *,
-    period: Period = DEFAULT_SELECTION,
+    period: Period = ALL_TIME,
     grades: Grades = DEFINED_GRADES,
     out_dir: str | None = None,
 ) -> DataFrame:

@@ -13,7 +13,6 @@ from leadledger.config import (
     COMPLETED_MAPPINGS,
     CONFIRMED_MAPPINGS,
     CURRENT,
-    DEFAULT_SELECTION,
     NO_FILTERS,
     Filters,
     Mappings,
@@ -49,16 +48,6 @@ REPORT_COLUMNS = {
     "counsel_vehicle_id": "상담차량ID",
 }
 
-# The searches that run unless the caller gives others: each filter alone, then all together.
-SAVED_SEARCHES = {
-    "by_verdict": Filters(verdict="조건 충족"),
-    "by_type": Filters(member_type="신차딜러(수입)"),
-    "by_insurer": Filters(new_insurer="삼성화재"),
-    "by_manager": Filters(counsel_manager="aN"),
-    "by_member": Filters(member_name="김_"),
-    "combined": Filters("조건 충족", "신차딜러(수입)", "삼성화재", "aN", "김_"),
-}
-
 
 def contract_eligibility_report(
     spark: SparkSession,
@@ -91,8 +80,8 @@ def contract_eligibility_search(
     spark: SparkSession,
     source: Source,
     *,
-    period: Period = DEFAULT_SELECTION,
-    searches: Mapping[str, Filters] = SAVED_SEARCHES,
+    searches: Mapping[str, Filters],
+    period: Period = ALL_TIME,
     mappings: Mappings = COMPLETED_MAPPINGS,
 ) -> DataFrame:
     """Run several searches over the eligibility report in one pass: a row per search and hit."""

@@ -21,29 +21,27 @@ from leadledger.sources.files import output_folder
 from leadledger.sources.store import StoredTable
 from leadledger.sources.tables import Source, open_tables
 
-# Where change capture starts for a table that has no mark yet, unless the caller says otherwise.
-DEFAULT_FIRST_MARK = datetime(2025, 12, 1)
-
 
 def incremental_append(
     spark: SparkSession,
     source: Source,
     *,
     specs: Sequence[TableSpec] = SOURCE_TABLES,
-    late_days: int = 0,
+    late_days: int | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Append the new rows of the insert-only tables, and return the stored rows' daily totals.
 
-    A run takes the rows created at or after the mark, less ``late_days`` for rows that reach
-    the source late. Those already stored are skipped, so runs may overlap or repeat.
+    Rows that are stored already are skipped, so runs may overlap or repeat. By default every source
+    row is looked up, and none is lost however late it comes. With ``late_days``, a run reads only
+    the rows created since that many days before the mark, and never sees one that is later still.
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, out_dir)
 
     def load(spec: TableSpec) -> DataFrame:
         table, rows = StoredTable(spark, f"{folder}/{spec.name}"), tables[spec.name]
-        if mark := high_water_mark(table):
+        if late_days is not None and (mark := high_water_mark(table)):
             rows = rows.where(F.col("created_at") >= wall_clock(mark - timedelta(days=late_days)))
         append_new_rows(table, rows, spec.key)
         return table.read().select(
@@ -114,7 +112,7 @@ def incremental_change_capture(
     source: Source,
     *,
     specs: Sequence[TableSpec] = SOURCE_TABLES,
-    first_mark: datetime = DEFAULT_FIRST_MARK,
+    first_mark: datetime = datetime.min,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Publish each updatable table's rows changed at or after its mark, and list those changes.

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 
 import pytest
 
 from leadledger.cli import all_jobs
+from leadledger.config import Filters, Period
 from leadledger.definitions import defined_names, definition
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql
@@ -14,6 +16,26 @@ from tests.odd_tables import odd_tables
 
 DEFINED_JOBS = {name: job for name, job in all_jobs().items() if name in defined_names()}
 
+# The arguments for which the definitions are written.
+PERIOD = Period(datetime(2023, 1, 1), datetime(2025, 7, 1))
+SEARCHES = {
+    "by_verdict": Filters(verdict="조건 충족"),
+    "by_type": Filters(member_type="신차딜러(수입)"),
+    "by_insurer": Filters(new_insurer="삼성화재"),
+    "by_manager": Filters(counsel_manager="aN"),
+    "by_member": Filters(member_name="김_"),
+    "combined": Filters("조건 충족", "신차딜러(수입)", "삼성화재", "aN", "김_"),
+}
+ARGUMENTS = {
+    "activity_expiry_list": {"run_day": date(2026, 1, 1)},
+    "cancellation_download": {"period": PERIOD},
+    "contract_changes_since": {"as_of": PERIOD.end},
+    "contract_download": {"period": PERIOD},
+    "contract_eligibility_search": {"period": PERIOD, "searches": SEARCHES},
+    "incremental_change_capture": {"first_mark": datetime(2025, 12, 1)},
+    "renewal_due_list": {"run_day": date(2026, 1, 1)},
+}
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, supplied, tmp_path_factory):
@@ -26,7 +48,8 @@ def comparisons(request, spark, supplied, tmp_path_factory):
 
     def compare(name: str, tables: str) -> None:
         folder = folders[tables]
-        rows = assert_matches_sql(DEFINED_JOBS[name](spark, folder), definition(name), folder)
+        result = DEFINED_JOBS[name](spark, folder, **ARGUMENTS.get(name, {}))
+        rows = assert_matches_sql(result, definition(name), folder)
         assert rows or tables == "empty", "the tables give this job nothing to find"
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]

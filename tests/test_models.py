@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,7 +110,7 @@ def test_scores_ignore_outcomes_and_a_saved_model_needs_no_training(spark, odd,
 
 def test_segments_explain_most_of_how_members_differ(spark, supplied, tmp_path):
     source = str(supplied / "sf0.01")
-    segmented = member_segments(spark, source, out_dir=str(tmp_path))
+    segmented = member_segments(spark, source, run_day=date(2026, 1, 1), out_dir=str(tmp_path))
     sql = """SELECT member_id, deal_count, total_premium,
                     greatest(DATE '2026-01-01' - last_deal_at::DATE, 0)::INT AS idle_days
              FROM ${member_results} WHERE last_deal_at IS NOT NULL"""
@@ -135,6 +137,6 @@ def test_few_or_equal_members_still_get_segments(spark, tmp_path, premiums):
     for member, premium in enumerate(premiums, start=1):
         b.member(member)
         b.counsel(member, member, PENDING, [(PENDING, "05-01")], [("DB", premium)])
-    segmented = member_segments(spark, write_tables(tmp_path, **b.tables))
+    segmented = member_segments(spark, write_tables(tmp_path, **b.tables), run_day=date(2026, 1, 1))
     found = rows_of(segmented, "total_premium", "segment")
     assert found == [(premium, int(premium == 900)) for premium in premiums]

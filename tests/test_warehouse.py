@@ -172,7 +172,7 @@ def test_appends_double_nothing_across_stops_and_overlaps(spark, odd, out):
         assert high_water_mark(table) == max(row["created_at"] for row in rows)
 
 
-def test_an_append_reaches_behind_its_mark_only_when_asked(spark, tmp_path, out):
+def test_an_append_misses_a_late_row_only_when_told_how_far_to_look(spark, tmp_path, out):
     def loaded(rows, **options):
         source = write_tables(tmp_path / str(len(rows)), counsel_status_log=rows)
         totals = incremental_append(
@@ -180,9 +180,10 @@ def test_an_append_reaches_behind_its_mark_only_when_asked(spark, tmp_path, out)
         )
         return sum(row.row_count for row in totals.collect())
 
-    days = ["03-01", "03-01", "02-20"]
+    days = ["03-01", "03-01", "02-20", "01-01"]
     log = [{"log_id": number, "created_at": at(day)} for number, day in enumerate(days)]
-    assert (loaded(log[:1]), loaded(log), loaded(log, late_days=10)) == (1, 2, 3)
+    assert loaded(log[:1]) == 1
+    assert (loaded(log, late_days=0), loaded(log, late_days=10), loaded(log)) == (2, 3, 4)
 
 
 def test_change_capture_moves_each_mark_with_its_rows(spark, tmp_path, out):
