@@ -21,6 +21,7 @@ from leadledger.operators.lifecycle import (
     with_deal_time,
 )
 from leadledger.operators.population import party_requirements, with_parties
+from leadledger.plans.reports.cancellations import cancelled_vehicles
 from leadledger.plans.reports.members import legacy_member_results, member_results
 from leadledger.sources.tables import Source, Tables, open_tables
 
@@ -115,11 +116,13 @@ def legacy_member_differences(spark: SparkSession, source: Source) -> DataFrame:
 def cancellation_date_differences(spark: SparkSession, source: Source) -> DataFrame:
     """The cancelled counsels that the cancellation lists date otherwise than revenue was booked.
 
-    Those lists show the day of completion, or nothing if a deal was cancelled before that.
+    Those lists show the day of completion, or nothing if a deal was cancelled before that. Only
+    counsels that the current or the legacy list shows are considered.
     """
     tables = open_tables(spark, source)
-    counsels = tables["counsel_application"]
-    cancelled = counsels.where(is_live() & (F.col("counsel_status") == CANCELLED))
+    current = cancelled_vehicles(tables).where(in_period("cancelled_at", ALL_TIME))
+    listed = current.unionByName(cancelled_vehicles(tables, LEGACY))
+    cancelled = listed.select("counsel_id", "join_completed_at").distinct()
     shown, booked = day_of("join_completed_at"), day_of("deal_at")
     return (
         with_deal_time(cancelled, tables["counsel_status_log"])
@@ -137,7 +140,8 @@ def cancellation_date_differences(spark: SparkSession, source: Source) -> DataFr
 def contract_changes_since(spark: SparkSession, source: Source, *, as_of: datetime) -> DataFrame:
     """The counsels that have become contracts, or ceased to be, since an earlier report was run.
 
-    A counsel was a contract at ``as_of`` if its last log row before then set a signed status.
+    A counsel that was last changed before ``as_of`` had its present status and delete flag then.
+    Any other counts as live then, in the status that its last log row before ``as_of`` set.
     """
     tables = open_tables(spark, source)
     earlier = F.col("created_at") < wall_clock(as_of)
@@ -145,9 +149,15 @@ def contract_changes_since(spark: SparkSession, source: Source, *, as_of: dateti
     then = (
         tables["counsel_status_log"]
         .groupBy("counsel_id")
-        .agg(last_row["new_counsel_status"].alias("status_then"), F.lit(True).alias("has_log"))
+        .agg(last_row.alias("logged_then"), F.lit(True).alias("has_log"))
     )
-    was, is_now = is_true(F.col("status_then").isin(*SIGNED)), is_true(is_contract())
+    unchanged = F.coalesce("updated_at", "created_at") < wall_clock(as_of)
+    logged_then = F.col("logged_then")
+    status_then = F.when(unchanged, F.col("counsel_status")).otherwise(
+        logged_then["new_counsel_status"]
+    )
+    was = is_true(status_then.isin(*SIGNED)) & logged_then.isNotNull() & (is_live() | ~unchanged)
+    is_now = is_true(is_contract())
     change = first_match(
         [
             (is_now, "signed"),
@@ -164,7 +174,7 @@ def contract_changes_since(spark: SparkSession, source: Source, *, as_of: dateti
             "counsel_id",
             "user_id",
             change.alias("change"),
-            "status_then",
+            status_then.alias("status_then"),
             F.col("counsel_status").alias("status_now"),
         )
     )

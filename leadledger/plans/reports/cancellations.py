@@ -81,7 +81,7 @@ LEGACY_COLUMNS = {
 }
 
 
-def _cancelled_vehicles(tables: Tables, policy: Policy = CURRENT) -> DataFrame:
+def cancelled_vehicles(tables: Tables, policy: Policy = CURRENT) -> DataFrame:
     """The reportable vehicles of counsels that are cancelled now.
 
     The business dates a cancelled deal by its completion, never by its payout-pending time.
@@ -102,7 +102,7 @@ def cancellation_report(
 
     Counsels that were reinstated, and those whose cancellation was never logged, are left out.
     """
-    vehicles = _cancelled_vehicles(open_tables(spark, source))
+    vehicles = cancelled_vehicles(open_tables(spark, source))
     return present(_latest_first(vehicles.where(in_period("cancelled_at", period))), REPORT_COLUMNS)
 
 
@@ -115,7 +115,7 @@ def cancellation_download(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write the cancellations of a period as a download, with customers masked."""
-    vehicles = _cancelled_vehicles(open_tables(spark, source))
+    vehicles = cancelled_vehicles(open_tables(spark, source))
     rows = present(
         vehicles.where(in_period("cancelled_at", period)),
         DOWNLOAD_COLUMNS,
@@ -131,5 +131,5 @@ def cancellation_report_legacy(spark: SparkSession, source: Source) -> DataFrame
 
     Cancellations that were never logged stay and come last.
     """
-    vehicles = _cancelled_vehicles(open_tables(spark, source), LEGACY)
+    vehicles = cancelled_vehicles(open_tables(spark, source), LEGACY)
     return present(_latest_first(vehicles), LEGACY_COLUMNS)
