@@ -83,7 +83,6 @@ class CounselStore:
                 mark = mark_note(self.table, *map(reached.get, batches))
                 progress = {"batches": applied, "last_batch": str(batches[-1]), **mark}
                 self.merge(staged.where(day.isin(batches)), progress)
-        self.table.compact()
         return self
 
 
@@ -116,13 +115,16 @@ def conform_counsel_extract(
 
 
 def incremental_upsert(
-    spark: SparkSession, source: Source, *, out_dir: str | None = None
+    spark: SparkSession, source: Source, *, compact: bool = False, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the extract's daily batches into the stored counsel table, and return that table.
 
     A late row counts, yet never overwrites a newer version. Deleted counsels stay, flagged.
+    Only the changes are written, unless ``compact`` asks for the table to be rewritten.
     """
     tables = open_tables(spark, source)
     store = CounselStore(spark, output_folder(spark, out_dir))
-    store.start_from(tables["counsel_application"])
-    return store.catch_up(tables["counsel_extract"]).read()
+    store.start_from(tables["counsel_application"]).catch_up(tables["counsel_extract"])
+    if compact:
+        store.table.compact()
+    return store.read()

@@ -71,7 +71,7 @@ def incremental_sync(
     source: Source,
     *,
     specs: Sequence[TableSpec] = SOURCE_TABLES,
-    compact: bool = True,
+    compact: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Upsert the rows changed since the mark into the warehouse's updatable tables.
@@ -79,7 +79,7 @@ def incremental_sync(
     A table without a mark is copied whole, and so is one whose key the source does not
     guarantee. Counsels are left to their extracts. Returns what each table took and now holds.
 
-    Without ``compact``, only the changes are written, and every reader merges them in.
+    Only the changes are written, and readers merge them in. ``compact`` rewrites the tables.
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, out_dir)

@@ -1,10 +1,10 @@
-"""Parquet tables that jobs publish whole, so that a reader never sees a half-written one.
+"""Parquet tables that loads and streams add to, of which a reader never sees a half-written one.
 
 Every write goes to a new ``part=...`` folder and becomes visible when a numbered file in
 ``_versions`` lists that folder. The same file carries the job's notes, such as its high-water
 mark, so rows and progress cannot disagree. Nothing is overwritten or removed: a failed write
 leaves an unlisted folder, and a reader of an earlier version can finish. A table takes one
-writer at a time.
+writer at a time. Results for people and their tools go through ``publishing`` instead.
 """
 
 from __future__ import annotations
@@ -48,11 +48,14 @@ class PublishedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._seen = Version()
 
     def version(self) -> Version:
-        """The version that readers see now."""
-        newest = files.last_match(self.spark, f"{self.path}/_versions/*.json")
-        return Version(**files.read_json(self.spark, newest)) if newest else Version()
+        """The version that readers see now. Versions are listed only if another writer added one."""
+        if not self._seen.number or files.exists(self.spark, self._file(self._seen.number + 1)):
+            newest = files.last_match(self.spark, f"{self.path}/_versions/*.json")
+            self._seen = Version(**files.read_json(self.spark, newest)) if newest else Version()
+        return self._seen
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -78,6 +81,9 @@ class PublishedFolder:
         unused = (part for part in found if part < next_write and part not in version.parts)
         return [f"{self.path}/{part}" for part in unused]
 
+    def _file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
     def _published(self) -> Version:
         version = self.version()
         if not version.number:
@@ -89,9 +95,9 @@ class PublishedFolder:
         part = f"part={number:010d}-{uuid4().hex[:8]}"
         write(f"{self.path}/{part}")
         version = base._replace(number=number, parts={**base.parts, part: level})
-        path = f"{self.path}/_versions/{number:010d}.json"
-        files.create_json(self.spark, path, version._asdict())
-        return version
+        files.create_json(self.spark, self._file(number), version._asdict())
+        self._seen = Version(**files.read_json(self.spark, self._file(number)))
+        return self._seen
 
 
 class StoredTable(PublishedFolder):
@@ -182,19 +188,31 @@ class StoredTable(PublishedFolder):
         parts: Sequence[str],
         partitions: Callable[[str], bool] | None = None,
     ) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
+        whole = [part for part in parts if version.parts[part] == 0]
+        changes = [part for part in parts if part not in whole]
+        if not (version.merge_keys and changes):
+            return self._scan(version, parts, partitions).drop("part")
+
+        # Only rows with an upserted key are ranked, so filters reach the files of all the others.
+        keys, order = list(version.merge_keys), [*map(F.expr, version.precedence), "part"]
+        base, changed = (self._scan(version, some, partitions) for some in (whole, changes))
+        contested = base.join(changed.select(keys), keys, "left_semi").unionByName(changed)
+        untouched = base.join(changed.select(keys), keys, "left_anti")
+        merged = untouched.unionByName(latest_per_key(contested, keys, order))
+        return merged.select(*base.columns).drop("part")
+
+    def _scan(
+        self, version: Version, parts: Sequence[str], partitions: Callable[[str], bool] | None
+    ) -> DataFrame:
+        schema = StructType.fromJson(version.schema).add("part", "string")
         folders = [f"{self.path}/{part}" for part in parts]
         if partitions:
             inner = [path for part in folders for path in files.matches(self.spark, f"{part}/*=*")]
             folders = [folder for folder in inner if partitions(folder.rsplit("=", 1)[1])]
         if not folders:
             return no_rows(self.spark, schema)
-        with_part = StructType(list(schema)).add("part", "string")
-        rows = self.spark.read.schema(with_part).option("basePath", self.path).parquet(*folders)
-        if version.merge_keys:
-            order = [*map(F.expr, version.precedence), "part"]
-            rows = latest_per_key(rows, version.merge_keys, order)
-        return rows.select(*schema.names) if version.partition_by else rows.drop("part")
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.select(*schema.names) if version.partition_by else rows
 
 
 def output_table(spark: SparkSession, out_dir: str | None, name: str) -> StoredTable:
