@@ -118,7 +118,8 @@ def incremental_change_capture(
     """Publish each updatable table's rows changed at or after its mark, and list those changes.
 
     The rows are appended in full to the table ``<name>_changes``, whose mark moves to their latest
-    change. A row changed exactly at the mark is taken again, since another may share its time.
+    change. A row changed exactly at the mark is listed again, since another may share its time,
+    but it is stored only once.
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, out_dir)
@@ -129,11 +130,16 @@ def incremental_change_capture(
         changed_at = _change_time(spec)
         changed = tables[spec.name].where(changed_at >= wall_clock(mark))
         next_mark = changed.agg(F.max(changed_at)).first()[0] or mark
-        table.append(changed, notes=mark_note(table, next_mark))
+        fresh = changed
+        if table.exists():
+            at_mark = changed_at == wall_clock(mark)
+            unseen = changed.where(at_mark).exceptAll(table.read().where(at_mark))
+            fresh = changed.where(~at_mark).unionByName(unseen)
+        table.append(fresh, notes=mark_note(table, next_mark))
 
         deleted = F.col(spec.delete_flag) if spec.delete_flag else F.lit(False)
         inserted = F.col("created_at") >= wall_clock(mark)
-        return table.read_last_write().select(
+        return changed.select(
             F.lit(spec.name).alias("table_name"),
             F.col(spec.key).alias("row_id"),
             changed_at.alias("changed_at"),
