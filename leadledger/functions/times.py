@@ -6,7 +6,8 @@ which moves times that fall into a daylight-saving gap. These never do.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +37,12 @@ def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def falls_on(time: ColumnOrName, days: Iterable[date]) -> Column:
+    """Whether a time lies on one of some days, which may be thousands."""
+    listed = F.split(F.lit(",".join(map(str, days))), ",").cast("array<date>")
+    return F.array_contains(listed, day_of(time))
+
+
 def month_of(time: ColumnOrName) -> Column:
     """The first day of the month of a date or time."""
     return F.trunc(day_of(time), "month")

@@ -31,6 +31,22 @@ def session_pieces(actions: DataFrame, pause: timedelta = LONGEST_PAUSE) -> Data
     )
 
 
+def touched_sessions(
+    sessions: DataFrame, pieces: DataFrame, pause: timedelta = LONGEST_PAUSE
+) -> DataFrame:
+    """The sessions that lie at most ``pause`` from a piece. Only neighbouring slots are compared."""
+    slots = F.sequence(time_slot("started_at", pause) - 1, time_slot("ended_at", pause) + 1)
+    new = pieces.select(
+        "manager_id",
+        time_slot("started_at", pause).alias("slot"),
+        (F.col("started_at") - duration(pause)).alias("reaches_from"),
+        (F.col("ended_at") + duration(pause)).alias("reaches_to"),
+    )
+    near = sessions.withColumn("slot", F.explode(slots)).join(new, ["manager_id", "slot"])
+    reached = near.where("started_at <= reaches_to AND ended_at >= reaches_from")
+    return reached.select(*sessions.columns).distinct()
+
+
 def merge_sessions(pieces: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
     """Join the pieces, or earlier sessions, that overlap or lie at most ``pause`` apart."""
     in_order = Window.partitionBy("manager_id").orderBy("started_at", "ended_at")

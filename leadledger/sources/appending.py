@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.functions.times import month_of, wall_clock
+from leadledger.functions.times import day_of, falls_on, month_of, wall_clock
 from leadledger.sources.store import Notes, StoredTable
 
 MONTH = "created_month"
@@ -31,11 +32,20 @@ def mark_note(table: StoredTable, *reached: datetime | None) -> Notes:
     return {HIGH_WATER_MARK: max(marks).isoformat()} if marks else {}
 
 
-def created_between(table: StoredTable, earliest: datetime, latest: datetime) -> DataFrame:
-    """The stored rows created in a closed range of time; only its months are read."""
-    first, last = str(earliest.date().replace(day=1)), str(latest.date())
-    rows = table.read(partitions=lambda month: first <= month <= last).drop(MONTH)
-    return rows.where(F.col("created_at").between(wall_clock(earliest), wall_clock(latest)))
+def days_of(rows: DataFrame, *times: Column) -> list[date]:
+    """The distinct days of some times of all rows. The calendar bounds their number."""
+    days = rows.select(F.explode(F.array(*map(day_of, times))).alias("day"))
+    return days.agg(F.collect_set("day")).first()[0]
+
+
+def created_on(table: StoredTable, days: Collection[date]) -> DataFrame:
+    """The stored rows created on one of some days; only the months of those are read."""
+    months = {str(day.replace(day=1)) for day in days}
+    first, last = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
+    # The range lets the reader skip files within a month, which the list of days cannot.
+    in_range = F.col("created_at").between(wall_clock(first), wall_clock(last))
+    rows = table.read(partitions=months.__contains__).drop(MONTH)
+    return rows.where(in_range & falls_on("created_at", days))
 
 
 def append_new_rows(
@@ -43,13 +53,14 @@ def append_new_rows(
 ) -> StoredTable:
     """Append one copy of each row whose key the table lacks, and move its high-water mark.
 
-    Rows with one key are copies, so they also share their ``created_at``. Only the stored rows
-    within the times and keys of ``rows`` are searched, however late a copy comes.
+    Rows with one key are copies, so they also share their ``created_at``. Only the stored rows of
+    the days that occur in ``rows`` are searched, however late a copy comes.
     """
-    bounds = [bound(column) for column in ("created_at", key) for bound in (F.min, F.max)]
-    earliest, latest, lowest, highest = rows.agg(*bounds).first()
+    days, latest = rows.agg(F.collect_set(day_of("created_at")), F.max("created_at")).first()
     fresh = rows.dropDuplicates([key])
-    if latest and table.exists():
-        stored = created_between(table, earliest, latest).where(F.col(key).between(lowest, highest))
-        fresh = fresh.join(stored, key, "left_anti").select(*rows.columns)
+    if days and table.exists():
+        # In this order a small batch can be broadcast, so that the stored keys are not shuffled.
+        stored, arrived = created_on(table, days).select(key), rows.select(key).distinct()
+        copies = stored.join(arrived, key, "left_semi")
+        fresh = fresh.join(copies, key, "left_anti").select(*rows.columns)
     return table.append(with_month(fresh), MONTH, {**(notes or {}), **mark_note(table, latest)})

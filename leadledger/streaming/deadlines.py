@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadledger.config import UNTIL_DRAINED, Pace
-from leadledger.functions.times import wall_clock
+from leadledger.functions.times import duration, falls_on
 from leadledger.operators.deadlines import QUOTE_DEADLINE, deadline_outcomes
 from leadledger.operators.frames import join_many_to_one
-from leadledger.sources.appending import MONTH, created_between, with_month
+from leadledger.sources.appending import MONTH, created_on, days_of, with_month
 from leadledger.sources.store import StoredTable
 from leadledger.streaming.runner import side_table, start
 
@@ -32,15 +32,17 @@ def track_quote_deadlines(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         waiting = answers = batch.limit(0)
-        earliest, latest = batch.agg(F.min("created_at"), F.max("created_at")).first()
-        if latest:
+        created = F.col("created_at")
+        steps = (created + duration(QUOTE_DEADLINE * step) for step in (-1, 0, 1))
+        if days := days_of(batch, *steps):
             seen.append(with_month(batch.distinct()), MONTH)
-            nearby = created_between(seen, earliest - QUOTE_DEADLINE, latest + QUOTE_DEADLINE)
             named = batch.select("request_vehicle_id").distinct()
+            nearby = created_on(seen, days)
             related = join_many_to_one(nearby, named, "request_vehicle_id", "left_semi").distinct()
             is_estimate = F.col("estimate_id").isNotNull()
-            # The batch cannot affect a later vehicle, whose own estimates may be out of range.
-            waiting = related.where(~is_estimate & (F.col("created_at") <= wall_clock(latest)))
+            # A vehicle whose deadline falls on another day cannot be affected by this batch.
+            in_view = falls_on(created + duration(QUOTE_DEADLINE), days)
+            waiting = related.where(~is_estimate & in_view)
             answers = related.where(is_estimate)
         table.upsert(deadline_outcomes(waiting, answers), ["request_vehicle_id"])
 

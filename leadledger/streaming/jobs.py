@@ -110,7 +110,8 @@ def stream_manager_sessions(
 ) -> DataFrame:
     """Cut each manager's arriving actions into working sessions."""
     table = output_table(spark, out_dir, "manager_sessions")
-    return _run(workload.track_manager_sessions, [STATUS_LOG], source, table, pace)
+    _run(workload.track_manager_sessions, [STATUS_LOG], source, table, pace)
+    return workload.current_sessions(table)
 
 
 def stream_quote_deadlines(

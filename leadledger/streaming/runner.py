@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leadledger.config import UNTIL_DRAINED, Pace
 from leadledger.sources.appending import MONTH, append_new_rows
 from leadledger.sources.catalog import TableSpec
-from leadledger.sources.store import StoredTable
+from leadledger.sources.store import Notes, StoredTable
 
 LAST_BATCH = "stream_batch"
 
@@ -54,19 +54,17 @@ def start_running_summary(
     stream: DataFrame,
     key: str,
     table: StoredTable,
-    summarize: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
+    update: Callable[[StoredTable, DataFrame, Notes], object],
     pace: Pace,
 ) -> StreamingQuery:
-    """Keep a small summary of a stream's distinct rows.
+    """Keep a summary of a stream's distinct rows.
 
     A copy can arrive any time after its original, so de-duplicating in Spark's state store would
     hold every key for ever. The keys go to a side table instead, of which a batch searches only
-    its own months. Both tables note the batch that they last took, which makes a repeat harmless.
+    its own days. Both tables note the batch that they last took, which makes a repeat harmless.
 
     Args:
-        summarize: Summarizes the rows that are new in a batch.
-        combine: Merges the rows of several summaries.
+        update: Works the new rows of a batch into the table, and publishes the notes with them.
     """
     seen = side_table(table)
 
@@ -75,9 +73,6 @@ def start_running_summary(
         if seen.notes().get(LAST_BATCH) != batch_id:
             append_new_rows(seen, batch, key, done)
         if table.notes().get(LAST_BATCH) != batch_id:
-            summary = summarize(seen.read_last_write().drop(MONTH))
-            if table.exists():
-                summary = summary.unionByName(table.read())
-            table.replace(combine(summary), notes=done)
+            update(table, seen.read_last_write().drop(MONTH), done)
 
     return start(stream, table, apply_batch, pace)

@@ -9,10 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from leadledger import codes
 from leadledger.config import UNTIL_DRAINED, Pace
 from leadledger.functions.times import day_of
-from leadledger.operators.sessions import merge_sessions, session_pieces
-from leadledger.sources.store import StoredTable
+from leadledger.operators.frames import latest_per_key
+from leadledger.operators.sessions import merge_sessions, session_pieces, touched_sessions
+from leadledger.sources.store import Notes, StoredTable
 from leadledger.streaming.runner import start_running_summary
 
+SESSION_KEY = ["manager_id", "started_at"]
+
 
 def _as_single_counts(changes: DataFrame) -> DataFrame:
     return changes.select(
@@ -24,12 +27,31 @@ def _as_single_counts(changes: DataFrame) -> DataFrame:
     )
 
 
-def _add_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("change_date", "new_counsel_status").agg(
+def _add_counts(table: StoredTable, changes: DataFrame, notes: Notes) -> None:
+    counts = _as_single_counts(changes)
+    if table.exists():
+        counts = counts.unionByName(table.read())
+    totals = counts.groupBy("change_date", "new_counsel_status").agg(
         F.sum("change_count").alias("change_count"),
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
     )
+    table.replace(totals, notes=notes)
+
+
+def _add_actions(table: StoredTable, actions: DataFrame, notes: Notes) -> None:
+    """Merge and write only the sessions that the new actions touch."""
+    pieces = session_pieces(actions)
+    touched = touched_sessions(current_sessions(table), pieces) if table.exists() else pieces.limit(0)
+    # A session that was absorbed into one with an earlier start is left with no actions.
+    emptied = touched.withColumn("action_count", F.lit(0))
+    written = merge_sessions(pieces.unionByName(touched)).unionByName(emptied)
+    table.upsert(latest_per_key(written, SESSION_KEY, ["action_count"]), SESSION_KEY, notes=notes)
+
+
+def current_sessions(table: StoredTable) -> DataFrame:
+    """The sessions in a table that ``track_manager_sessions`` feeds."""
+    return table.read().where(F.col("action_count") > 0)
 
 
 def count_daily_status_changes(
@@ -39,7 +61,7 @@ def count_daily_status_changes(
     changes = log.where(F.col("log_type") == codes.STATUS_CHANGE).select(
         "log_id", "new_counsel_status", "created_at"
     )
-    return start_running_summary(changes, "log_id", table, _as_single_counts, _add_counts, pace)
+    return start_running_summary(changes, "log_id", table, _add_counts, pace)
 
 
 def track_manager_sessions(
@@ -50,4 +72,4 @@ def track_manager_sessions(
     A late action can lengthen an old session, or join two into one.
     """
     actions = log.select("log_id", "manager_id", "log_type", "created_at")
-    return start_running_summary(actions, "log_id", table, session_pieces, merge_sessions, pace)
+    return start_running_summary(actions, "log_id", table, _add_actions, pace)
