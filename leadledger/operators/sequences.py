@@ -44,8 +44,9 @@ def along_distinct_rows(
     crowded = materialize(sizes.where(F.col("count") > crowded_above), "crowded-keys")
     if crowded.isEmpty():
         return whole(rows)
-    many = join_many_to_one(rows, crowded, key, "left_semi")
-    ranges = many.distinct().repartitionByRange(key, *order)
+    # Copies of one row compress so well that Spark would not see them as skew in the joins.
+    rows = rows.distinct()
+    ranges = join_many_to_one(rows, crowded, key, "left_semi").repartitionByRange(key, *order)
     in_blocks = step(ranges, value, key, order, F.spark_partition_id())
     return in_blocks.unionByName(whole(join_many_to_one(rows, crowded, key, "left_anti")))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from leadledger.operators.conform import conform
 from leadledger.operators.frames import measure_columns, union_all
 from leadledger.parallel import side_by_side
-from leadledger.sources import text
+from leadledger.sources import files, text
 from leadledger.sources.appending import MONTH, with_month
 from leadledger.sources.catalog import (
     BIGINT,
@@ -24,7 +25,6 @@ from leadledger.sources.catalog import (
     Field,
     TableSpec,
 )
-from leadledger.sources.files import output_folder
 from leadledger.sources.publishing import publish
 from leadledger.sources.store import StoredTable
 
@@ -37,14 +37,16 @@ CONTROL_TOTALS = {
 
 
 def read_dump(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The typed rows of one table's CSV dump, whose columns may come in any order.
+    """The typed rows of one table's dump, as CSV or JSON lines, whose columns may come in any order.
 
     A migration must lose nothing, so a value that cannot be read stops the job.
     """
     types = {field.name: field.type for field in spec.fields if field.type not in EXPORTED_AS_TEXT}
-    headers = text.read_headers(spark, folder)
-    schema = StructType([StructField(name, types.get(name, TEXT)) for name in headers])
-    raw = text.read_csv(spark, folder, schema, check_headers=True)
+    if files.matches(spark, f"{folder}/*.json*"):
+        names, read = text.read_json_names(spark, folder) or spec.columns, text.read_json_lines
+    else:
+        names, read = text.read_headers(spark, folder), partial(text.read_csv, check_headers=True)
+    raw = read(spark, folder, StructType([StructField(n, types.get(n, TEXT)) for n in names]))
     typed = conform(raw, spec, fractions=True).typed
     fault = F.format_string(f"{spec.name} row %s has unreadable %s", spec.key, "bad_columns")
     checked = typed.where(F.assert_true(F.col("bad_columns").isNull(), fault).isNull())
@@ -70,12 +72,15 @@ def warehouse_initial_load(
     specs: Sequence[TableSpec] = SOURCE_TABLES,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Load the CSV dumps in ``<source>/<table>`` into the warehouse, and return control totals.
+    """Load the dumps in ``<source>/<table>`` into the warehouse, and return control totals.
+
+    A dump is ``*.json`` files with one object to a line, each naming all columns, or else CSV.
+    Prefer the former for large tables, as a CSV file is read by a single task.
 
     Flags are dumped as 0 or 1, dates and times as text. Every row is kept, repeated ones too.
     A rerun replaces the tables. The totals are measured on what was written.
     """
-    folder = output_folder(spark, out_dir)
+    folder = files.output_folder(spark, out_dir)
 
     def load(spec: TableSpec) -> DataFrame:
         rows = read_dump(spark, f"{source}/{spec.name}", spec)

@@ -1,11 +1,12 @@
-"""CSV files that spreadsheets open correctly and that read back without loss.
+"""Text files that read back without loss: CSV, which spreadsheets open, and JSON lines.
 
-Null is an empty field and empty text is ``""``. Fields with commas, quotes or line breaks are
-quoted, with inner quotes doubled. Spaces and backslashes are kept as they are.
+In CSV, null is an empty field and empty text is ``""``. Fields with commas, quotes or line breaks
+are quoted, with inner quotes doubled. Spaces and backslashes are kept as they are.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -19,12 +20,15 @@ ROWS_PER_FILE = 1_000_000
 # Without this mark, spreadsheets read UTF-8 in the machine's own encoding and garble Hangul.
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is U+0000, which is then dropped after a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": _TIME_FORMAT,
 }
 
 
@@ -59,3 +63,22 @@ def read_csv(
 def read_headers(spark: SparkSession, folder: str) -> list[str]:
     """The column names in the header of a folder's first file."""
     return spark.read.options(**_DIALECT).csv(folder).columns
+
+
+def write_json_lines(rows: DataFrame, folder: str) -> None:
+    """Write rows to a new folder, one JSON object to a line."""
+    rows.write.options(timestampNTZFormat=_TIME_FORMAT, ignoreNullFields=False).json(folder)
+
+
+def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read files of one JSON object to a line; a malformed one is an error.
+
+    Unlike CSV with line breaks in its fields, one large file is read by many tasks.
+    """
+    return spark.read.options(mode="FAILFAST").json(folder, schema=schema)
+
+
+def read_json_names(spark: SparkSession, folder: str) -> list[str] | None:
+    """The names in the first object of a folder's files, or None if they hold none."""
+    first = spark.read.text(folder).where("trim(value) <> ''").first()
+    return list(json.loads(first.value)) if first else None
