@@ -5,11 +5,57 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadledger.functions.basics import ColumnOrName, as_column
+from leadledger.functions.basics import ColumnOrName, as_column, first_match
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _AMOUNT = r"^\d{1,18}\z"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = (
+    r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+    r"|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null|[^ \t\r\n]"
+)
+# A complete array or object, in an outline that has "s" for a string and "v" for other values.
+_CONTAINER = r"(\[([sv](,[sv])*+)?\]|\{(s:[sv](,s:[sv])*+)?\})\z"
+# Spark's parser gives up at a depth of 1,000.
+_MANY_BRACKETS = 900
+
+
+def _with_plain_numbers(text: Column) -> Column:
+    """Keep Spark's parser from refusing a very long number, and from reading -0 as 0."""
+    shortened = F.regexp_replace(text, rf"({_STRING})|(\d{{19}})\d++", "$1$2")
+    up_to_zero = rf'\G((?:[^"-]++|{_STRING}|-(?!0[\s,}}]))*+)-0'
+    return F.regexp_replace(shortened, up_to_zero, "$1-1")
+
+
+def _without_nesting(text: Column) -> Column:
+    """Put null for each well-formed value that is nested in the outermost one; else spoil it all."""
+
+    def read(state: Column, token: Column) -> Column:
+        kept, outline = state["kept"], state["outline"]
+        nested = (outline != "") | (token.isin("[", "{") & (kept != ""))
+        symbol = first_match(
+            [(token.isin(*"[]{},:"), token), (token.rlike('^".'), "s"), (token.rlike(r"\d|.."), "v")],
+            "?",
+        )
+        reduced = F.regexp_replace(F.concat(outline, symbol), _CONTAINER, "v")
+        added = first_match([(~nested, token), (reduced == "v", "null")])
+        still_open = F.when(nested & (reduced != "v"), reduced).otherwise("")
+        return F.struct(F.concat_ws(" ", kept, added).alias("kept"), still_open.alias("outline"))
+
+    start = F.struct(F.lit("").alias("kept"), F.lit("").alias("outline"))
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.aggregate(tokens, start, read, lambda end: F.when(end["outline"] == "", end["kept"]))
+
+
+def within_parser_limits(text: ColumnOrName) -> Column:
+    """JSON text with the same quotes, but without the values that Spark's parser gets wrong."""
+    text = as_column(text)
+    may_be_deep = F.length(text) - F.length(F.translate(text, "[{", "")) > _MANY_BRACKETS
+    is_long = F.octet_length(text) > _MANY_BRACKETS
+    flat = F.when(is_long & may_be_deep, _without_nesting(text)).otherwise(text)
+    return F.when(is_long | text.contains("-0"), _with_plain_numbers(flat)).otherwise(text)
+
 
 def json_object_entries(text: ColumnOrName) -> Column:
     """The top-level (key, value) entries of a JSON object, in order; null for any other text.

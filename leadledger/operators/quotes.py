@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from leadledger.functions.quotes import json_object_entries, quotes_among
+from leadledger.functions.quotes import json_object_entries, quotes_among, within_parser_limits
 from leadledger.operators.frames import with_column_once
 
 
@@ -12,8 +12,9 @@ def with_quotes(estimates: DataFrame, *columns: str) -> DataFrame:
     """Each distinct estimate's id, the given columns, and its ``quotes`` from the cheapest up."""
     return (
         estimates.select("estimate_id", *columns, "insurer_amounts")
-        .distinct()
-        .transform(with_column_once, "entries", json_object_entries("insurer_amounts"))
+        .transform(with_column_once, "json", within_parser_limits("insurer_amounts"))
+        .transform(with_column_once, "entries", json_object_entries("json"))
         .transform(with_column_once, "quotes", quotes_among("entries"))
-        .drop("insurer_amounts", "entries")
+        .drop("insurer_amounts", "json", "entries")
+        .distinct()
     )
