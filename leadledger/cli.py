@@ -47,6 +47,11 @@ def _table(name: str) -> TableSpec:
     return SPECS[name]
 
 
+def _table_names(text: str) -> dict[str, str]:
+    pairs = (pair.split("=") for pair in text.split(","))
+    return {_table(table).name: name for table, name in pairs}
+
+
 def _time(text: str) -> dict[str, Any]:
     return {"type": datetime.fromisoformat, "metavar": "TIME", "help": text}
 
@@ -63,6 +68,7 @@ _REQUIRED = {"required": True}
 _OPTIONS: dict[str, dict[str, Any]] = {
     "allowed_values": _json_file("the allowed values by table and column"),
     "as_of": _time("the moment to look back to") | _REQUIRED,
+    "code_table_labels": _switch("name insurers from the code table"),
     "compact": _switch("rewrite each table afterwards, so that readers need not merge"),
     "counsel_manager": {"help": "part of the closing manager's name"},
     "decisions": {"metavar": "PATH", "help": "Parquet files with new final decisions"},
@@ -74,6 +80,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "horizon_days": {"type": int, "help": "how many days to look ahead"},
     "involving": {"metavar": "TABLE", "help": "check only the links from and to this table"},
     "late_days": {"type": int, "help": "look no further before the mark; later rows are missed"},
+    "look_back_days": {"type": int, "help": "how long a contract keeps its member active"},
     "mappings": _json_file("the member-type and vehicle-usage mappings", Mappings.from_json),
     "member_name": {"help": "part of the referring member's name"},
     "member_type": {"help": "the member type, as the report shows it"},
@@ -98,6 +105,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "start": _time("the start of the period, included"),
     "start_from": {"metavar": "DIR", "help": "tables to copy the counsels from on the first run"},
     "strict_nulls": _switch("let a null delete flag or card status drop a row"),
+    "table_names": {
+        "type": _table_names,
+        "metavar": "TABLE=NAME,...",
+        "help": "what the source calls some tables, as in policyholder=customer",
+    },
     "verdict": {"help": "the verdict, as the report shows it"},
     "wanted_codes": {"nargs": "+", "metavar": "CODE", "help": "the codes to look up"},
 }
@@ -145,6 +157,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         or_catalog = f", or {CATALOG_PREFIX}<database>" if _reads_tables(job) else ""
         command.add_argument("source", help=f"the folder with the input{or_catalog}")
+        if _reads_tables(job):
+            command.add_argument("--table-names", **_OPTIONS["table_names"])
         for argument, default in _defaults(job).items():
             for option in _option_names(argument, default):
                 command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
@@ -181,8 +195,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("leadledger").setLevel(logging.INFO)
     settings = dict(setting.partition("=")[::2] for setting in given.get("conf", ()))
     spark = build_session(job.__name__, settings)
+    names = given.get("table_names")
     if _reads_tables(job) and source.startswith(CATALOG_PREFIX):
-        source = Tables.from_catalog(spark, source.removeprefix(CATALOG_PREFIX))
+        source = Tables.from_catalog(spark, source.removeprefix(CATALOG_PREFIX), names)
+    elif _reads_tables(job):
+        source = Tables.from_folder(spark, source, names)
     result = job(spark, source, **arguments)
     folder, name = posixpath.split(given.get("to_table", given.get("to_csv", "")).rstrip("/"))
     if "to_table" in given:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Any, NamedTuple
 
 from leadledger.codes import NEW_CAR_DEALER
@@ -29,7 +29,7 @@ ALL_TIME = Period()
 
 @dataclass(frozen=True)
 class Policy:
-    """Which rows a generation of reports leaves out.
+    """The rules of a generation of reports.
 
     Attributes:
         strict_nulls: A null delete flag drops a row, and a null card status drops the member's
@@ -37,12 +37,25 @@ class Policy:
         rejected_card: The business-card status that counts as a rejection.
         performance_exclusion: Members flagged as excluded from performance are left out.
         require_log: A signed counsel is a contract only if it has a status history.
+        look_back_days: How long a contract keeps its member active.
+        code_table_labels: Insurers are named as the code table had them when the counsel was
+            created, not by the built-in list.
     """
 
     strict_nulls: bool = False
     rejected_card: str = "REJECTED"
     performance_exclusion: bool = True
     require_log: bool = True
+    look_back_days: int = 60
+    code_table_labels: bool = False
+
+    def __post_init__(self) -> None:
+        if self.look_back_days < 1:
+            raise ValueError("the look-back must be at least one day")
+
+    @property
+    def look_back(self) -> timedelta:
+        return timedelta(days=self.look_back_days)
 
 
 CURRENT = Policy()

@@ -2,41 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadledger.config import CURRENT
 from leadledger.functions.basics import or_zero
 from leadledger.functions.times import duration, time_slot
 from leadledger.operators.frames import join_many_to_one
 
-LOOK_BACK = timedelta(days=60)
+LOOK_BACK = CURRENT.look_back
 
 _HOUR = timedelta(hours=1)
 
 
-def with_prior_activity(contracts: DataFrame) -> DataFrame:
-    """Add ``prev_60d_count``: the member's contracts in ``[deal_at - 60 days, deal_at)``.
+def with_prior_activity(
+    contracts: DataFrame, look_back: timedelta = LOOK_BACK, apart: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``prev_60d_count``: the member's contracts in ``[deal_at - look_back, deal_at)``.
 
-    A contract without a member or a deal time gets 0 and counts for no other.
+    A contract without a member or a deal time gets 0 and counts for no other. Nor do contracts
+    count for each other that differ in a column of ``apart``. The look-back is in whole hours.
 
     No two contracts are compared, and no task gathers a member's contracts. Those of one instant
     are counted first. The member's count at an instant is then their count as its hour began,
     plus the changes earlier in that hour.
     """
-    instant = ["user_id", "deal_at"]
+    member = [*apart, "user_id"]
+    instant = [*member, "deal_at"]
     known = F.col("user_id").isNotNull() & F.col("deal_at").isNotNull()
     deals = contracts.where(known).groupBy(*instant).count()
     # An opening count has no time of its own, and so comes first in its hour.
     earlier_in_hour = (
-        Window.partitionBy("user_id", "hour")
+        Window.partitionBy(*member, "hour")
         .orderBy(time_slot("deal_at", timedelta(microseconds=1)).asc_nulls_first())
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     counts = (
-        _changes(deals)
-        .unionByName(_opening_counts(deals), allowMissingColumns=True)
+        _changes(deals, member, look_back)
+        .unionByName(_opening_counts(deals, member, look_back), allowMissingColumns=True)
         .withColumn("prior_deals", F.sum("step").over(earlier_in_hour))
         .where("is_deal")
         .select(*instant, "prior_deals")
@@ -45,32 +51,32 @@ def with_prior_activity(contracts: DataFrame) -> DataFrame:
     return counted.selectExpr(*contracts.columns, "coalesce(prior_deals, 0) AS prev_60d_count")
 
 
-def _changes(deals: DataFrame) -> DataFrame:
-    """Deals raise their member's count just after their time, and lower it 60 days later."""
+def _changes(deals: DataFrame, member: list[str], look_back: timedelta) -> DataFrame:
+    """Deals raise their member's count just after their time, and lower it a look-back later."""
     is_deal, dealt, count = F.col("is_deal"), F.col("deal_at"), F.col("count")
     return (
         deals.withColumn("is_deal", F.explode(F.lit([True, False])))
         .select(
-            "user_id",
+            *member,
             is_deal,
-            F.when(is_deal, dealt).otherwise(dealt + duration(LOOK_BACK)).alias("deal_at"),
+            F.when(is_deal, dealt).otherwise(dealt + duration(look_back)).alias("deal_at"),
             F.when(is_deal, count).otherwise(-count).alias("step"),
         )
         .withColumn("hour", time_slot(dealt, _HOUR))
     )
 
 
-def _opening_counts(deals: DataFrame) -> DataFrame:
+def _opening_counts(deals: DataFrame, member: list[str], look_back: timedelta) -> DataFrame:
     """For each hour in which a member made a deal, their count as that hour began."""
-    hours = Window.partitionBy("user_id").orderBy("hour")
+    hours = Window.partitionBy(*member).orderBy("hour")
 
     def deals_until(hours_ago: int) -> Column:
         frame = hours.rangeBetween(Window.unboundedPreceding, -hours_ago)
         return or_zero(F.sum("deals").over(frame))
 
-    opening = deals_until(1) - deals_until(LOOK_BACK // _HOUR + 1)
+    opening = deals_until(1) - deals_until(look_back // _HOUR + 1)
     return (
-        deals.groupBy("user_id", time_slot("deal_at", _HOUR).alias("hour"))
+        deals.groupBy(*member, time_slot("deal_at", _HOUR).alias("hour"))
         .agg(F.sum("count").alias("deals"))
-        .select("user_id", "hour", opening.alias("step"))
+        .select(*member, "hour", opening.alias("step"))
     )

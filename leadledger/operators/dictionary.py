@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadledger.config import Policy
 from leadledger.functions.basics import is_live, is_true
+from leadledger.functions.labels import insurer_label
+from leadledger.functions.times import day_of
 from leadledger.operators.frames import join_many_to_one
+from leadledger.sources.tables import Tables
 
 
 def with_dictionary_label(
@@ -32,3 +36,14 @@ def with_dictionary_label(
     winner = F.get(F.filter("_entries", applies), 0)
     labelled = join_many_to_one(rows, entries, code, "left")
     return labelled.withColumn(name, F.coalesce(winner["common_code_name"], code)).drop("_entries")
+
+
+def with_insurer_names(vehicles: DataFrame, tables: Tables, policy: Policy) -> DataFrame:
+    """Add ``new_insurer`` and ``old_insurer`` to counsels' vehicles, from the policy's source."""
+    for name, code in (("new_insurer", "join_insurer_code"), ("old_insurer", "exist_insurer_code")):
+        if policy.code_table_labels:
+            entry = {"name": name, "group": "INSURER", "code": code, "day": day_of("created_at")}
+            vehicles = with_dictionary_label(vehicles, tables["common_code"], **entry)
+        else:
+            vehicles = vehicles.withColumn(name, insurer_label(code))
+    return vehicles

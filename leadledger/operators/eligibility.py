@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from leadledger.functions import conditions, labels
 from leadledger.functions.basics import all_of, contains_pattern, lookup
 from leadledger.functions.conditions import Finding
 from leadledger.functions.times import duration, in_period, wall_clock
-from leadledger.operators.activity import LOOK_BACK, with_prior_activity
+from leadledger.operators.activity import with_prior_activity
 from leadledger.operators.credit import with_vehicles
+from leadledger.operators.dictionary import with_insurer_names
 from leadledger.operators.lifecycle import contracts
 from leadledger.operators.population import reportable_deals
 from leadledger.sources.tables import Tables
@@ -24,19 +27,29 @@ CONDITIONS = ("activity", "member_type", "usage", "insurer")
 def vehicles_to_judge(
     tables: Tables, period: Period = ALL_TIME, policy: Policy = CURRENT
 ) -> DataFrame:
-    """The reportable vehicles of the contracts dealt in a period, with all facts to be judged.
+    """The reportable vehicles of the contracts dealt in a period, with all facts to be judged."""
+    signed = contracts(tables["counsel_application"], tables["counsel_status_log"], policy)
+    return contract_vehicles(signed, tables, period, policy)
+
+
+def contract_vehicles(
+    signed: DataFrame,
+    tables: Tables,
+    period: Period = ALL_TIME,
+    policy: Policy = CURRENT,
+    apart: Sequence[str] = (),
+) -> DataFrame:
+    """The same for given contracts, which may be of several states that ``apart`` tells apart.
 
     Activity is counted before anything is left out, because contracts shortly before the
     period, and those that the report does not show, also make their member active.
     """
     dealt = F.col("deal_at")
-    within_reach = (dealt >= wall_clock(period.start) - duration(LOOK_BACK)) & (
-        dealt < wall_clock(period.end)
-    )
-    signed = contracts(tables["counsel_application"], tables["counsel_status_log"], policy)
-    counted = with_prior_activity(signed.where(within_reach)).where(in_period(dealt, period))
-    shown = reportable_deals(counted, tables, policy)
-    return with_vehicles(shown, tables["counsel_vehicle"], policy)
+    earliest = wall_clock(period.start) - duration(policy.look_back)
+    within_reach = signed.where((dealt >= earliest) & (dealt < wall_clock(period.end)))
+    counted = with_prior_activity(within_reach, policy.look_back, apart)
+    shown = reportable_deals(counted.where(in_period(dealt, period)), tables, policy)
+    return with_insurer_names(with_vehicles(shown, tables["counsel_vehicle"], policy), tables, policy)
 
 
 def finding(condition: str) -> Finding:
@@ -67,7 +80,6 @@ def judge(vehicles: DataFrame, mappings: Mappings) -> DataFrame:
                 "verdict": lookup(status, codes.VERDICT_LABELS),
                 "reasons": conditions.reasons(findings, status),
                 "member_type": labels.member_type_label(mappings),
-                "new_insurer": labels.insurer_label("join_insurer_code"),
             }
         )
     )

@@ -9,6 +9,7 @@ from leadledger.config import ALL_TIME, CURRENT, DEFINED_GRADES, LEGACY, Grades,
 from leadledger.functions.labels import dealer_grade
 from leadledger.functions.times import in_period
 from leadledger.operators.credit import with_vehicles
+from leadledger.operators.dictionary import with_insurer_names
 from leadledger.operators.lifecycle import cancellations
 from leadledger.operators.population import reportable_deals
 from leadledger.plans.reports.layout import masked_customer, present
@@ -91,19 +92,27 @@ def cancelled_vehicles(tables: Tables, policy: Policy = CURRENT) -> DataFrame:
     return with_vehicles(reportable_deals(dated, tables, policy), tables["counsel_vehicle"], policy)
 
 
+def listed_cancellations(
+    tables: Tables, period: Period = ALL_TIME, policy: Policy = CURRENT
+) -> DataFrame:
+    """The rows behind the cancellation report and its download."""
+    vehicles = cancelled_vehicles(tables, policy).where(in_period("cancelled_at", period))
+    return with_insurer_names(vehicles, tables, policy)
+
+
 def _latest_first(vehicles: DataFrame) -> DataFrame:
     return vehicles.orderBy(F.desc_nulls_last("cancelled_at"), "counsel_id", "counsel_vehicle_id")
 
 
 def cancellation_report(
-    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME, policy: Policy = CURRENT
 ) -> DataFrame:
     """The vehicles of counsels last cancelled in a period, with both insurers and sales credit.
 
     Counsels that were reinstated, and those whose cancellation was never logged, are left out.
     """
-    vehicles = cancelled_vehicles(open_tables(spark, source))
-    return present(_latest_first(vehicles.where(in_period("cancelled_at", period))), REPORT_COLUMNS)
+    vehicles = listed_cancellations(open_tables(spark, source), period, policy)
+    return present(_latest_first(vehicles), REPORT_COLUMNS)
 
 
 def cancellation_download(
@@ -112,12 +121,13 @@ def cancellation_download(
     *,
     period: Period = ALL_TIME,
     grades: Grades = DEFINED_GRADES,
+    policy: Policy = CURRENT,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write the cancellations of a period as a download, with customers masked."""
-    vehicles = cancelled_vehicles(open_tables(spark, source))
+    vehicles = listed_cancellations(open_tables(spark, source), period, policy)
     rows = present(
-        vehicles.where(in_period("cancelled_at", period)),
+        vehicles,
         DOWNLOAD_COLUMNS,
         dealer_grade=dealer_grade(grades),
         **masked_customer(),

@@ -9,6 +9,7 @@ from leadledger.config import ALL_TIME, CURRENT, DEFINED_GRADES, LEGACY, Grades,
 from leadledger.functions.labels import dealer_grade
 from leadledger.functions.times import in_period
 from leadledger.operators.credit import with_vehicles
+from leadledger.operators.dictionary import with_insurer_names
 from leadledger.operators.lifecycle import contracts
 from leadledger.operators.population import reportable_deals, with_manager
 from leadledger.plans.reports.layout import masked_customer, present
@@ -74,6 +75,7 @@ def contract_download(
     *,
     period: Period = ALL_TIME,
     grades: Grades = DEFINED_GRADES,
+    policy: Policy = CURRENT,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write the contracts dealt in a period as a download, with customers masked.
@@ -82,10 +84,11 @@ def contract_download(
     manager than the member's own.
     """
     tables = open_tables(spark, source)
-    deals = reportable_contracts(tables).where(in_period("deal_at", period))
+    deals = reportable_contracts(tables, policy).where(in_period("deal_at", period))
     deals = with_manager(deals, tables, "member_manager")
+    vehicles = with_vehicles(deals, tables["counsel_vehicle"], policy)
     rows = present(
-        with_vehicles(deals, tables["counsel_vehicle"]),
+        with_insurer_names(vehicles, tables, policy),
         DOWNLOAD_COLUMNS,
         dealer_grade=dealer_grade(grades),
         **masked_customer(),

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadledger.config import ALL_TIME, COMPLETED_MAPPINGS, Mappings, Period
+from leadledger.config import ALL_TIME, COMPLETED_MAPPINGS, CURRENT, Mappings, Period, Policy
 from leadledger.parallel import side_by_side
 from leadledger.plans.reports import cancellations, contracts, eligibility, members
 from leadledger.sources import text
@@ -29,16 +29,22 @@ HEADERS = {
 
 
 def current_reports(
-    spark: SparkSession, source: Source, period: Period, mappings: Mappings
+    spark: SparkSession,
+    source: Source,
+    period: Period,
+    mappings: Mappings,
+    policy: Policy = CURRENT,
 ) -> dict[str, DataFrame]:
     """The three current reports by name."""
     tables = open_tables(spark, source)
     return {
-        "member_report": members.member_report(spark, tables),
+        "member_report": members.member_report(spark, tables, policy=policy),
         "contract_eligibility_report": eligibility.contract_eligibility_report(
-            spark, tables, period=period, mappings=mappings
+            spark, tables, period=period, mappings=mappings, policy=policy
+        ),
+        "cancellation_report": cancellations.cancellation_report(
+            spark, tables, period=period, policy=policy
         ),
-        "cancellation_report": cancellations.cancellation_report(spark, tables, period=period),
     }
 
 
@@ -58,6 +64,7 @@ def report_export(
     *,
     period: Period = ALL_TIME,
     mappings: Mappings = COMPLETED_MAPPINGS,
+    policy: Policy = CURRENT,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Export the three current reports as CSV, each to its own folder.
@@ -65,7 +72,7 @@ def report_export(
     Returns the cancellation report as read back from its files.
     """
     folder = output_folder(spark, out_dir)
-    reports = current_reports(spark, source, period, mappings)
+    reports = current_reports(spark, source, period, mappings, policy)
 
     def export(name: str) -> DataFrame:
         files = export_csv(reports[name], folder, f"{name}_csv", HEADERS[name])

@@ -37,11 +37,13 @@ _DERIVED: dict[str, Callable[[], Column]] = {
 
 def present(rows: DataFrame, columns: Iterable[str], **special: Column) -> DataFrame:
     """Select a list's columns; ``special`` holds those that this list derives in its own way."""
+    # Insurers keep the names that a policy has already given them.
+    named = {"new_insurer", "old_insurer"}.intersection(rows.columns)
 
     def shown(name: str) -> Column | str:
         if name in special:
             return special[name].alias(name)
-        return _DERIVED[name]().alias(name) if name in _DERIVED else name
+        return _DERIVED[name]().alias(name) if name in _DERIVED.keys() - named else name
 
     return rows.select(*map(shown, columns))
 

@@ -70,6 +70,11 @@ def _with_advertising(members: DataFrame, tables: Tables) -> DataFrame:
     return joined.fillna(0, ["ad_balance", "ad_spend"])
 
 
+def listed_members(tables: Tables, policy: Policy = CURRENT) -> DataFrame:
+    """The rows behind the member report and its download."""
+    return _with_advertising(member_results(tables, policy), tables)
+
+
 def _newest_first(members: DataFrame) -> DataFrame:
     return members.orderBy(F.desc("signed_up_at"), "member_id")
 
@@ -80,8 +85,7 @@ def member_report(spark: SparkSession, source: Source, *, policy: Policy = CURRE
     Members with a rejected business card, those excluded from performance and those looked
     after by a test account are left out. Withdrawn members stay, flagged. Newest sign-up first.
     """
-    tables = open_tables(spark, source)
-    members = _with_advertising(member_results(tables, policy), tables)
+    members = listed_members(open_tables(spark, source), policy)
     return present(_newest_first(members), REPORT_COLUMNS)
 
 
@@ -90,11 +94,11 @@ def member_download(
     source: Source,
     *,
     grades: Grades = DEFINED_GRADES,
+    policy: Policy = CURRENT,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write the member report as a download, with the dealer grade in place of the sub-type."""
-    tables = open_tables(spark, source)
-    members = _with_advertising(member_results(tables), tables)
+    members = listed_members(open_tables(spark, source), policy)
     rows = present(members, DOWNLOAD_COLUMNS, dealer_grade=dealer_grade(grades))
     order = [F.desc("signed_up_at"), F.asc("member_login")]
     return publish_table(rows.orderBy(*order), out_dir, "member_download")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +70,7 @@ def warehouse_initial_load(
     source: str,
     *,
     specs: Sequence[TableSpec] = SOURCE_TABLES,
+    table_names: Mapping[str, str] | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Load the dumps in ``<source>/<table>`` into the warehouse, and return control totals.
@@ -78,12 +79,13 @@ def warehouse_initial_load(
     Prefer the former for large tables, as a CSV file is read by a single task.
 
     Flags are dumped as 0 or 1, dates and times as text. Every row is kept, repeated ones too.
-    A rerun replaces the tables. The totals are measured on what was written.
+    A rerun replaces the tables. The totals are measured on what was written. ``table_names`` gives
+    the dumps that go by another name, as ``{"policyholder": "customer"}``.
     """
     folder = files.output_folder(spark, out_dir)
 
     def load(spec: TableSpec) -> DataFrame:
-        rows = read_dump(spark, f"{source}/{spec.name}", spec)
+        rows = read_dump(spark, f"{source}/{(table_names or {}).get(spec.name, spec.name)}", spec)
         stored = (with_month(rows), MONTH) if spec.insert_only else (rows,)
         path = publish(spark, folder, spec.name, lambda to: StoredTable(spark, to).replace(*stored))
         return control_totals(StoredTable(spark, path).read(), spec)

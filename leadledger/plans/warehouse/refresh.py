@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger.config import ALL_TIME, COMPLETED_MAPPINGS, Mappings
+from leadledger.config import ALL_TIME, COMPLETED_MAPPINGS, CURRENT, Mappings, Policy
 from leadledger.functions.basics import total
 from leadledger.functions.times import month_of
 from leadledger.operators.frames import union_all
@@ -55,6 +55,7 @@ def daily_report_refresh(
     source: Source,
     *,
     mappings: Mappings = COMPLETED_MAPPINGS,
+    policy: Policy = CURRENT,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Merge new counsel changes, check integrity, and publish the three current reports.
@@ -68,7 +69,7 @@ def daily_report_refresh(
     store.catch_up(tables["counsel_extract"], one_by_one=False)
     merged = tables.replacing(counsel_application=store.read().drop("extract_id"))
     _check_counsels(spark, merged, folder)
-    reports = current_reports(spark, merged, ALL_TIME, mappings)
+    reports = current_reports(spark, merged, ALL_TIME, mappings, policy)
 
     def publish(name: str) -> DataFrame:
         return publish_table(reports[name], folder, name)

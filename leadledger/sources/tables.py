@@ -29,11 +29,17 @@ class Tables:
         return Tables(lambda spec: frames[spec.name] if spec.name in frames else self[spec.name])
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Tables:
-        """Tables in a folder: ``<name>.parquet``, or ``<name>`` as the loads publish it."""
+    def from_folder(
+        cls, spark: SparkSession, folder: str, names: Mapping[str, str] | None = None
+    ) -> Tables:
+        """Tables in a folder: ``<name>.parquet``, or ``<name>`` as the loads publish it.
+
+        Args:
+            names: The tables that go by another name there, as ``{"policyholder": "customer"}``.
+        """
 
         def open_table(spec: TableSpec) -> DataFrame:
-            path = f"{str(folder).rstrip('/')}/{spec.name}"
+            path = f"{str(folder).rstrip('/')}/{(names or {}).get(spec.name, spec.name)}"
             if files.exists(spark, f"{path}.parquet"):
                 return spark.read.schema(spec.schema).parquet(f"{path}.parquet")
             table = StoredTable(spark, path)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from datetime import date
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
