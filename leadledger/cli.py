@@ -71,7 +71,6 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "code_table_labels": _switch("name insurers from the code table"),
     "compact": _switch("rewrite each table afterwards, so that readers need not merge"),
     "counsel_manager": {"help": "part of the closing manager's name"},
-    "decisions": {"metavar": "PATH", "help": "Parquet files with new final decisions"},
     "end": _time("the end of the period, excluded"),
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute' or so"},
     "files_per_batch": {"type": int, "help": "the most files of one table in a batch"},

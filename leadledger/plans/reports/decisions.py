@@ -1,4 +1,4 @@
-"""The review centre's final decisions, kept beside the automatic verdicts.
+"""The review centre's final decisions, beside the automatic verdicts.
 
 Decisions live in a table of their own, so refreshing the report can never lose one.
 """
@@ -8,104 +8,114 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger.codes import FAIL, PASS, VERDICT_LABELS
-from leadledger.config import COMPLETED_MAPPINGS, Mappings
-from leadledger.functions.basics import first_match, is_true
-from leadledger.operators.frames import no_rows
-from leadledger.plans.reports.eligibility import contract_eligibility_report
-from leadledger.sources.catalog import BIGINT, TIME, Field, TableSpec
+from leadledger.codes import FAIL, PASS, UNKNOWN, VERDICT_LABELS
+from leadledger.config import COMPLETED_MAPPINGS, CURRENT, Mappings, Policy
+from leadledger.functions.basics import first_match, lookup, total
+from leadledger.operators.eligibility import judge, vehicles_to_judge
+from leadledger.operators.frames import latest_per_key
 from leadledger.sources.files import output_folder
 from leadledger.sources.publishing import publish_table
 from leadledger.sources.store import StoredTable
-from leadledger.sources.tables import Source
-
-FINAL_DECISIONS = (VERDICT_LABELS[PASS], VERDICT_LABELS[FAIL])
-
-# ``verdict_seen`` is the automatic verdict that the report showed when the decision was made.
-DECISIONS = TableSpec(
-    "final_decisions",
-    (
-        Field("counsel_vehicle_id", BIGINT, required=True, parent="counsel_vehicle"),
-        Field("decision", required=True),
-        Field("verdict_seen"),
-        Field("decided_by", BIGINT, parent="manager"),
-        Field("decided_at", TIME, required=True),
-    ),
-    updated_at="decided_at",
-)
-
-
-def record_decisions(table: StoredTable, decisions: DataFrame) -> StoredTable:
-    """Store each vehicle's latest decision. Sending a batch again, or late, changes nothing.
-
-    Raises:
-        ValueError: A decision lacks its vehicle or time, or is neither a pass nor a failure.
-            Nothing of the batch is stored then.
-    """
-    complete = (
-        F.col("counsel_vehicle_id").isNotNull()
-        & F.col("decided_at").isNotNull()
-        & F.col("decision").isin(*FINAL_DECISIONS)
+from leadledger.sources.tables import Source, open_tables
+
+APPROVED, REJECTED = "APPROVED", "REJECTED"
+# The verdict that each decision stands for.
+DECIDED_VERDICTS = {APPROVED: VERDICT_LABELS[PASS], REJECTED: VERDICT_LABELS[FAIL]}
+# Rows land late, so the time of a decision counts before its id.
+PRECEDENCE = ("decided_at", "decision_id")
+
+
+def final_decisions(decisions: DataFrame) -> DataFrame:
+    """Each vehicle's latest approval or rejection. Rows with any other decision are ignored."""
+    clear = decisions.where(F.col("decision").isin(*DECIDED_VERDICTS)).select(
+        "counsel_vehicle_id", "decision_id", "decision", "verdict_seen", "reviewer_id", "decided_at"
     )
-    if faulty := decisions.where(~is_true(complete)).first():
-        raise ValueError(f"not a final decision: {faulty.asDict()}")
-    rows = decisions.select(*DECISIONS.columns)
-    return table.upsert(rows, ["counsel_vehicle_id"], ["decided_at", "decided_by", "decision"])
+    return latest_per_key(clear, ["counsel_vehicle_id"], PRECEDENCE)
 
 
 def with_decisions(report: DataFrame, decisions: DataFrame) -> DataFrame:
-    """One row per vehicle that is in the eligibility report, has a decision, or both.
+    """One row per vehicle that is in the eligibility report, has a final decision, or both.
 
-    ``final_verdict`` is the decision, or else the automatic verdict. ``decision_state`` is
-    ``undecided``, ``confirmed`` or ``overridden``; or it asks for a second look, being
-    ``outdated`` if the verdict has changed since and ``unlisted`` if the vehicle has left.
+    ``final_verdict`` is what was decided, or else the automatic verdict. ``decision_state`` is
+    ``undecided``, ``confirmed`` or ``overridden``; or it asks for a second look, being ``outdated``
+    if the reviewer did not note the present verdict and ``unlisted`` if the vehicle has left.
     """
-    verdict, decision = F.col("verdict"), F.col("decision")
+    verdict, decided = F.col("verdict"), lookup("decision", DECIDED_VERDICTS)
     state = first_match(
         [
-            (decision.isNull(), "undecided"),
+            (decided.isNull(), "undecided"),
             (verdict.isNull(), "unlisted"),
-            (decision == verdict, "confirmed"),
-            (verdict != F.col("verdict_seen"), "outdated"),
+            (decided == verdict, "confirmed"),
+            (verdict == F.col("verdict_seen"), "overridden"),
         ],
-        "overridden",
+        "outdated",
     )
     return (
         report.select("counsel_vehicle_id", "counsel_id", "verdict", "reasons")
         .join(decisions, "counsel_vehicle_id", "full")
-        .withColumns({"final_verdict": F.coalesce(decision, verdict), "decision_state": state})
+        .withColumns({"final_verdict": F.coalesce(decided, verdict), "decision_state": state})
     )
 
 
 def decision_table(spark: SparkSession, folder: str) -> StoredTable:
     """The table of all final decisions."""
-    return StoredTable(spark, f"{folder}/{DECISIONS.name}")
+    return StoredTable(spark, f"{folder}/final_decisions")
 
 
 def publish_final_verdicts(report: DataFrame, folder: str) -> DataFrame:
-    """Publish an eligibility report with all decisions made so far, as ``final_verdicts``."""
-    spark = report.sparkSession
-    kept = decision_table(spark, folder)
-    decisions = kept.read() if kept.exists() else no_rows(spark, DECISIONS.schema)
+    """Publish an eligibility report with the decisions stored so far, as ``final_verdicts``."""
+    decisions = decision_table(report.sparkSession, folder).read()
     return publish_table(with_decisions(report, decisions), folder, "final_verdicts")
 
 
-def final_verdicts(
+def reviewer_decision_merge(
     spark: SparkSession,
     source: Source,
     *,
-    decisions: DataFrame | str | None = None,
     mappings: Mappings = COMPLETED_MAPPINGS,
+    policy: Policy = CURRENT,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Record any new final decisions, and publish every vehicle's verdict beside its decision.
+    """Store the source's final decisions, and publish every vehicle's verdict beside its decision.
 
-    ``decisions`` holds the new ones, as rows or as the path of Parquet files.
+    A decision that comes again, or after its own revision, changes nothing.
     """
-    folder = output_folder(spark, out_dir)
-    if isinstance(decisions, str):
-        decisions = spark.read.schema(DECISIONS.schema).parquet(decisions)
-    if decisions is not None:
-        record_decisions(decision_table(spark, folder), decisions)
-    report = contract_eligibility_report(spark, source, mappings=mappings)
-    return publish_final_verdicts(report, folder)
+    tables, folder = open_tables(spark, source), output_folder(spark, out_dir)
+    stored, arrived = decision_table(spark, folder), final_decisions(tables["review_decision"])
+    if stored.exists():
+        unseen = arrived.join(stored.read(), ["counsel_vehicle_id", "decision_id"], "left_anti")
+        stored.upsert(unseen, ["counsel_vehicle_id"], PRECEDENCE)
+    else:
+        stored.replace(arrived)
+    return publish_final_verdicts(judge(vehicles_to_judge(tables, policy=policy), mappings), folder)
+
+
+def review_override_rates(
+    spark: SparkSession,
+    source: Source,
+    *,
+    mappings: Mappings = COMPLETED_MAPPINGS,
+    policy: Policy = CURRENT,
+) -> DataFrame:
+    """How the review centre decided on each verdict and its reasons, to find rules that it overturns.
+
+    A final decision counts only if its reviewer saw the present verdict; otherwise it is outdated.
+    """
+    tables = open_tables(spark, source)
+    judged = judge(vehicles_to_judge(tables, policy=policy), mappings)
+    verdict, decided = F.col("verdict"), lookup("decision", DECIDED_VERDICTS)
+    current = F.col("verdict_seen") == verdict
+    overturned = current & (decided != verdict) & (verdict != VERDICT_LABELS[UNKNOWN])
+    return (
+        judged.join(final_decisions(tables["review_decision"]), "counsel_vehicle_id", "left")
+        .groupBy("verdict", "reasons")
+        .agg(
+            F.count("*").alias("vehicle_count"),
+            F.count_if(current).alias("decided_count"),
+            (F.count("decision") - F.count_if(current)).alias("outdated_count"),
+            F.count_if(current & (F.col("decision") == APPROVED)).alias("approved_count"),
+            F.count_if(overturned).alias("overturned_count"),
+            total("premium", overturned).alias("overturned_premium"),
+        )
+        .withColumn("approval_rate", F.try_divide("approved_count", "decided_count"))
+    )

@@ -350,6 +350,22 @@ COUNSEL_EXTRACT = TableSpec(
     ),
 )
 
+# The review centre's decisions on signed vehicles, and their revisions.
+REVIEW_DECISIONS = TableSpec(
+    "review_decision",
+    (
+        Field("decision_id", BIGINT, required=True),
+        Field("counsel_vehicle_id", BIGINT, required=True, parent="counsel_vehicle"),
+        Field("decision"),
+        Field("verdict_seen"),
+        Field("reviewer_id", BIGINT, parent="manager"),
+        Field("remark"),
+        Field("decided_at", TIME, required=True),
+        _CREATED_AT,
+    ),
+    updated_at=None,
+)
+
 # The tables that loads and checks cover by default.
 SOURCE_TABLES = (
     COUNSELS,
@@ -368,4 +384,4 @@ SOURCE_TABLES = (
 # No report reads the last three, so they are loaded and checked only on request.
 ALL_TABLES = (*SOURCE_TABLES, GIFTS, PERMISSIONS, MANAGER_PERMISSIONS)
 
-SPECS = {spec.name: spec for spec in (*ALL_TABLES, COUNSEL_EXTRACT)}
+SPECS = {spec.name: spec for spec in (*ALL_TABLES, COUNSEL_EXTRACT, REVIEW_DECISIONS)}

@@ -56,6 +56,7 @@ CHOICES = {
     "counsel_status": STATUSES,
     "customer_phone_number": PHONES,
     "customer_sub_phone_number": PHONES + [None] * 60,
+    "decision": ["APPROVED", "APPROVED", "REJECTED", "approved"],
     "exist_insurer_code": INSURERS,
     "group_code": ["INSURER", "CHANNEL_PATH", "COUNSEL_STATUS", "SALES_CHANNEL", "SALES_CHANNEL"],
     "insurer_amounts": [
@@ -80,13 +81,14 @@ CHOICES = {
     "type": ["ACCUMULATE", "ACCUMULATE", "WITHDRAW", "ADJUST"],
     "user_name": FREE_TEXT + ["테스트 회원"],
     "vehicle_usage_code": ["PERSONAL"] * 4 + ["COMMERCIAL", "OTHER", "%s"],
+    "verdict_seen": ["조건 충족", "조건 미충족", "조건 미충족", "확인 필요"],
     "vin": ["VIN0"] * 10 + [" vin0 ", "", " "] + [f"VIN{number}" for number in range(1, 25)],
 }
 UNREADABLE = ["", " ", "0000-00-00", "0000-00-00 00:00:00", "2026-02-30", "2026-01", "Y", "true"]
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
-    """Rows for every source table and the extract."""
+    """Rows for every source table, the extract and the review decisions."""
     random = Random(seed)
 
     def value(field: Field) -> object:
@@ -141,4 +143,6 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         }
         for row in rows("counsel_application", SIZES["counsel_extract"])
     ]
+    decisions = [row for row in rows("review_decision", 900) if row["decided_at"]]
+    tables["review_decision"] = decisions + decisions[:50]
     return tables

@@ -68,5 +68,6 @@ def test_only_jobs_with_other_tests_lack_a_definition():
     undefined = {name for name in all_jobs() if name not in DEFINED_JOBS}
     inexact = {name for name in undefined if name.startswith("approx_") or name.endswith("_model")}
     streams = {name for name in undefined if name.startswith("stream_")}
-    others = {"mask_personal_data", "member_segments", "final_verdicts", "warehouse_initial_load"}
+    others = {"mask_personal_data", "member_segments", "warehouse_initial_load"}
+    others |= {"eligibility_change_feed", "report_rule_change_preview"}
     assert undefined == inexact | streams | others

@@ -16,7 +16,7 @@ from leadledger.plans.quality.integrity import (
     check_foreign_keys,
     check_primary_keys,
 )
-from leadledger.plans.reports.decisions import DECISIONS, final_verdicts
+from leadledger.plans.reports.decisions import reviewer_decision_merge
 from leadledger.plans.reports.members import member_report
 from leadledger.plans.warehouse import analyst_tables
 from leadledger.plans.warehouse.counsel_changes import (
@@ -324,20 +324,20 @@ def test_the_daily_refresh_publishes_nothing_from_a_table_with_a_broken_key(spar
 
 def test_final_decisions_outlast_a_refresh(spark, changed_example, out):
     def decide(*rows):
-        decisions = frame(spark, DECISIONS.schema.toDDL(), rows)
-        return final_verdicts(spark, changed_example, decisions=decisions, out_dir=out)
+        columns = "decision_id long, counsel_vehicle_id long, decision string, verdict_seen string"
+        decisions = frame(spark, f"{columns}, reviewer_id long, decided_at timestamp_ntz", rows)
+        tables = Tables.from_folder(spark, changed_example).replacing(review_decision=decisions)
+        return reviewer_decision_merge(spark, tables, out_dir=out)
 
-    before_any = final_verdicts(spark, changed_example)
+    before_any = reviewer_decision_merge(spark, changed_example)
     assert set(rows_of(before_any, "decision_state")) == {("undecided",)}
     decide(
-        (1011, FAILED, FAILED, 1, at("06-01")),
-        (1021, PASSED, PASSED, 1, at("06-01")),
-        (1031, PASSED, TO_REVIEW, 1, at("06-02")),
-        (1071, PASSED, TO_REVIEW, 1, at("06-01")),
+        (1, 1011, "REJECTED", FAILED, 1, at("06-01")),
+        (2, 1021, "APPROVED", PASSED, 1, at("06-01")),
+        (3, 1031, "APPROVED", TO_REVIEW, 1, at("06-02")),
+        (4, 1071, "APPROVED", TO_REVIEW, 1, at("06-01")),
     )
-    decide((1031, FAILED, TO_REVIEW, 2, at("06-01")))
-    with pytest.raises(ValueError, match="not a final decision"):
-        decide((1012, PASSED, FAILED, 1, at("06-01")), (1041, TO_REVIEW, FAILED, 1, at("06-01")))
+    decide((5, 1031, "REJECTED", TO_REVIEW, 2, at("06-01")), (6, 1012, "ok", FAILED, 1, at("06-01")))
     daily_report_refresh(spark, changed_example, out_dir=out)
 
     verdicts = spark.read.parquet(f"{out}/final_verdicts")
