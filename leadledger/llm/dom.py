@@ -97,4 +97,4 @@ class Nodes:
 
 def _decode(text: str) -> str:
     """Decode character references. Python refuses numbers of thousands of digits, so those go first."""
-    return unescape(re.sub("&#0+(?=[0-9])", "&#", _OVERLONG_NUMBER.sub("�", text)))
+    return unescape(re.sub("&#0+(?=[0-9])", "&#", _OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)))

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _STOPS = "!,.:;?"
 _PLAIN_WORD = re.compile(rf"( ?[^\W\d_]+)([{_STOPS}]?)")
-_NOT_PLAIN = "￿"
+_NOT_PLAIN = chr(0xFFFF)
 # A tokenizer must split this text alike, whether it gets it whole or word by word.
 _PROBE = "It's  a\n\n camelCase. , 12 3   é \t x !\r\n y.\nÉté,\n\nz\n1 ok? "
 
