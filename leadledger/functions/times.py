@@ -53,6 +53,12 @@ def day_text(time: ColumnOrName) -> Column:
     return day_of(time).cast("string")
 
 
+def time_text(time: ColumnOrName) -> Column:
+    """A time as ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
+    shortest = as_column(time).cast("string")
+    return F.rpad(F.when(shortest.contains("."), shortest).otherwise(F.rpad(shortest, 20, ".")), 26, "0")
+
+
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The whole seconds from one time to another, cut toward zero."""
     return (as_column(later) - as_column(earlier)).cast("long")

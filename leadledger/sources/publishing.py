@@ -31,9 +31,15 @@ def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str],
     kept = posixpath.join(folder, HISTORY, name, run)
     write(f"{kept}-draft")
     files.create_file(spark, f"{kept}-draft/_published", b"")
-    if files.exists(spark, path):
+    replaces = files.exists(spark, path)
+    if replaces:
         files.move(spark, path, f"{kept}-replaced")
-    files.move(spark, f"{kept}-draft", path)
+    try:
+        files.move(spark, f"{kept}-draft", path)
+    except Exception:
+        if replaces:
+            files.move(spark, f"{kept}-replaced", path)
+        raise
     return path
 
 
