@@ -63,7 +63,7 @@ def stopping_before_publishing(table: str, after: int = 0) -> Iterator[None]:
 
     def move_or_stop(spark: SparkSession, path: str, target: str) -> None:
         publishes = f"/{table}/_versions/" in target or target.endswith(f"/{table}")
-        if publishes and next(allowed, None) is None:
+        if publishes and path.endswith("draft") and next(allowed, None) is None:
             raise RuntimeError("stopped on purpose")
         move(spark, path, target)
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from leadledger.cli import all_jobs, main
 from tests.brokerage import worked_example
-from tests.building import write_tables
+from tests.building import write_rows, write_tables
 from tests.comparing import rows_of
 
 REPORT = "contract_eligibility_report"
@@ -68,3 +69,15 @@ def test_bad_options_are_refused_before_any_work(tmp_path, capsys):
         with pytest.raises(SystemExit, match="2"):
             main(options)
         assert complaint in capsys.readouterr().err
+
+
+def test_a_period_without_an_end_is_open_and_tables_may_have_other_names(spark, tmp_path, out):
+    rows = worked_example()
+    for entry in rows["counsel_status_log"]:
+        if entry["counsel_id"] == 108:
+            entry["created_at"] = datetime(2040, 1, 1)
+    source = write_tables(tmp_path, **rows | {"policyholder": []})
+    write_rows(tmp_path / "customer.parquet", "policyholder", rows["policyholder"])
+    options = ["--start", "2024-04-01", "--table-names", "policyholder=customer", "--out-dir", out]
+    main(["contract_download", source, *options])
+    assert rows_of(spark.read.parquet(f"{out}/contract_download"), "counsel_id") == [(104,), (108,)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 from datetime import datetime
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import pytest
@@ -14,16 +14,19 @@ from leadledger.config import ALL_TIME, COMPLETED_MAPPINGS
 from leadledger.plans.reports.export import HEADERS, current_reports, report_export
 from leadledger.plans.reports.members import member_report
 from leadledger.sources import files, text
+from leadledger.sources.appending import append_new_rows
 from leadledger.sources.catalog import SPECS
+from leadledger.sources.publishing import publish_table
 from leadledger.sources.store import PublishedFolder, StoredTable
 from leadledger.sources.tables import Tables
 from tests.brokerage import worked_example
-from tests.building import frame, stopping_before_publishing, write_tables
+from tests.building import at, frame, stopping_before_publishing, write_tables
 from tests.comparing import rows_of
 
 # Text that is made up to trip a CSV reader.
 AWKWARD = [None, "", " ", " a ", 'a"b', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#x", ","]
 AWKWARD += ['="010"', "\\N", "null", "가나다", "🚗", "\t", 'a,"b"\n']
+AWKWARD += ["\0", '"\0', '\0"', '\0\0",']
 
 
 def numbers(spark, *rows):
@@ -83,6 +86,51 @@ def test_appends_survive_folding_and_are_read_by_partition(spark, tmp_path):
         table.append(numbers(spark))
 
 
+def test_a_published_folder_holds_only_the_last_finished_run(spark, out):
+    publish_table(numbers(spark, (1, 1, "first")), out, "list")
+    publish_table(numbers(spark, (2, 1, "second")), out, "list")
+    with stopping_before_publishing("list"):
+        publish_table(numbers(spark, (3, 1, "stopped")), out, "list")
+    assert rows_of(spark.read.parquet(f"{out}/list")) == [(2, 1, "second")]
+    assert rows_of(spark.read.parquet(f"{out}/_history/list/*-replaced")) == [(1, 1, "first")]
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "mine").mkdir()
+    (tmp_path / "mine" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        publish_table(numbers(spark), str(tmp_path), "mine")
+
+
+def test_rows_without_upserts_skip_the_merge_and_are_filtered_in_their_files(spark, out, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    table = StoredTable(spark, out).replace(numbers(spark, (1, 1, "a"), (2, 1, "a")))
+    rows = table.upsert(numbers(spark, (2, 2, "b")), ["key"]).read().where("value = 'a'")
+    assert rows_of(rows) == [(1, 1, "a")]
+    untouched = rows._jdf.queryExecution().sparkPlan().children().head().toString()
+    assert "EqualTo(value,a)" in untouched and "Window" not in untouched
+
+
+def test_a_batch_with_an_old_copy_opens_only_its_own_months(spark, out):
+    rows = [(month, at(f"{month:02d}-15")) for month in range(1, 13)]
+    table, schema = StoredTable(spark, out), "id int, created_at timestamp_ntz"
+    append_new_rows(table, frame(spark, schema, rows), "id")
+    with patch.object(table, "append", wraps=table.append) as append:
+        append_new_rows(table, frame(spark, schema, [rows[0], (13, at("12-16"))]), "id")
+    opened = {path.split("created_month=")[1][:7] for path in append.call_args.args[0].inputFiles()}
+    assert opened == {"2024-01", "2024-12"}
+    assert rows_of(table.read_last_write(), "id") == [(13,)]
+
+
+def test_one_large_json_file_is_read_exactly_by_several_tasks(spark, out, configure):
+    rows = frame(spark, "id int, value string", enumerate(AWKWARD * 100))
+    text.write_json_lines(rows.coalesce(1), out)
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    read = text.read_json_lines(spark, out, rows.schema)
+    assert read.selectExpr("spark_partition_id()").distinct().count() > 3
+    assert rows_of(read) == rows_of(rows)
+
+
 def test_csv_files_read_back_exactly(spark, tmp_path):
     rows = frame(spark, "a string, id int, b string", [(t, i, t) for i, t in enumerate(AWKWARD)])
     text.write_spreadsheet_csv(rows, str(tmp_path / "csv"), ["고객명", "번호", "a, b"])

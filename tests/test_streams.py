@@ -154,6 +154,10 @@ def test_a_late_action_joins_two_sessions_and_a_replay_changes_nothing(spark, tm
         record.unlink()
     assert land_and_run("copy", (1, "01-31 23:30")) == joined
 
+    apart = (1, at("02-01 01:00:01"), at("02-01 01:00:01"), 1, 0)
+    assert land_and_run("apart", (4, "02-01 01:00:01")) == [*joined, apart]
+    assert rows_of(StoredTable(spark, f"{out}/manager_sessions").read_last_write()) == [apart]
+
 
 def test_either_side_of_a_quote_may_come_first_even_across_a_month_end(spark, tmp_path, out):
     def land_and_run(name, vehicles, estimates):

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from leadledger.cli import all_jobs
 from leadledger.codes import PENDING
 from leadledger.definitions import definition
 from leadledger.functions.masking import MASKS
@@ -17,8 +18,10 @@ from leadledger.plans.quality.integrity import (
     check_primary_keys,
 )
 from leadledger.plans.reports.decisions import reviewer_decision_merge
+from leadledger.plans.reports.eligibility import contract_eligibility_report
 from leadledger.plans.reports.members import member_report
 from leadledger.plans.warehouse import analyst_tables
+from leadledger.plans.warehouse.change_feed import eligibility_change_feed
 from leadledger.plans.warehouse.counsel_changes import (
     CounselStore,
     conform_counsel_extract,
@@ -75,6 +78,9 @@ def test_the_initial_load_is_exact_and_later_loads_build_on_it(spark, odd, tmp_p
     warehouse_initial_load(spark, str(tmp_path), specs=[catalog.STATUS_LOG], out_dir=out)
     totals = warehouse_initial_load(spark, str(tmp_path), out_dir=out)
 
+    plainly_read = spark.read.parquet(f"{out}/counsel_status_log")
+    assert plainly_read.count() == len(ODD_ROWS["counsel_status_log"])
+
     warehouse, expected = Tables.from_folder(spark, out), []
     for spec in catalog.SOURCE_TABLES:
         rows = ODD_ROWS[spec.name]
@@ -208,6 +214,7 @@ def test_change_capture_moves_each_mark_with_its_rows(spark, tmp_path, out):
     assert high_water_mark(captured) == at("02-03")
     assert high_water_mark(StoredTable(spark, f"{out}/manager_changes")) == at("02-01")
     assert rows_of(incremental_change_capture(spark, source, **options), "row_id") == [(4,)]
+    assert rows_of(captured.read(), "id") == [(2,), (3,), (4,)]
 
 
 def test_a_sync_takes_only_changed_rows_where_the_key_can_be_trusted(spark, tmp_path, out):
@@ -351,3 +358,46 @@ def test_final_decisions_outlast_a_refresh(spark, changed_example, out):
         (1081, TO_REVIEW, "undecided"),
         (1121, FAILED, "undecided"),
     ]
+
+
+@pytest.mark.parametrize("name", ["member_download", "contract_download", "cancellation_download"])
+def test_a_download_folder_holds_only_the_last_run(spark, odd, changed_example, out, name):
+    all_jobs()[name](spark, odd, out_dir=out)
+    latest = all_jobs()[name](spark, changed_example, out_dir=out)
+    assert rows_of(spark.read.parquet(f"{out}/{name}")) == rows_of(latest)
+    assert latest.count() == {"member": 3, "contract": 8, "cancellation": 1}[name.split("_")[0]]
+
+
+def test_masking_more_columns_leaves_no_clear_value_behind(spark, tmp_path, out):
+    source = write_tables(tmp_path, users=[{"id": 1, "phone": "000-1234-5678"}])
+    for columns in ({"email": "email"}, {"phone": "number"}):
+        analyst_tables.mask_personal_data(spark, source, personal_columns={"users": columns}, out_dir=out)
+    every_file = map(str, Path(out, "masked").rglob("*.parquet"))
+    assert rows_of(spark.read.parquet(*every_file), "phone") == [("***5678",)]
+
+
+def test_the_change_feed_is_the_difference_of_whole_reports(spark, odd, out):
+    def up_to(day):
+        return narrowed(spark, odd, "counsel_extract", f"batch_date <= '{day}'")
+
+    def report_after(day):
+        tables = up_to(day).replacing(counsel_application=incremental_upsert(spark, up_to(day)))
+        rows = contract_eligibility_report(spark, tables).collect()
+        return {(r.counsel_vehicle_id, r.counsel_id): (r.verdict, r.reasons) for r in rows}
+
+    days, expected = [date(2026, 1, day) for day in range(1, 5)], []
+    reports = [report_after(day) for day in days]
+    for day, before, after in zip(days[1:], reports, reports[1:]):
+        for key in {key for key, _ in before.items() ^ after.items()}:
+            old, new = before.get(key, (None, None)), after.get(key, (None, None))
+            changed = "verdict" if old[0] != new[0] else "reasons"
+            kind = "entered" if key not in before else "left" if key not in after else changed
+            expected.append((day, *key, kind, old[0], new[0], old[1], new[1]))
+
+    eligibility_change_feed(spark, up_to(days[1]), out_dir=out)
+    with stopping_before_publishing("eligibility_changes"):
+        eligibility_change_feed(spark, odd, out_dir=out)
+    for _ in range(2):
+        assert rows_of(eligibility_change_feed(spark, odd, out_dir=out)) == in_any_order(expected)
+    assert {row[3] for row in expected} == {"entered", "left", "verdict", "reasons"}
+    assert eligibility_change_feed(spark, up_to(days[0])).isEmpty()
