@@ -25,7 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of repeated rows, copies and near copies."""
+    """Keep one row, with the smallest id, of each group of repeated rows and near copies."""
     return drop_near_duplicates(docs)
 
 
