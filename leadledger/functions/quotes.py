@@ -29,13 +29,17 @@ def _with_plain_numbers(text: Column) -> Column:
 
 
 def _without_nesting(text: Column) -> Column:
-    """Put null for each well-formed value that is nested in the outermost one; else spoil it all."""
+    """Put null for each container inside the outermost one; null if any of them is malformed."""
 
     def read(state: Column, token: Column) -> Column:
         kept, outline = state["kept"], state["outline"]
         nested = (outline != "") | (token.isin("[", "{") & (kept != ""))
         symbol = first_match(
-            [(token.isin(*"[]{},:"), token), (token.rlike('^".'), "s"), (token.rlike(r"\d|.."), "v")],
+            [
+                (token.isin(*"[]{},:"), token),
+                (token.rlike('^".'), "s"),
+                (token.rlike(r"\d|.."), "v"),
+            ],
             "?",
         )
         reduced = F.regexp_replace(F.concat(outline, symbol), _CONTAINER, "v")

@@ -56,7 +56,8 @@ def day_text(time: ColumnOrName) -> Column:
 def time_text(time: ColumnOrName) -> Column:
     """A time as ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
     shortest = as_column(time).cast("string")
-    return F.rpad(F.when(shortest.contains("."), shortest).otherwise(F.rpad(shortest, 20, ".")), 26, "0")
+    dotted = F.when(shortest.contains("."), shortest).otherwise(F.concat(shortest, F.lit(".")))
+    return F.rpad(dotted, 26, "0")
 
 
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:

@@ -49,7 +49,8 @@ def contract_vehicles(
     within_reach = signed.where((dealt >= earliest) & (dealt < wall_clock(period.end)))
     counted = with_prior_activity(within_reach, policy.look_back, apart)
     shown = reportable_deals(counted.where(in_period(dealt, period)), tables, policy)
-    return with_insurer_names(with_vehicles(shown, tables["counsel_vehicle"], policy), tables, policy)
+    vehicles = with_vehicles(shown, tables["counsel_vehicle"], policy)
+    return with_insurer_names(vehicles, tables, policy)
 
 
 def finding(condition: str) -> Finding:

@@ -34,7 +34,7 @@ def session_pieces(actions: DataFrame, pause: timedelta = LONGEST_PAUSE) -> Data
 def touched_sessions(
     sessions: DataFrame, pieces: DataFrame, pause: timedelta = LONGEST_PAUSE
 ) -> DataFrame:
-    """The sessions that lie at most ``pause`` from a piece. Only neighbouring slots are compared."""
+    """The sessions at most ``pause`` from a piece. Only neighbouring slots are compared."""
     slots = F.sequence(time_slot("started_at", pause) - 1, time_slot("ended_at", pause) + 1)
     new = pieces.select(
         "manager_id",

@@ -97,7 +97,7 @@ def review_override_rates(
     mappings: Mappings = COMPLETED_MAPPINGS,
     policy: Policy = CURRENT,
 ) -> DataFrame:
-    """How the review centre decided on each verdict and its reasons, to find rules that it overturns.
+    """How reviewers decided on each verdict and its reasons, to find rules that they overturn.
 
     A final decision counts only if its reviewer saw the present verdict; otherwise it is outdated.
     """

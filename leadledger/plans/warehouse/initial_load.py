@@ -37,7 +37,7 @@ CONTROL_TOTALS = {
 
 
 def read_dump(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The typed rows of one table's dump, as CSV or JSON lines, whose columns may come in any order.
+    """The typed rows of one table's CSV or JSON dump, whose columns may come in any order.
 
     A migration must lose nothing, so a value that cannot be read stops the job.
     """

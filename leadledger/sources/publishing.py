@@ -46,7 +46,7 @@ def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str],
 def publish_table(
     rows: DataFrame, out_dir: str | None, name: str, partition_by: str | None = None
 ) -> DataFrame:
-    """Publish rows as plain Parquet in the caller's folder, or a working one, and read them back."""
+    """Publish rows as plain Parquet in the caller's folder or a working one; read them back."""
     spark = rows.sparkSession
     # Unlike a repartition, a rebalance splits a partition value that is too large.
     writer = (rows.hint("rebalance", partition_by) if partition_by else rows).write

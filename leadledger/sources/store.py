@@ -51,7 +51,7 @@ class PublishedFolder:
         self._seen = Version()
 
     def version(self) -> Version:
-        """The version that readers see now. Versions are listed only if another writer added one."""
+        """The version that readers see now. The files are listed only after others have written."""
         if not self._seen.number or files.exists(self.spark, self._file(self._seen.number + 1)):
             newest = files.last_match(self.spark, f"{self.path}/_versions/*.json")
             self._seen = Version(**files.read_json(self.spark, newest)) if newest else Version()

@@ -42,7 +42,8 @@ def _add_counts(table: StoredTable, changes: DataFrame, notes: Notes) -> None:
 def _add_actions(table: StoredTable, actions: DataFrame, notes: Notes) -> None:
     """Merge and write only the sessions that the new actions touch."""
     pieces = session_pieces(actions)
-    touched = touched_sessions(current_sessions(table), pieces) if table.exists() else pieces.limit(0)
+    stored = current_sessions(table) if table.exists() else pieces.limit(0)
+    touched = touched_sessions(stored, pieces)
     # A session that was absorbed into one with an earlier start is left with no actions.
     emptied = touched.withColumn("action_count", F.lit(0))
     written = merge_sessions(pieces.unionByName(touched)).unionByName(emptied)

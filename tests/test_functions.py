@@ -82,7 +82,9 @@ def test_quotes(spark):
     texts[f'{{"A":{deep},"B":2,"memo":"{"[" * 2000}"}}'] = [(2, "B")]
     not_objects = [None, "", "null", "12", "전화로 안내", '[{"A":1}]', '{"A":1', '{"A":1,}', "{'A':1}"]
     not_objects += ['{"A":1} x', '{"A":1}]', '{"A":1},{"end":0}]', '{"A":007}', '{"A":1,"B":NaN}']
-    not_objects += [f'{{"A":{deep.replace(",", ",,")},"B":2}}', f'{{"B":2}}{deep}', f'{{"A":0{huge},"B":2}}']
+    not_objects += [
+        f'{{"A":{deep.replace(",", ",,")},"B":2}}', f'{{"B":2}}{deep}', f'{{"A":0{huge},"B":2}}'
+    ]
     texts |= {text: [] for text in [*not_objects, "{}"]}
     estimates = frame(spark, "estimate_id long, insurer_amounts string", enumerate(texts))
     found = [quotes or [] for _, quotes in rows_of(with_quotes(estimates))]

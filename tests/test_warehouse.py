@@ -344,7 +344,9 @@ def test_final_decisions_outlast_a_refresh(spark, changed_example, out):
         (3, 1031, "APPROVED", TO_REVIEW, 1, at("06-02")),
         (4, 1071, "APPROVED", TO_REVIEW, 1, at("06-01")),
     )
-    decide((5, 1031, "REJECTED", TO_REVIEW, 2, at("06-01")), (6, 1012, "ok", FAILED, 1, at("06-01")))
+    decide(
+        (5, 1031, "REJECTED", TO_REVIEW, 2, at("06-01")), (6, 1012, "ok", FAILED, 1, at("06-01"))
+    )
     daily_report_refresh(spark, changed_example, out_dir=out)
 
     verdicts = spark.read.parquet(f"{out}/final_verdicts")
@@ -371,7 +373,9 @@ def test_a_download_folder_holds_only_the_last_run(spark, odd, changed_example,
 def test_masking_more_columns_leaves_no_clear_value_behind(spark, tmp_path, out):
     source = write_tables(tmp_path, users=[{"id": 1, "phone": "000-1234-5678"}])
     for columns in ({"email": "email"}, {"phone": "number"}):
-        analyst_tables.mask_personal_data(spark, source, personal_columns={"users": columns}, out_dir=out)
+        analyst_tables.mask_personal_data(
+            spark, source, personal_columns={"users": columns}, out_dir=out
+        )
     every_file = map(str, Path(out, "masked").rglob("*.parquet"))
     assert rows_of(spark.read.parquet(*every_file), "phone") == [("***5678",)]
 

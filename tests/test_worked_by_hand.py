@@ -160,7 +160,9 @@ def rules():
     milestones = [(101, at("01-01"), None), (103, None, None), (114, at("02-01"), at("02-20"))]
     expect(t, "status_milestones", "*", *milestones, where="counsel_id IN (101, 103, 105, 114)")
     dealt = [(103, at("03-01")), (116, None)]
-    expect(t, "contracts", "counsel_id deal_at", *dealt, where="pending_at IS NULL OR counsel_id > 113")
+    expect(
+        t, "contracts", "counsel_id deal_at", *dealt, where="pending_at IS NULL OR counsel_id > 113"
+    )
     expect(t, "cancellations", "counsel_id cancelled_at", (114, at("02-20")), (115, None))
     active = [(102, 1), (103, 1), (107, 1)]
     expect(t, "prior_activity", "counsel_id prev_60d_count", *active, where="prev_60d_count <> 0")
@@ -248,7 +250,9 @@ def verdicts():
     expect(t, "eligibility_mapping_impact", changed, (1021, TO_REVIEW, PASSED), where="changed")
     searches = {"lee": Filters(counsel_manager="L_E"), "open": Filters(TO_REVIEW, member_name="")}
     hits = [("lee", 1021), ("open", 1031), ("open", 1071)]
-    expect(t, "contract_eligibility_search", "search_name counsel_vehicle_id", *hits, searches=searches)
+    expect(
+        t, "contract_eligibility_search", "search_name counsel_vehicle_id", *hits, searches=searches
+    )
 
 
 def proposed_rules():
@@ -256,7 +260,14 @@ def proposed_rules():
     t = worked_example() | {"common_code": [entry | {"is_active": True}]}
     job, columns = "report_rule_change_preview", "row_id column_name current_value proposed_value"
     expect(t, job, columns)
-    expect(t, job, columns, (1071, "new_insurer", "ETC", "Other"), where="row_id = 1071 AND column_name = 'new_insurer'", policy=Policy(code_table_labels=True))
+    expect(
+        t,
+        job,
+        columns,
+        (1071, "new_insurer", "ETC", "Other"),
+        where="row_id = 1071 AND column_name = 'new_insurer'",
+        policy=Policy(code_table_labels=True),
+    )
     # The unlogged 105 counts now, and is the only contract within 60 days before 104.
     expect(
         t,
@@ -344,7 +355,15 @@ def renewals():
         (4, "06-01", None, 4, "KB"),
     ]:
         links = {"renewal_origin_counsel_id": origin, "join_insurer_code": insurer}
-        b.counsel(counsel, counsel, PENDING, [(PENDING, dealt)], [("AXA", 5)], insurance_end_dt=ends, **links)
+        b.counsel(
+            counsel,
+            counsel,
+            PENDING,
+            [(PENDING, dealt)],
+            [("AXA", 5)],
+            insurance_end_dt=ends,
+            **links,
+        )
     t = b.tables
     for vehicle, vin in zip(t["counsel_vehicle"], ["V1", "V1", " v1", "V1"], strict=True):
         vehicle["vin"] = vin
@@ -367,19 +386,27 @@ def quotes():
         (3, 1, 2, "called instead", at("01-01 00:05")),
         (4, 2, 99, '{"DB":7}', at("01-01 00:02")),
     )
-    asked = table("request_vehicle_id request_id counsel_vehicle_id", (1, 1, 11), (2, 1, 12), (3, 2, 11))
+    asked = table(
+        "request_vehicle_id request_id counsel_vehicle_id", (1, 1, 11), (2, 1, 12), (3, 2, 11)
+    )
     t = b.tables | {
         "comparison_estimate": estimates * 2,
         "comparison_request_vehicle": asked * 2,
         "comparison_request": table("request_id", (1,), (2,), (3,)),
     }
     amounts = [(2, "DB", 90), (2, "KB", 110), (3, None, None)]
-    expect(t, "quote_amounts", "estimate_id insurer amount", *amounts, where="estimate_id IN (2, 3)")
-    expect(t, "insurer_quote_ranking", "*", (JAN, "DB", 2, 2, 1.0, 0.0), (JAN, "KB", 2, 1, 1.5, 10.0))
+    expect(
+        t, "quote_amounts", "estimate_id insurer amount", *amounts, where="estimate_id IN (2, 3)"
+    )
+    expect(
+        t, "insurer_quote_ranking", "*", (JAN, "DB", 2, 2, 1.0, 0.0), (JAN, "KB", 2, 1, 1.5, 10.0)
+    )
     compared = [(11, 2, 2, "DB", 90, 110, 120, 30), (12, 4, 1, "DB", 7, None, None, None)]
     expect(t, "quote_vs_contract", "*", *compared)
     waits = [(1, 2, 3, 120), (2, 1, 0, None), (3, 0, 0, None)]
-    expect(t, "quote_turnaround", "request_id vehicle_count revision_count turnaround_seconds", *waits)
+    expect(
+        t, "quote_turnaround", "request_id vehicle_count revision_count turnaround_seconds", *waits
+    )
     revisions = [(1, "root", 1, 0, False), (2, "root", 1, 1, False), (3, "root", 1, 2, True)]
     expect(t, "quote_revision_chains", "*", *revisions, (4, "dangling", 4, 0, True))
 
@@ -426,12 +453,16 @@ def audits():
     moves = [(None, PENDING, 14), (None, COMPLETED, 2), (None, CANCELLED, 2), (None, QUOTING, 1)]
     expect(t, "audit_status_transitions", "*", *moves)
     untyped = [("GA", 3), ("NEW_CAR_DEALER", 1)]
-    expect(t, "audit_member_types", "business_type cnt", *untyped, where="business_sub_type IS NULL")
+    expect(
+        t, "audit_member_types", "business_type cnt", *untyped, where="business_sub_type IS NULL"
+    )
     expect(t, "audit_missing_logs", "*", (COMPLETED, 1))
     expect(t, "audit_vehicles_per_contract", "*", (1, 13), (2, 1))
     expect(t, "audit_missing_prior_insurer", "*", (None, 15, 1))
     expect(t, "audit_balance_mismatch", "id diff", (2, -30))
-    expect(t, "audit_unmapped_codes", "*", ("channel_path", None, 17), ("join_insurer_code", "ETC", 1))
+    expect(
+        t, "audit_unmapped_codes", "*", ("channel_path", None, 17), ("join_insurer_code", "ETC", 1)
+    )
 
 
 for topic in (
