@@ -59,7 +59,7 @@ class TextBlocks:
     """A corpus in blocks of bounded size, each with all the copies of its texts.
 
     Attributes:
-        texts: A stored row for each distinct text: ``digest`` and ``first_id``, its smallest id.
+        texts: A stored row for each distinct text: ``digest``, ``first_id`` and its ``copies``.
     """
 
     texts: DataFrame
@@ -70,7 +70,7 @@ class TextBlocks:
     def deal(cls, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> TextBlocks:
         """Deal out the rows that ``digested`` gives."""
         spark = rows.sparkSession
-        ship_library(spark.sparkContext)
+        ship_library(spark)
         weight = F.sum(F.length("text") + _ROW_BYTES).alias("weight")
         texts = rows.groupBy("digest").agg(
             F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), weight
@@ -86,7 +86,7 @@ class TextBlocks:
         thinned = marked.where(F.col("heavy").isNull()).unionByName(firsts.distinct())
         block = F.pmod(F.xxhash64("digest"), F.lit(count)).alias("block")
         dealt = thinned.select(block, "doc_id", "digest", "text")
-        return cls(texts.select("digest", "first_id"), dealt, count)
+        return cls(texts.drop("weight"), dealt, count)
 
     def with_census(
         self,
@@ -118,7 +118,8 @@ class TextBlocks:
         answered = announced.groupBy("bucket").applyInArrow(
             _answers, "block long, bucket long, tails binary, counts binary, homes binary"
         )
-        return self.rows.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(finish, schema)
+        together = self.rows.groupBy("block").cogroup(answered.groupBy("block"))
+        return together.applyInArrow(finish, schema)
 
 
 def _distinct(rows: pa.Table) -> pa.RecordBatch:

@@ -26,7 +26,9 @@ REMEMBERED_BYTES = 32 << 20
 ENCODER_BATCH_BYTES = 4 << 20
 
 _NO_MERGE = np.iinfo(np.int32).max
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED = (
+    "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
+)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -116,7 +118,9 @@ class Encoder:
 
         vocabulary = model["vocab"]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-        merges = [[vocabulary[left], vocabulary[right], vocabulary[left + right]] for left, right in pairs]
+        merges = [
+            [vocabulary[left], vocabulary[right], vocabulary[left + right]] for left, right in pairs
+        ]
         self._merges = MergeTable(np.array(merges, np.int64).reshape(-1, 3))
         self._inner_ids = _character_ids(vocabulary, "")
         self._final_ids = _character_ids(vocabulary, model.get("end_of_word_suffix") or "")

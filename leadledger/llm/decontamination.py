@@ -138,7 +138,9 @@ class SeedIndex:
         found = [[] for _ in range(len(texts))]
         for row, number in self._candidates(tokens, offsets):
             item = self._tokens[self._offsets[number] : self._offsets[number + 1]]
-            tiles = greedy_tiles(tokens[offsets[row] : offsets[row + 1]], item, self._overlap.min_match)
+            tiles = greedy_tiles(
+                tokens[offsets[row] : offsets[row + 1]], item, self._overlap.min_match
+            )
             covered = sum(tile.length for tile in tiles)
             if covered >= self._needed[number]:
                 found[row].append((self._item_ids[number], covered / len(item), sorted(tiles)))
@@ -154,7 +156,7 @@ class SeedIndex:
         shared = (self._seeds[seeds] == hashes[starts]) & (starts + length <= offsets[rows + 1])
         rows, seeds = np.divmod(np.unique((rows << 32 | seeds)[shared]), 1 << 32)
 
-        # A stock phrase may be in thousands of items, so the join is made for a few texts at a time.
+        # A stock phrase may be in thousands of items, so only a few texts are joined at a time.
         counts = self._seed_offsets[seeds + 1] - self._seed_offsets[seeds]
         by_text = run_offsets(rows)
         for some in bounded_slices(sums(counts, by_text), _JOINED_AT_ONCE):
@@ -176,9 +178,11 @@ def _in_tokens() -> np.ndarray:
     return np.fromiter((category[0] in "LMN" for category in categories), bool)
 
 
-def _with_leaks(texts: DataFrame, benchmark: DataFrame, overlap: Overlap, block_bytes: int) -> DataFrame:
+def _with_leaks(
+    texts: DataFrame, benchmark: DataFrame, overlap: Overlap, block_bytes: int
+) -> DataFrame:
     spark = texts.sparkSession
-    ship_library(spark.sparkContext)
+    ship_library(spark)
     items = benchmark.select(integer_id("item_id", "item_id"), utf8("text"))
     items = items.where(F.length("text") > 0).distinct()
     blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes)

@@ -36,6 +36,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _OVERLONG_NUMBER = re.compile(r"&#0*+[0-9]{8,};?")
+_LEADING_ZEROS = re.compile("&#0+(?=[0-9])")
 
 
 @dataclass
@@ -60,7 +61,9 @@ class Nodes:
         path.append(self._add(path, "body"))
         open_tags, pieces, linked, in_link = Counter(), [], 0, False
         parts = _MARKUP.split(html)
-        for text, name, attributes in zip(parts[::4], [*parts[2::4], "hr"], [*parts[3::4], ""], strict=True):
+        # A rule after the last text ends the last block.
+        tokens = zip(parts[::4], [*parts[2::4], "hr"], [*parts[3::4], ""], strict=True)
+        for text, name, attributes in tokens:
             if text:
                 pieces.append(_decode(text) if "&" in text else text)
                 linked += in_link * len(pieces[-1])
@@ -85,7 +88,9 @@ class Nodes:
                     path.append(self._add(path, tag, attributes))
                     open_tags[tag] += 1
 
-    def _add(self, path: list[int], tag: str, attributes: str = "", text: str = "", linked: int = 0) -> int:
+    def _add(
+        self, path: list[int], tag: str, attributes: str = "", text: str = "", linked: int = 0
+    ) -> int:
         self.parents.append(path[-1] if path else -1)
         self.depths.append(len(path))
         self.tags.append(tag)
@@ -96,5 +101,6 @@ class Nodes:
 
 
 def _decode(text: str) -> str:
-    """Decode character references. Python refuses numbers of thousands of digits, so those go first."""
-    return unescape(re.sub("&#0+(?=[0-9])", "&#", _OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)))
+    """Decode character references, also those with more digits than Python reads as a number."""
+    in_range = _OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)
+    return unescape(_LEADING_ZEROS.sub("&#", in_range))

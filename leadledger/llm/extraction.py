@@ -49,10 +49,14 @@ _HINT_GROUPS = (
     "comment comments discussion replies reply responses",
 )
 _GROUP_OF_TAG = {tag: n for n, tags in enumerate(_TAG_GROUPS) for tag in tags.split()}
-_GROUP_OF_HINT = {word: n for n, words in enumerate(_HINT_GROUPS, len(_TAG_GROUPS)) for word in words.split()}
+_GROUP_OF_HINT = {
+    word: n for n, words in enumerate(_HINT_GROUPS, len(_TAG_GROUPS)) for word in words.split()
+}
 _MARKS = len(_TAG_GROUPS) + len(_HINT_GROUPS) + 1
 _NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s*$|=)|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
+_HIDDEN = re.compile(
+    r"""(?:^|\s)hidden(?:\s*$|=)|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE
+)
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -120,11 +124,11 @@ def train_extractor(
 
     Args:
         max_pages: The size of the sample, which a hash of the page chooses.
-        max_page_bytes: Longer pages stay out of the sample.
+        max_page_bytes: Pages that are longer, with their text, stay out of the sample.
     """
     html, text = F.col(html_column).cast("binary"), F.col(text_column).cast("binary")
     sample = (
-        labelled_pages.where((F.length(html) <= max_page_bytes) & (F.length(text) <= max_page_bytes))
+        labelled_pages.where(F.length(html) + F.length(text) <= max_page_bytes)
         .select(html.alias("html"), text.alias("text"))
         .orderBy(F.xxhash64("html", "text"))
         .limit(max_pages)
@@ -133,8 +137,8 @@ def train_extractor(
     trees = PageTrees([html for html, _ in examples])
     content = np.zeros(len(trees.texts), bool)
     for (_, main_text), (start, end) in zip(examples, pairwise(trees.offsets), strict=True):
-        blocks = (" ".join(block.split()) for block in main_text.decode(errors="replace").split(BLOCK_SEPARATOR))
-        for block in filter(None, blocks):
+        blocks = main_text.decode(errors="replace").split(BLOCK_SEPARATOR)
+        for block in (" ".join(words) for words in map(str.split, blocks) if words):
             with suppress(ValueError):
                 start = trees.texts.index(block, start, end) + 1
                 content[start - 1] = True
@@ -162,12 +166,15 @@ def extract_main_text(
 
     def extract(batch: pa.Array) -> dict[str, pa.Array]:
         trees = PageTrees(batch.to_pylist())
-        kept = np.flatnonzero((model.marginals(trees.forest, trees.features) > 0.5) & (trees.sizes > 0))
+        content = model.marginals(trees.forest, trees.features) > 0.5
+        kept = np.flatnonzero(content & (trees.sizes > 0))
         blocks = [trees.texts[node] for node in kept]
-        by_page = pairwise(np.searchsorted(kept, trees.offsets))
-        return {"text": pa.array([BLOCK_SEPARATOR.join(blocks[a:b]) for a, b in by_page], pa.string())}
+        by_page = (blocks[a:b] for a, b in pairwise(np.searchsorted(kept, trees.offsets)))
+        return {"text": pa.array(map(BLOCK_SEPARATOR.join, by_page), pa.string())}
 
-    rows = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), utf8(html_column))
+    rows = pages.select(
+        F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), utf8(html_column)
+    )
     return map_texts(rows, extract, "text string")
 
 

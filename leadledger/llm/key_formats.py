@@ -20,7 +20,7 @@ Fields = list[tuple[int, memoryview]]
 
 
 def decode_base64(text: str) -> bytes:
-    """The bytes of standard or URL-safe base64, padded or not; a stray last character is ignored."""
+    """The bytes of standard or URL-safe base64, padded or not, ignoring a stray last digit."""
     text = text.rstrip("=")
     return base64.urlsafe_b64decode(text[: len(text) - (len(text) % 4 == 1)] + "==")
 
@@ -51,7 +51,7 @@ def private_key(data: bytes) -> tuple[str, int] | None:
 
 
 def token_parts(parts: list[str]) -> tuple[str, int] | None:
-    """The kind of JSON web token that the dot-separated parts start with, and its number of parts."""
+    """The kind of JSON web token that some dot-separated parts begin, and how many it takes."""
     try:
         header = json.loads(decode_base64(parts[0]))
     except (ValueError, RecursionError):

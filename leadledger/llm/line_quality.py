@@ -68,7 +68,11 @@ def train_line_model(
 
 
 def score_documents(
-    documents: DataFrame, model: RandomField, *, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    model: RandomField,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Score every whole text by its content alone, in one scan and without a shuffle.
 
@@ -107,7 +111,10 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words.in_repeated_triple(),
     )
     features = [
-        *(np.sqrt(np.minimum(words.count_bytes(kind, offsets) / counts, 4)) for kind in _BYTE_CLASSES),
+        *(
+            np.sqrt(np.minimum(words.count_bytes(kind, offsets) / counts, 4))
+            for kind in _BYTE_CLASSES
+        ),
         *(sums(flags, offsets) / counts for flags in word_flags),
         words.count_bytes(_UPPER_CASE, offsets) / sizes,
         np.log(sizes / counts) / 2,
@@ -135,4 +142,6 @@ def _fit(sample: pa.Table) -> RandomField:
     order = np.argsort(np.random.default_rng(0).permutation(len(runs) + 1)[runs], kind="stable")
     chains = np.bincount(np.arange(len(order)) // _CHAIN_LINES)
     spliced = _with_neighbours(features[order], chains)
-    return RandomField.fit(Forest.of_chains(chains), spliced, labels[order], edge_kinds=1, ridge=0.5)
+    return RandomField.fit(
+        Forest.of_chains(chains), spliced, labels[order], edge_kinds=1, ridge=0.5
+    )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from leadledger.llm.arrays import from_binary, offsets_of, ranges, run_offsets, sums, to_binary
 from leadledger.llm.blocks import BLOCK_BYTES, PLACES, LookUp, TextBlocks, digested, text_digest
 from leadledger.llm.parity import PartSketches, shingle_sets, spanning_links
-from leadledger.llm.tasks import bounded_batches, integer_id, store, utf8, whole_groups
+from leadledger.llm.tasks import bounded_batches, store, utf8, whole_groups
 from leadledger.operators.clusters import merge_linked
 from leadledger.operators.frames import join_many_to_one, top_per_key
 
@@ -66,7 +66,7 @@ def group_near_duplicates(
         ``doc_id``, ``n_shingles`` and ``component_id``.
     """
     rows = digested(documents, id_column, text_column)
-    groups = _text_groups(rows, similarity, slice_texts, block_bytes)
+    groups = _text_groups(TextBlocks.deal(rows, block_bytes), similarity, slice_texts)
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return join_many_to_one(rows.drop("text"), groups, "digest").select(
         "doc_id", "n_shingles", component.alias("component_id")
@@ -81,28 +81,32 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """Keep exactly one row of each group, one with its smallest id, and all rows without words."""
-    groups = _text_groups(digested(documents, id_column, text_column), similarity)
-    leading = groups.where("leads").select("digest", "n_shingles", "component_id")
-    rows = documents.select(F.struct("*").alias("row"), integer_id(id_column), text_digest(utf8(text_column)))
+    blocks = TextBlocks.deal(digested(documents, id_column, text_column))
+    leading = _text_groups(blocks, similarity).where("leads").join(blocks.texts, "digest")
+    rows = documents.select(F.struct("*").alias("row"), text_digest(utf8(text_column)))
     rows = join_many_to_one(rows, leading, "digest")
-    alone = F.when(F.col("n_shingles") == 0, F.monotonically_increasing_id()).alias("alone")
-    rows = rows.select("*", alone).where("alone IS NOT NULL OR doc_id <=> component_id")
-    return top_per_key(rows, ["digest", "alone"], [F.to_json("row")], 1).select("row.*")
+    # Only the rows of a text with copies need ranking, so all others are spared a second shuffle.
+    settled = (F.col("copies") == 1) | (F.col("n_shingles") == 0)
+    firsts = rows.where(~settled & F.col("row")[id_column].eqNullSafe(F.col("first_id")))
+    chosen = top_per_key(firsts, ["digest"], [F.xxhash64(F.to_json("row"))], 1)
+    return rows.where(settled).select("row").union(chosen.select("row")).select("row.*")
 
 
 def _text_groups(
-    rows: DataFrame, similarity: Similarity, slice_texts: int = SLICE_TEXTS, block_bytes: int = BLOCK_BYTES
+    blocks: TextBlocks, similarity: Similarity, slice_texts: int = SLICE_TEXTS
 ) -> DataFrame:
     """For each ``digest``: ``n_shingles``, ``component_id`` and whether it ``leads`` its group."""
-    blocks = TextBlocks.deal(rows, block_bytes)
     texts = blocks.with_census(
         partial(_part_keys, similarity=similarity),
         partial(_choose_buckets, similarity=similarity),
-        "digest binary, doc_id long, n_shingles long, own_parts long, buckets array<long>, shingles binary",
+        "digest binary, doc_id long, n_shingles long, own_parts long, "
+        "buckets array<long>, shingles binary",
     )
     texts = store(texts.withColumn("node", F.monotonically_increasing_id()), "sets")
     weight = (1 + F.col("n_shingles") / _SHINGLES_PER_TEXT) / slice_texts
-    members = texts.select("node", "own_parts", weight.alias("weight"), F.explode("buckets").alias("bucket"))
+    members = texts.select(
+        "node", "own_parts", weight.alias("weight"), F.explode("buckets").alias("bucket")
+    )
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("size"),
         F.ceil(F.sum("weight")).alias("slices"),
@@ -159,7 +163,9 @@ def _choose_buckets(block: pa.RecordBatch, look_up: LookUp, similarity: Similari
 
     sizes = np.diff(offsets)
     kept = sizes * (np.diff(by_text) > 0)
-    own_parts = np.bincount(sketches.sets, sums(counts == 1, offsets_of(sketches.sizes)), len(sizes))
+    own_parts = np.bincount(
+        sketches.sets, sums(counts == 1, offsets_of(sketches.sizes)), len(sizes)
+    )
     return pa.table(
         {
             "digest": block["digest"],
@@ -179,7 +185,8 @@ def _slice_of(slices: str) -> Column:
 def _slice_tiles(members: DataFrame) -> DataFrame:
     """A tile for each slice of each bucket, with the bucket's pivot in all of them."""
     every_slice = F.sequence(F.lit(0), F.col("slices") - 1)
-    slices = F.when(F.col("node") == F.col("pivot"), every_slice).otherwise(F.array(_slice_of("slices")))
+    is_pivot = F.col("node") == F.col("pivot")
+    slices = F.when(is_pivot, every_slice).otherwise(F.array(_slice_of("slices")))
     return members.withColumn("slice", F.explode(slices)).select(
         F.xxhash64("bucket", "slice").alias("tile"),
         "node",
@@ -199,12 +206,13 @@ def _stray_tiles(members: DataFrame, labels: DataFrame) -> DataFrame:
         F.ceil(F.sum(F.when(~F.col("stray"), F.col("weight")))).alias("other_slices"),
     )
     # The slices of strays come first. Each meets itself and every slice after it.
-    strays = F.col("stray_slices")
-    own = F.when(F.col("stray"), _slice_of("stray_slices")).otherwise(strays + _slice_of("other_slices"))
-    met = F.when(F.col("stray"), strays + F.col("other_slices")).otherwise(strays)
+    stray, strays = F.col("stray"), F.col("stray_slices")
+    own = F.when(stray, _slice_of("stray_slices")).otherwise(strays + _slice_of("other_slices"))
+    last_met = F.when(stray, strays + F.col("other_slices")).otherwise(strays) - 1
+    met = F.explode(F.sequence(F.lit(0), last_met))
     return (
         join_many_to_one(members, grids.where(strays > 0), "bucket")
-        .select("bucket", "node", "label", own.alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("met"))
+        .select("bucket", "node", "label", own.alias("own"), met.alias("met"))
         .select(
             F.xxhash64("bucket", F.least("own", "met"), F.greatest("own", "met")).alias("tile"),
             "node",
@@ -222,10 +230,14 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         for batch in whole_groups(batches, "tile"):
             hashes, offsets = from_binary(batch["shingles"], np.uint64)
             columns = [np.split(hashes, offsets[1:-1])]
-            columns += [batch[name].to_numpy(zero_copy_only=False) for name in ("label", "probe", "target")]
+            columns += [
+                batch[name].to_numpy(zero_copy_only=False) for name in ("label", "probe", "target")
+            ]
             found = []
             for start, end in pairwise(run_offsets(batch["tile"].to_numpy())):
-                found += spanning_links(*(column[start:end] for column in columns), similarity.percent)
+                found += spanning_links(
+                    *(column[start:end] for column in columns), similarity.percent
+                )
             high, low = np.array(found, np.int64).reshape(-1, 2).T
             yield pa.record_batch({"high": high, "low": low})
 

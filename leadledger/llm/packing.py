@@ -74,7 +74,7 @@ def pack_examples(
         integers), ``sequence_id`` (unique, not consecutive) and ``offset`` in that sequence.
     """
     spark = examples.sparkSession
-    ship_library(spark.sparkContext)
+    ship_library(spark)
     tokenizer = share_tokenizer(spark, tokenizer_file)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,13 +85,15 @@ def pack_examples(
         )
         next_id = TaskContext.get().partitionId() << 32
         for pool in _pools(pieces, pool_tokens):
-            sequences, offsets = place(pool["length"].to_numpy(), pool["loss_tokens"].to_numpy(), limits)
+            lengths, losses = pool["length"].to_numpy(), pool["loss_tokens"].to_numpy()
+            sequences, offsets = place(lengths, losses, limits)
             pool = pool.append_column("sequence_id", [sequences + next_id])
             yield from pool.append_column("offset", [offsets]).to_batches()
             next_id += int(sequences.max()) + 1
 
     prompt = [utf8(prompt_column).alias("prompt")] if prompt_column else []
-    return examples.select(integer_id(id_column), utf8(text_column), *prompt).mapInArrow(pack, _PIECES)
+    texts = examples.select(integer_id(id_column), utf8(text_column), *prompt)
+    return texts.mapInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:

@@ -72,7 +72,8 @@ class PartSketches(NamedTuple):
         sets, bands = owners_of(spans), ranges(lowest, spans)
         counts, tops = set_sizes[sets], _BAND_TOPS[bands]
         differences = np.minimum(counts, tops) * (100 - percent) // percent
-        sizes = (tops * (100 - percent) // percent * _PARTS_PER_DIFFERENCE).astype(int) + _SPARE_PARTS
+        most_in_band = tops * (100 - percent) // percent
+        sizes = (most_in_band * _PARTS_PER_DIFFERENCE).astype(int) + _SPARE_PARTS
 
         members = hashes[ranges(offsets[sets], counts)]
         parts = (members >> 32).view(np.int64) * np.repeat(sizes, counts) >> 32
@@ -97,7 +98,11 @@ class PartSketches(NamedTuple):
 
 
 def spanning_links(
-    sets: list[np.ndarray], labels: np.ndarray, probes: np.ndarray, targets: np.ndarray, percent: int
+    sets: list[np.ndarray],
+    labels: np.ndarray,
+    probes: np.ndarray,
+    targets: np.ndarray,
+    percent: int,
 ) -> set[tuple[int, int]]:
     """Each label with the smallest that it reaches through similar probes and targets, if other.
 

@@ -44,7 +44,9 @@ class PreTokenizer:
     """The normaliser and pre-tokenizer of a tokenizer's JSON definition."""
 
     def __init__(self, spec: dict) -> None:
-        markers = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
+        markers = sorted(
+            (token["content"] for token in spec["added_tokens"]), key=len, reverse=True
+        )
         self.around_markers = re.compile(f"({'|'.join(map(re.escape, markers)) or '(?!)'})").split
         bare_model = spec["model"] | {"vocab": {}, "merges": []}
         library = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": bare_model}))
@@ -57,7 +59,9 @@ class PreTokenizer:
         cuts = word_cuts(np.frombuffer(probe, np.uint8), np.array([0, len(probe)]))
         by_word = [piece for a, b in pairwise(cuts) for piece in self.split(probe[a:b].decode())]
         if by_word != self._ask_library(_PROBE):
-            raise ValueError("the tokenizer must split at white space and punctuation, not in words")
+            raise ValueError(
+                "the tokenizer must split at white space and punctuation, not in words"
+            )
 
     def split(self, word: str) -> list[str]:
         """The pre-tokens of a word without markers, with one character for each symbol."""

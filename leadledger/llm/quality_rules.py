@@ -94,7 +94,8 @@ def drop_rejected(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns."""
     rejected = judge_documents(documents, rules).where(~F.col("kept"))
     same_id = documents["doc_id"].eqNullSafe(rejected["doc_id"])
-    return documents.join(rejected, same_id & (F.xxhash64("text") == rejected["text_hash"]), "left_anti")
+    same_text = F.xxhash64(documents["text"]) == rejected["text_hash"]
+    return documents.join(rejected, same_id & same_text, "left_anti")
 
 
 def measure(texts: pa.Array) -> dict[str, object]:

@@ -75,7 +75,9 @@ def document_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a check sum."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_folder)
     return pack_examples(read_table(spark, folder, "documents"), tokenizer).select(
@@ -97,7 +99,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        named = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(named, ",")
 
     return find_secrets(read_table(spark, folder, "documents")).select(

@@ -30,7 +30,8 @@ class Forest:
     def of_chains(cls, lengths: np.ndarray) -> Forest:
         """Consecutive chains of so many nodes each."""
         depths = ranges(0, lengths)
-        return cls(np.where(depths > 0, np.arange(len(depths)) - 1, -1), depths, np.zeros_like(depths))
+        parents = np.where(depths > 0, np.arange(len(depths)) - 1, -1)
+        return cls(parents, depths, np.zeros_like(depths))
 
 
 class Beliefs(NamedTuple):
@@ -86,17 +87,18 @@ class RandomField:
         parents, kinds = forest.parents[children], forest.edge_kinds[children]
         of_kind = np.eye(edge_kinds)[kinds].T
         seen_pairs = of_kind @ np.eye(4)[2 * labels[parents] + labels[children]]
-        observed = np.concatenate([labels @ features, seen_pairs.ravel()])
+        observed = np.append(labels @ features, seen_pairs)
 
         def model(values: np.ndarray) -> RandomField:
             return cls(values[:width], values[width:].reshape(edge_kinds, 2, 2))
 
         def loss(values: np.ndarray) -> tuple[float, np.ndarray]:
             field = model(values)
-            marginals, given, log_partition = sum_product(forest, features @ field.weights, field.pairwise)
+            scores = features @ field.weights
+            marginals, given, log_partition = sum_product(forest, scores, field.pairwise)
             above = np.column_stack([1 - marginals[parents], marginals[parents]])
             pairs = np.stack([above * (1 - given[children]), above * given[children]], axis=2)
-            expected = np.concatenate([marginals @ features, (of_kind @ pairs.reshape(-1, 4)).ravel()])
+            expected = np.append(marginals @ features, of_kind @ pairs.reshape(-1, 4))
             value = log_partition - values @ observed + ridge * values @ values / 2
             return value, expected - observed + ridge * values
 

@@ -53,16 +53,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         The first two outcomes also have the original's ``payload`` and its ``headers``, updated
         by those of the revisit that may change.
     """
-    is_full = (F.col("record_type") == "response") & (F.col("status") == 200) & F.col("truncated").isNull()
-    not_modified = (F.col("status") == 304) | F.col("profile").endswith("/server-not-modified")
-    is_revisit = (F.col("record_type") == "revisit") & not_modified
-    key = F.unhex(F.md5(F.to_json(F.struct("record_id", "url", F.unix_micros("captured_at"), "record_type"))))
+    kind, status = F.col("record_type"), F.col("status")
+    is_full = (kind == "response") & (status == 200) & F.col("truncated").isNull()
+    not_modified = (status == 304) | F.col("profile").endswith("/server-not-modified")
+    is_revisit = (kind == "revisit") & not_modified
+    identity = F.struct("record_id", "url", F.unix_micros("captured_at"), kind)
+    key = F.unhex(F.md5(F.to_json(identity)))
     described = F.struct("record_id", "url", "captured_at", "payload_digest", "headers")
     captures = records.where(is_full | is_revisit).select(
         key.alias("key"),
         canonical_url(F.col("url")).alias("page"),
         F.unix_micros("captured_at").alias("at"),
-        (F.col("record_type") == "response").alias("is_full"),
+        (kind == "response").alias("is_full"),
         described.alias("record"),
         F.when(is_full, F.col("payload")).alias("payload"),
     )
@@ -96,14 +98,17 @@ def merge_headers(stored: Column, fresh: Column) -> Column:
     """The stored headers that no permitted fresh one replaces, followed by those fresh ones."""
     none = F.array().cast("array<struct<name: string, value: string>>")
     stored, fresh = F.coalesce(stored, none), F.coalesce(fresh, none)
-    connection = F.array_join(F.filter(fresh, lambda field: field["name"] == "connection")["value"], ",")
-    fixed = F.concat(F.lit(list(FIXED_HEADERS)), F.split(F.lower(connection), r"\s*,\s*"))
+    connection = F.filter(fresh, lambda field: field["name"] == "connection")["value"]
+    named_there = F.split(F.lower(F.array_join(connection, ",")), r"\s*,\s*")
+    fixed = F.concat(F.lit(list(FIXED_HEADERS)), named_there)
     permitted = F.filter(fresh, lambda field: ~F.array_contains(fixed, field["name"]))
+
+    def update(new: Column) -> Column:
+        kept = F.filter(stored, lambda field: ~F.array_contains(new["name"], field["name"]))
+        return F.concat(kept, new)
+
     # Inside ``transform``, the permitted headers are worked out once, not once per stored header.
-    return F.transform(
-        F.array(permitted),
-        lambda new: F.concat(F.filter(stored, lambda old: ~F.array_contains(new["name"], old["name"])), new),
-    )[0]
+    return F.transform(F.array(permitted), update)[0]
 
 
 def _outcome(revisit: Column, original: Column) -> Column:
@@ -140,8 +145,8 @@ def _latest_before(captures: DataFrame) -> DataFrame:
     )
 
     def latest(partition: list[str], order: str) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.max("response").over(earlier)
+        in_order = Window.partitionBy(*partition).orderBy(order)
+        return F.max("response").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
     blocks = instants.groupBy("page", "block").agg(F.max("response").alias("response"))
     carried = blocks.select("page", "block", latest(["page"], "block").alias("carried"))

@@ -14,7 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.llm.key_formats import PEM_START, decode_base64, likely_size, private_key, token_parts
+from leadledger.llm.key_formats import (
+    PEM_START,
+    decode_base64,
+    likely_size,
+    private_key,
+    token_parts,
+)
 from leadledger.llm.tasks import ship_library, utf8
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -90,7 +96,11 @@ def redact_secrets(
 def scan(text: str) -> list[Span]:
     """The secrets of one text, by start."""
     found = [
-        *(("assign", *m.span()) for m in _ASSIGNMENT.finditer(text) if len(m[2]) >= _SHORTEST_VALUE),
+        *(
+            ("assign", *m.span())
+            for m in _ASSIGNMENT.finditer(text)
+            if len(m[2]) >= _SHORTEST_VALUE
+        ),
         *(("access", *m.span()) for m in _ACCESS_KEY.finditer(text)),
         *(("hex", *m.span()) for m in _LONG_HEX.finditer(text)),
         *_keys(text),
@@ -100,7 +110,7 @@ def scan(text: str) -> list[Span]:
 
 
 def _spans(documents: DataFrame, text_column: str) -> Column:
-    ship_library(documents.sparkSession.sparkContext)
+    ship_library(documents.sparkSession)
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def secret_spans(texts: pa.Array) -> pa.Array:
@@ -135,7 +145,9 @@ def _keys(text: str) -> Iterator[Span]:
                 yield kind, armour.start() if armour else start, _ARMOUR_AFTER.match(text, at).end()
 
 
-def _confirm_key(text: str, start: int, run_pattern: re.Pattern, bits: int) -> tuple[str, int] | None:
+def _confirm_key(
+    text: str, start: int, run_pattern: re.Pattern, bits: int
+) -> tuple[str, int] | None:
     """The kind and end of the key whose digits, of so many bits each, begin at ``start``."""
 
     def read(size: int) -> tuple[bytes, int]:

@@ -10,7 +10,6 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +38,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @cache
-def ship_library(context: SparkContext) -> None:
+def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, whether or not it is installed on them."""
     package = Path(__file__).parents[1]
     if not package.is_dir():
@@ -48,10 +47,9 @@ def ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(archive, "w") as modules:
         for path in sorted(package.rglob("*.py")):
             modules.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
-    spark = SparkSession.active()
     location = f"{files.working_folder(spark, package.name)}.zip"
     files.create_file(spark, location, archive.getvalue())
-    context.addPyFile(location)
+    spark.sparkContext.addPyFile(location)
 
 
 def bounded_batches(
@@ -84,7 +82,7 @@ def map_texts(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Replace the binary column ``text`` by the columns that ``work`` makes of each batch of it."""
-    ship_library(rows.sparkSession.sparkContext)
+    ship_library(rows.sparkSession)
     carried = {name: kind for name, kind in rows.dtypes if name != "text"}
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

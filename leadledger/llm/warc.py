@@ -29,7 +29,8 @@ def parse_records(rows: DataFrame, record_column: str = "record") -> DataFrame:
     rows = with_column_once(rows, "fields", _fields(F.col("head")))
 
     declared = header(F.col("fields"), "content-length").try_cast("int")
-    whole = F.col("head").startswith("WARC/") & declared.between(0, F.length("record") - F.length("head"))
+    present = F.length("record") - F.length("head")
+    whole = F.col("head").startswith("WARC/") & declared.between(0, present)
     block = F.when(whole, F.substr("record", F.length("head") + 1, declared))
     rows = rows.select(F.when(whole, F.col("fields")).alias("fields"), block.alias("block"))
     is_http = F.startswith("block", F.lit(b"HTTP/"))
@@ -78,7 +79,8 @@ def _head(message: Column) -> Column:
 def _fields(head: Column) -> Column:
     """The named fields after a head's first line; a folded value is joined by a space."""
     text = F.make_valid_utf8(F.encode(head, "ISO-8859-1").cast("string"))
-    lines = F.regexp_extract_all(F.regexp_replace(text, r"\r?\n[ \t]+", " "), F.lit(r"\n([^:\r\n]+:[^\r\n]*)"))
+    unfolded = F.regexp_replace(text, r"\r?\n[ \t]+", " ")
+    lines = F.regexp_extract_all(unfolded, F.lit(r"\n([^:\r\n]+:[^\r\n]*)"))
 
     def field(line: Column) -> Column:
         name = F.substring_index(line, ":", 1)

@@ -56,7 +56,8 @@ class Words:
         """For each word, whether it lies in three words that occur twice or more in its text."""
         firsts = np.flatnonzero(self.owners[:-2] == self.owners[2:])
         size = len(self.vocabulary)
-        pairs = dense_ids((self.owners[firsts] * size + self.ids[firsts]) * size + self.ids[firsts + 1])
+        leading = self.owners[firsts] * size + self.ids[firsts]
+        pairs = dense_ids(leading * size + self.ids[firsts + 1])
         triples = dense_ids(pairs * size + self.ids[firsts + 2])
         repeated = firsts[np.bincount(triples)[triples] > 1]
         covered = np.zeros(len(self.ids), bool)

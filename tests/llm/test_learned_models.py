@@ -16,7 +16,9 @@ from tests.building import frame
 from tests.comparing import in_any_order, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-TREES = Forest(*np.array([[-1, 0, 0, 2, 2, 4, -1, 6], [0, 1, 1, 2, 2, 3, 0, 1], [0, 1, 0, 1, 0, 1, 0, 1]]))
+TREES = Forest(
+    *np.array([[-1, 0, 0, 2, 2, 4, -1, 6], [0, 1, 1, 2, 2, 3, 0, 1], [0, 1, 0, 1, 0, 1, 0, 1]])
+)
 
 
 @pytest.mark.parametrize("forest", [TREES, Forest.of_chains(np.array([5, 0, 1, 2]))])
@@ -24,7 +26,11 @@ def test_sum_product_gives_the_marginals_of_all_labellings(forest):
     random = np.random.default_rng(8)
     scores, pairwise = random.normal(0, 2, 8), random.normal(0, 2, (2, 2, 2))
     labellings, children = np.array(list(product([0, 1], repeat=8))), forest.children
-    edges = pairwise[forest.edge_kinds[children], labellings[:, forest.parents[children]], labellings[:, children]]
+    edges = pairwise[
+        forest.edge_kinds[children],
+        labellings[:, forest.parents[children]],
+        labellings[:, children],
+    ]
     weights = np.exp(labellings @ scores + edges.sum(axis=1))
     beliefs = sum_product(forest, scores, pairwise)
     assert beliefs.marginals == pytest.approx(weights @ labellings / weights.sum())
@@ -39,14 +45,19 @@ def test_the_line_model_tells_junk_from_prose_and_weighs_lines_by_length(spark):
         return words if good else words.replace(" ", random.choice([" | ", "$$$ ", "!! "]))
 
     rows = [(doc, text(doc % 3 > 0)) for doc in range(300)]
-    labels = [(doc, int(doc % 3 > 0)) for doc in range(200)] + [(1, 1), (2, None), (None, 0), (999, 1)]
+    labels = [(doc, int(doc % 3 > 0)) for doc in range(200)]
+    labels += [(1, 1), (2, None), (None, 0), (999, 1)]
     labels = frame(spark, "doc_id long, quality int", labels)
-    model = train_line_model(documents(spark, [*rows, rows[1], (4, None)]), labels, max_documents=150)
+    model = train_line_model(
+        documents(spark, [*rows, rows[1], (4, None)]), labels, max_documents=150
+    )
 
     clean = prose(random, 90).replace("\n", " ")
     mixed = f"{clean}\n\n{'$$$ '.join(clean.split()[:20])}"
     odd = [(None, mixed), (500, prose(random, 30_000)), *enumerate(ODD_TEXTS[:5], 600)]
-    scored = {row.doc_id: row for row in score_documents(documents(spark, rows + odd), model).collect()}
+    scored = {
+        row.doc_id: row for row in score_documents(documents(spark, rows + odd), model).collect()
+    }
     assert all((scored[doc].score > 0.5) == (doc % 3 > 0) for doc in range(200, 300))
     assert [round(score) for score in scored[None].line_scores] == [1, 0]
     assert 0.6 < scored[None].score < 0.9 < scored[500].score
@@ -55,7 +66,8 @@ def test_the_line_model_tells_junk_from_prose_and_weighs_lines_by_length(spark):
 
 def test_without_labels_every_score_is_one_half(spark):
     model = train_line_model(documents(spark, []), frame(spark, "doc_id long, quality int", []))
-    assert rows_of(score_documents(documents(spark, [(1, "a\nb")] * 2), model), "score") == [(0.5,)] * 2
+    scored = score_documents(documents(spark, [(1, "a\nb")] * 2), model)
+    assert rows_of(scored, "score") == [(0.5,)] * 2
     assert score_documents(documents(spark, []), model).collect() == []
 
 
@@ -65,7 +77,10 @@ def test_without_labels_every_score_is_one_half(spark):
         ("<p>a <b>b</b>c<br>d\n e<P>f</div></p>g", ["a bc d e", "f", "g"]),
         ("<title>t</title><script>'</p>'</script><!-- <p>c --><style>p{}</style>x", ["x"]),
         ('<div title="a > b">1 < 2 &amp;lt; &eacute;&#x41;&nbsp;&am</div>', ["1 < 2 &lt; éA &am"]),
-        ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table><svg/>e<a href='x", ["a", "b", "c", "d", "e"]),
+        (
+            "<ul><li>a<li>b</ul><table><tr><td>c<td>d</table><svg/>e<a href='x",
+            ["a", "b", "c", "d", "e"],
+        ),
         ("&#" + "1" * 5000 + ";&#" + "0" * 5000 + "65;", ["�A"]),
     ],
     ids=["implied ends", "unshown", "references", "lists", "long numbers"],
@@ -92,7 +107,9 @@ def made_up_page(random, paragraphs):
 def test_the_tree_model_extracts_pages_that_it_has_not_seen(spark):
     random = Random(8)
     pages = [made_up_page(random, random.randint(1, 6)) for _ in range(120)]
-    labelled = frame(spark, "html string, text string", [*pages[:80], (None, "x"), ("x", None), pages[0]])
+    labelled = frame(
+        spark, "html string, text string", [*pages[:80], (None, "x"), ("x", None), pages[0]]
+    )
     model = train_extractor(labelled, max_pages=60)
 
     unseen = [*pages[80:], made_up_page(random, 1500), (None, ""), ("", ""), ("<div>" * 3000, "")]

@@ -47,7 +47,9 @@ def tricky_corpus():
     return [*rows, *rows[:20], (None, texts[7]), (None, "no id"), (2000, texts[9]), (2000, "other")]
 
 
-@pytest.mark.parametrize(("similarity", "slice_texts"), [(Similarity(), 6), (Similarity(2, 55), 128)])
+@pytest.mark.parametrize(
+    ("similarity", "slice_texts"), [(Similarity(), 6), (Similarity(2, 55), 128)]
+)
 def test_groups_match_all_pairs(spark, similarity, slice_texts):
     rows = tricky_corpus()
     found = group_near_duplicates(documents(spark, rows), similarity, slice_texts=slice_texts)

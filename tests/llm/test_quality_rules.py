@@ -40,7 +40,11 @@ def test_a_fifth_of_outliers_does_not_mask_itself(spark):
     core = random.multivariate_normal([0, 0], covariance, 1600)
     # These lie within the range of each coordinate, and stand out only by their correlation.
     points = np.vstack([core, random.normal([1.5, -1.5], 0.3, (400, 2))])
-    rows = [(group, n, x + shift, y) for group, shift in (("a", 0), ("b", 50)) for n, (x, y) in enumerate(points.tolist())]
+    rows = [
+        (group, n, x + shift, y)
+        for group, shift in (("a", 0), ("b", 50))
+        for n, (x, y) in enumerate(points.tolist())
+    ]
     given = frame(spark, "peers string, n int, x double, y double", [*rows, ("alone", 0, 1.0, 2.0)])
     found = with_robust_distance(given, "peers", {"x": 1e-3, "y": 1e-3}).toPandas().sort_values("n")
 

@@ -14,7 +14,8 @@ from tests.comparing import rows_of
 
 
 def record(name, page, seconds, status, *headers, body=b"", warc=()):
-    http = "\r\n".join([f"HTTP/1.1 {status} -", *headers, "", ""]).encode() + body if status else b""
+    head = "\r\n".join([f"HTTP/1.1 {status} -", *headers, "", ""])
+    http = head.encode() + body if status else b""
     moment = datetime(2024, 3, 10, 6) + timedelta(seconds=seconds or 0)
     fields = [
         f"WARC-Type: {'revisit' if status in (304, None) else 'response'}",
@@ -55,7 +56,9 @@ def test_canonical_urls(spark):
 
 
 def test_outcomes_and_merged_headers(spark):
-    stored = ['ETag: "1"', "Content-Length: 3", "Vary: a", "Vary: b", "Age: 1", "Last-Modified: Mon"]
+    stored = [
+        'ETag: "1"', "Content-Length: 3", "Vary: a", "Vary: b", "Age: 1", "Last-Modified: Mon"
+    ]
     fresh = ['ETag: W/"1"', "Content-Length: 0", "Vary: c", "Connection: Age", "Age: 2"]
     profile = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
     records = [
@@ -91,7 +94,12 @@ def test_outcomes_and_merged_headers(spark):
 def test_the_as_of_join_matches_a_search_of_all_responses(spark):
     random = Random(3)
     captures = [
-        (random.randrange(60) * 900, f"{n:03d}", random.choice("aaab"), random.choice([200] + [304] * 9))
+        (
+            random.randrange(60) * 900,
+            f"{n:03d}",
+            random.choice("aaab"),
+            random.choice([200] + [304] * 9),
+        )
         for n in range(400)
     ]
 
@@ -99,7 +107,11 @@ def test_the_as_of_join_matches_a_search_of_all_responses(spark):
         earlier = (c for c in captures if c[0] < time and c[2:] == (page, 200))
         return max(earlier, default=(0, None))[1]
 
-    records = parsed(spark, [record(name, page, time, status) for time, name, page, status in captures])
-    expected = [(name, original(time, page)) for time, name, page, status in captures if status == 304]
+    records = parsed(
+        spark, [record(name, page, time, status) for time, name, page, status in captures]
+    )
+    expected = [
+        (name, original(time, page)) for time, name, page, status in captures if status == 304
+    ]
     assert rows_of(resolve_revisits(records), "record_id", "original_id") == expected
     assert resolve_revisits(parsed(spark, [])).collect() == []

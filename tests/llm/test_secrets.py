@@ -27,7 +27,9 @@ def b64(data):
 
 
 def pem(data, line_break="\n"):
-    lines = ["-----BEGIN PRIVATE KEY-----", *textwrap.wrap(b64(data), 64), "-----END PRIVATE KEY-----"]
+    lines = [
+        "-----BEGIN PRIVATE KEY-----", *textwrap.wrap(b64(data), 64), "-----END PRIVATE KEY-----"
+    ]
     return line_break.join(lines)
 
 
@@ -45,7 +47,8 @@ RSA = der(0x30, der(0x02, b"\0"), *(der(0x02, noise(64)) for _ in range(8)))
 PKCS8 = der(0x30, der(0x02, b"\0"), ALGORITHM, der(0x04, der(0x04, noise(32))))
 EC = der(0x30, der(0x02, b"\1"), der(0x04, noise(32)), der(0xA0, der(0x06, noise(8))))
 CIPHER = der(0x30, der(0x06, bytes.fromhex("2a864886f70d01050d")))
-OPENSSH = b"openssh-key-v1\0" + strings(b"none", b"none", b"") + b"\0\0\0\1" + strings(noise(51), noise(144))
+OPENSSH = b"openssh-key-v1\0" + strings(b"none", b"none", b"") + b"\0\0\0\1"
+OPENSSH += strings(noise(51), noise(144))
 
 CONFIRMED = [
     ("rsa_private_key", pem(RSA)),

@@ -95,7 +95,9 @@ def test_packed_sequences_respect_all_limits_and_give_the_examples_back(spark):
     for doc, prompt, text in rows:
         answer = [*library_ids(PACKING_TOKENIZER, text), 7]
         joined = [token for _, piece in sorted(parts[doc].items()) for token in piece]
-        assert (joined, losses[doc]) == (library_ids(PACKING_TOKENIZER, prompt) + answer, len(answer))
+        assert (joined, losses[doc]) == (
+            library_ids(PACKING_TOKENIZER, prompt) + answer, len(answer)
+        )
 
 
 def test_the_dot_product_pairs_pieces_that_need_different_room():
