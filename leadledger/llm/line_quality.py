@@ -23,7 +23,7 @@ _SHORT_WORD_BYTES = 3
 _OWN_FEATURES = len(_BYTE_CLASSES) + 9
 # Labels belong to documents, so no training document changes from good to bad. Training chains
 # are therefore spliced from runs of lines of different documents.
-_RUN_LINES, _CHAIN_LINES = 12, 36
+_RUN_LINES, _CHAIN_LINES = 3, 36
 
 
 def train_line_model(
