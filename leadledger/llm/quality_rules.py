@@ -36,14 +36,15 @@ class Rules:
     Attributes:
         min_words, max_repeated_percent: The fixed rules, which apply before any estimate.
         support: The share of each group that its estimate rests on.
-        tail: The share of a normal distribution that would be rejected as outliers.
+        tail: The share of a normal distribution that would be rejected as outliers. It is tiny
+            because real text has heavier tails, such as a short one that repeats a line.
         min_group: Sources with fewer documents in a language are pooled within that language.
     """
 
     min_words: int = 50
     max_repeated_percent: int = 50
     support: float = 0.75
-    tail: float = 1e-6
+    tail: float = 1e-9
     min_group: int = 30
 
 

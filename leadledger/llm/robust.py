@@ -3,7 +3,7 @@
 Concentration steps (Rousseeuw and Van Driessen, 1999) start from each group's medians and repeat:
 keep the rows nearest under the current estimate, and estimate again from those. Every step is one
 Spark aggregation over all rows. Rows are summed by narrow bins of their distance, so a group of
-any size sends a few hundred sums per task, and no estimate passes through the driver.
+any size sends a few hundred sums per task, and the estimates stay in a table.
 """
 
 from __future__ import annotations

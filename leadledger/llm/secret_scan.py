@@ -114,8 +114,7 @@ def _spans(documents: DataFrame, text_column: str) -> Column:
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def secret_spans(texts: pa.Array) -> pa.Array:
-        readable = texts.cast(pa.binary()).view(pa.string())
-        suspects = pc.match_substring_regex(readable, _SUSPECT).to_pylist()
+        suspects = pc.match_substring_regex(texts, _SUSPECT).to_pylist()
         found = [
             scan(texts[row].as_py().decode(errors="replace")) if suspect else []
             for row, suspect in enumerate(suspects)
