@@ -87,9 +87,11 @@ def incremental_sync(
     def sync(spec: TableSpec) -> DataFrame:
         table, rows = StoredTable(spark, f"{folder}/{spec.name}"), tables[spec.name]
         mark = high_water_mark(table) if spec.has_primary_key else None
+        # A new row can carry an update time from before it was created.
+        touched_at = F.greatest(spec.updated_at, "created_at")
         if mark:
-            rows = rows.where(_change_time(spec) >= wall_clock(mark))
-        taken, latest = rows.agg(F.count("*"), F.max(_change_time(spec))).first()
+            rows = rows.where(touched_at >= wall_clock(mark))
+        taken, latest = rows.agg(F.count("*"), F.max(touched_at)).first()
         if mark:
             table.upsert(rows, [spec.key], notes=mark_note(table, latest))
         else:
