@@ -6,12 +6,15 @@ _FOLDED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuv
 NEAR_DUPLICATE_GROUPS_SQL = f"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, {_WORDS.format(_FOLDED)} AS words FROM documents
-), shingles AS (
-    SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
-    ) AS shingle
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS size
     FROM worded
-    WHERE len(words) > 0
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w,
+                                      lead(word, 3) OVER w, lead(word, 4) OVER w) AS shingle
+    FROM placed
+    WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(size - 5, 0)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
     FROM documents LEFT JOIN shingles USING (doc_id)
@@ -41,10 +44,13 @@ WITH worded AS (
            [line FOR line IN string_split(body, chr(10))
             IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded
 ), triples AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
-           unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS triple
-    FROM worded
+    SELECT doc_id, place, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS triple
+    FROM placed
+    WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY triple IS NOT NULL
 ), repeated AS (
     SELECT doc_id, count(DISTINCT place + step) AS n
     FROM (FROM triples QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1), range(3) t(step)
