@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from leadledger.llm.arrays import from_binary, offsets_of, ranges, run_offsets, sums, to_binary
 from leadledger.llm.blocks import BLOCK_BYTES, PLACES, LookUp, TextBlocks, digested, text_digest
+from leadledger.llm.components import component_roots, with_root
 from leadledger.llm.parity import PartSketches, shingle_sets, spanning_links
 from leadledger.llm.tasks import bounded_batches, store, utf8, whole_groups
-from leadledger.operators.clusters import merge_linked
 from leadledger.operators.frames import join_many_to_one, top_per_key
 
 # The texts in one slice of a bucket. A long text counts as several.
@@ -102,33 +102,35 @@ def _text_groups(
         "digest binary, doc_id long, n_shingles long, own_parts long, "
         "buckets array<long>, shingles binary",
     )
-    texts = store(texts.withColumn("node", F.monotonically_increasing_id()), "sets")
+    # Typical texts get small numbers, so that they become the pivots and the roots.
+    atypical = F.shiftleft(F.least("own_parts", F.lit(63)), 57)
+    texts = store(texts.withColumn("node", atypical + F.monotonically_increasing_id()), "sets")
     weight = (1 + F.col("n_shingles") / _SHINGLES_PER_TEXT) / slice_texts
-    members = texts.select(
-        "node", "own_parts", weight.alias("weight"), F.explode("buckets").alias("bucket")
-    )
+    members = texts.select("node", weight.alias("weight"), F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("size"),
         F.ceil(F.sum("weight")).alias("slices"),
-        F.min(F.struct("own_parts", "node"))["node"].alias("pivot"),
+        F.min("node").alias("pivot"),
     )
-    members = store(join_many_to_one(members, buckets.where("size > 1"), "bucket"), "members")
-
-    labels = texts.select("node", F.col("node").alias("label"))
-    links = _verify(_slice_tiles(members), texts, similarity)
-    labels = store(merge_linked(labels, "label", links), "labels")
-    links = _verify(_stray_tiles(members.where("slices > 1"), labels), texts, similarity)
-    labelled = texts.join(merge_linked(labels, "label", links), "node")
-
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
-    leaders = labelled.groupBy("label").agg(F.min(rank).alias("leader"))
-    groups = join_many_to_one(labelled, leaders, "label").select(
+    buckets = store(buckets.where("size > 1"), "buckets")
+
+    tiles = _slice_tiles(join_many_to_one(members, buckets, "bucket"))
+    roots = component_roots(_verify(tiles, texts, similarity))
+    sliced = buckets.where("slices > 1")
+    if not sliced.isEmpty():
+        tiles = _stray_tiles(join_many_to_one(members, sliced, "bucket"), roots)
+        roots = component_roots(_verify(tiles, texts, similarity).union(roots))
+
+    labelled = with_root(texts, roots, "node", "label")
+    rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
+    leaders = labelled.where(F.size("buckets") > 0).groupBy("label").agg(F.min(rank).alias("first"))
+    leader = F.coalesce("first", rank)
+    return join_many_to_one(labelled, leaders, "label", "left").select(
         "digest",
         "n_shingles",
-        F.col("leader.doc_id").alias("component_id"),
-        (F.col("leader.digest") == F.col("digest")).alias("leads"),
+        leader["doc_id"].alias("component_id"),
+        (leader["digest"] == F.col("digest")).alias("leads"),
     )
-    return store(groups, "groups")
 
 
 def _sketched(
@@ -196,10 +198,9 @@ def _slice_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _stray_tiles(members: DataFrame, labels: DataFrame) -> DataFrame:
+def _stray_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Tiles in which each text that is not connected to its bucket's pivot meets all the others."""
-    pivots = labels.select(F.col("node").alias("pivot"), F.col("label").alias("pivot_label"))
-    members = join_many_to_one(members.join(labels, "node"), pivots, "pivot")
+    members = with_root(with_root(members, roots, "node", "label"), roots, "pivot", "pivot_label")
     members = members.withColumn("stray", F.col("label") != F.col("pivot_label"))
     grids = members.groupBy("bucket").agg(
         F.ceil(F.sum(F.when(F.col("stray"), F.col("weight")))).alias("stray_slices"),
