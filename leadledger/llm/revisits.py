@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadledger.llm.tasks import store
 from leadledger.llm.warc import canonical_url, header
-from leadledger.operators.frames import join_many_to_one, latest_per_key
+from leadledger.operators.frames import join_many_to_one, latest_per_key, with_column_once
 
 # Headers that a 304 may not change (RFC 9111, 3.1 and 3.2): those of one connection, and those
 # that describe the stored bytes.
@@ -57,16 +57,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_full = (kind == "response") & (status == 200) & F.col("truncated").isNull()
     not_modified = (status == 304) | F.col("profile").endswith("/server-not-modified")
     is_revisit = (kind == "revisit") & not_modified
-    identity = F.struct("record_id", "url", F.unix_micros("captured_at"), kind)
-    key = F.unhex(F.md5(F.to_json(identity)))
     described = F.struct("record_id", "url", "captured_at", "payload_digest", "headers")
     captures = records.where(is_full | is_revisit).select(
-        key.alias("key"),
+        F.monotonically_increasing_id().alias("key"),
         canonical_url(F.col("url")).alias("page"),
         F.unix_micros("captured_at").alias("at"),
         (kind == "response").alias("is_full"),
         described.alias("record"),
-        F.when(is_full, F.col("payload")).alias("payload"),
+        F.xxhash64("headers", "payload").alias("content"),
+        "payload",
     )
     captures = store(captures, "captures")
 
@@ -74,15 +73,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     originals = captures.where("is_full").select(
         F.col("key").alias("original_key"), F.col("record").alias("original"), "payload"
     )
-    originals = latest_per_key(originals, ["original_key"], [F.xxhash64("original", "payload")])
-    revisits = captures.where("NOT is_full").select("key", "page", "at", "record")
-    revisits = latest_per_key(revisits, ["key"], [F.xxhash64("record")])
+    revisits = captures.where("NOT is_full").select("page", "at", "record", "content")
+    revisits = latest_per_key(revisits, ["record.record_id", "record.url", "at"], ["content"])
     matched = join_many_to_one(revisits, _latest_before(captures), ["page", "at"], "left")
     paired = join_many_to_one(matched, originals, "original_key", "left")
 
     revisit, original = F.col("record"), F.col("original")
     usable = F.col("outcome").isin("resolved", "unvalidated")
-    return paired.withColumn("outcome", _outcome(revisit, original)).select(
+    return with_column_once(paired, "outcome", _outcome(revisit, original)).select(
         "record.record_id",
         "record.url",
         "record.captured_at",
@@ -137,7 +135,7 @@ def _latest_before(captures: DataFrame) -> DataFrame:
     Captures are merged by instant and ordered within their hour. Only one row per hour meets the
     page's other hours, so no task holds all captures of a much-crawled page.
     """
-    response = F.when(F.col("is_full"), F.struct("at", "record.record_id", "key"))
+    response = F.when(F.col("is_full"), F.struct("at", "record.record_id", "content", "key"))
     instants = (
         captures.dropna(subset=["page", "at"])
         .groupBy("page", "at", F.floor(F.col("at") / (_BLOCK_SECONDS * 10**6)).alias("block"))
@@ -148,8 +146,10 @@ def _latest_before(captures: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(*partition).orderBy(order)
         return F.max("response").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
-    blocks = instants.groupBy("page", "block").agg(F.max("response").alias("response"))
-    carried = blocks.select("page", "block", latest(["page"], "block").alias("carried"))
+    blocks = instants.groupBy("page", "block").agg(
+        F.max("response").alias("response"), F.bool_or("revisited").alias("needed")
+    )
+    carried = blocks.withColumn("carried", latest(["page"], "block")).where("needed")
     inside = instants.withColumn("inside", latest(["page", "block"], "at")).where("revisited")
     original_key = F.coalesce("inside", "carried")["key"].alias("original_key")
     return inside.join(carried, ["page", "block"]).select("page", "at", original_key)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from functools import cache
 from pathlib import Path
 
@@ -19,7 +20,11 @@ from leadledger.sources import files
 # The text that is worked on at once. Working arrays take some tens of times as much.
 BATCH_BYTES = 1 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Scratch space is scarcer than processor time, as a corpus passes through it more than once.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def utf8(column: str) -> Column:
@@ -99,9 +104,8 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     Once the rows are stored, no lost executor can make Spark need those shuffles again.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in _WHILE_STORING.items():
+            restore.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return files.materialize(rows, purpose)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)

@@ -1,16 +1,41 @@
-"""Reading WARC records and the HTTP responses inside them, with Spark's own functions."""
+"""Reading WARC records and the HTTP responses inside them."""
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.operators.frames import with_column_once
+from leadledger.llm.tasks import map_texts, utf8
+
+# The columns that come from a record's own header, and the fields that hold them.
+_WARC_FIELDS = {
+    "record_id": "warc-record-id",
+    "record_type": "warc-type",
+    "url": "warc-target-uri",
+    "captured_at": "warc-date",
+    "profile": "warc-profile",
+    "payload_digest": "warc-payload-digest",
+    "truncated": "warc-truncated",
+}
+_HTTP_TYPES = {
+    "status": pa.int32(),
+    "headers": pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())])),
+    "payload": pa.binary(),
+}
+_HTTP_COLUMNS = "status int, headers array<struct<name: string, value: string>>, payload binary"
+
+_EMPTY_LINE = re.compile(rb"\n\r?\n")
+_FOLD = re.compile(r"\r?\n[ \t]+")
+_FIELD = re.compile(r"\n([^:\r\n]+):([^\r\n]*)")
+_STATUS = re.compile(rb"HTTP/\S+ +(\d{3})\b")
+_LENGTH = re.compile("[0-9]{1,18}")
 
 # Query parameters that only tell a site where a visitor came from.
 _TRACKING = r"(?i)^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
 _URL = r"(?is)^<?https?://(?:[^/?#]*@)?([^/?#>]+)([^?#>]*)\??([^#>]*)"
-_HEAD = r"(?s)^(.*?\n\r?\n|.*)"
 
 
 def parse_records(rows: DataFrame, record_column: str = "record") -> DataFrame:
@@ -24,32 +49,18 @@ def parse_records(rows: DataFrame, record_column: str = "record") -> DataFrame:
         and ``truncated``; and from the HTTP response, if the record holds one, ``status``,
         ``headers`` (``name`` in lower case and ``value``, in order) and the binary ``payload``.
     """
-    record = F.col(record_column).cast("binary")
-    rows = with_column_once(rows.select(record.alias("record")), "head", _head(F.col("record")))
-    rows = with_column_once(rows, "fields", _fields(F.col("head")))
-
-    declared = header(F.col("fields"), "content-length").try_cast("int")
-    present = F.length("record") - F.length("head")
-    whole = F.col("head").startswith("WARC/") & declared.between(0, present)
-    block = F.when(whole, F.substr("record", F.length("head") + 1, declared))
-    rows = rows.select(F.when(whole, F.col("fields")).alias("fields"), block.alias("block"))
-    is_http = F.startswith("block", F.lit(b"HTTP/"))
-    rows = with_column_once(rows, "head", F.when(is_http, _head(F.col("block"))))
-
-    def field(name: str) -> Column:
-        return header(F.col("fields"), f"warc-{name}")
-
-    return rows.select(
-        field("record-id").alias("record_id"),
-        F.lower(field("type")).alias("record_type"),
-        field("target-uri").alias("url"),
-        field("date").try_cast("timestamp").alias("captured_at"),
-        field("profile").alias("profile"),
-        field("payload-digest").alias("payload_digest"),
-        field("truncated").alias("truncated"),
-        F.regexp_extract("head", r"^\S+ +(\d{3})\b", 1).try_cast("int").alias("status"),
-        _fields(F.col("head")).alias("headers"),
-        F.substr("block", F.length("head") + 1).alias("payload"),
+    types = dict.fromkeys(_WARC_FIELDS, pa.string()) | _HTTP_TYPES
+
+    def parse(records: pa.Array) -> dict[str, pa.Array]:
+        columns = zip(*map(_parse_record, records.to_pylist()), strict=True)
+        return {name: pa.array(values, types[name]) for name, values in zip(types, columns)}
+
+    declared = ", ".join([*(f"{name} string" for name in _WARC_FIELDS), _HTTP_COLUMNS])
+    return map_texts(rows.select(utf8(record_column)), parse, declared).withColumns(
+        {
+            "record_type": F.lower("record_type"),
+            "captured_at": F.col("captured_at").try_cast("timestamp"),
+        }
     )
 
 
@@ -71,20 +82,23 @@ def canonical_url(url: Column) -> Column:
     return F.concat(F.nullif(host, F.lit("")), F.concat_ws("?", F.rtrim(path, F.lit("/")), query))
 
 
-def _head(message: Column) -> Column:
-    """A message up to and with its first empty line, with one character for each byte."""
-    return F.regexp_extract(F.decode(message, "ISO-8859-1"), _HEAD, 1)
-
-
-def _fields(head: Column) -> Column:
-    """The named fields after a head's first line; a folded value is joined by a space."""
-    text = F.make_valid_utf8(F.encode(head, "ISO-8859-1").cast("string"))
-    unfolded = F.regexp_replace(text, r"\r?\n[ \t]+", " ")
-    lines = F.regexp_extract_all(unfolded, F.lit(r"\n([^:\r\n]+:[^\r\n]*)"))
-
-    def field(line: Column) -> Column:
-        name = F.substring_index(line, ":", 1)
-        value = F.btrim(F.substr(line, F.length(name) + 2), F.lit(" \t"))
-        return F.struct(F.lower(F.trim(name)).alias("name"), value.alias("value"))
-
-    return F.transform(lines, field)
+def _parse_record(record: bytes) -> tuple:
+    named, rest = _split_message(record)
+    fields = dict(reversed(named))
+    length = fields.get("content-length", "")
+    if not (record.startswith(b"WARC/") and _LENGTH.fullmatch(length) and int(length) <= len(rest)):
+        return (None,) * (len(_WARC_FIELDS) + len(_HTTP_TYPES))
+    block = rest[: int(length)]
+    status = _STATUS.match(block)
+    response = (int(status[1]), *_split_message(block)) if status else (None,) * len(_HTTP_TYPES)
+    return *map(fields.get, _WARC_FIELDS.values()), *response
+
+
+def _split_message(message: bytes) -> tuple[list[tuple[str, str]], bytes]:
+    """The named fields after a message's first line, and what follows its first empty line."""
+    head, *body = _EMPTY_LINE.split(message, maxsplit=1)
+    text = head.decode(errors="replace")
+    if "\n " in text or "\n\t" in text:
+        text = _FOLD.sub(" ", text)
+    fields = [(name.strip().lower(), value.strip(" \t")) for name, value in _FIELD.findall(text)]
+    return fields, b"".join(body)
