@@ -55,7 +55,8 @@ _GROUP_OF_HINT = {
 _MARKS = len(_TAG_GROUPS) + len(_HINT_GROUPS) + 1
 _NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(
-    r"""(?:^|\s)hidden\s*(?:$|=|\s[\w-]+=)|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE
+    r"""(?:^|\s)hidden\s*(?:$|=|\s[\w-]+=)|display\s*:\s*none|aria-hidden=["']?true""",
+    re.IGNORECASE,
 )
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
