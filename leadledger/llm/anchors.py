@@ -11,44 +11,57 @@ from typing import NamedTuple
 import numpy as np
 
 from leadledger.llm.arrays import run_offsets, scramble
+from leadledger.llm.words import seen_before
 
 # The windows that are worked on at once, so that the arrays stay in the processor's cache.
 _STRIDE = 1 << 16
+_GRAM_BYTES = 6
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Anchors(NamedTuple):
-    """Runs of windows that share an anchor: its hash, the first window and the one past the last."""
+    """Runs of windows that share an anchor: their text, its hash, and the range of the windows."""
 
+    rows: np.ndarray
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
 
+    def recur_in_text(self) -> np.ndarray:
+        """Whether each anchor has occurred before in its own text."""
+        return seen_before(self.hashes + self.rows.view(np.uint64) * _MULTIPLIER)
 
-def find_anchors(data: np.ndarray, offsets: np.ndarray, window: int) -> Anchors:
-    """The anchors of all windows that lie within one text; ``offsets`` part the texts."""
-    choices = max((window - 5) // 3, 1)
+
+def find_anchors(data: np.ndarray, offsets: np.ndarray, window: int, choices: int) -> Anchors:
+    """The anchors of all windows that lie within one text; ``offsets`` part the texts.
+
+    An anchor starts at one of a window's first ``choices`` bytes. Fewer choices make anchors
+    longer, and so more telling, but fewer windows share one.
+    """
     anchor_size = window - choices + 1
-    gram_size = min(anchor_size, 8) if choices == 1 else anchor_size - 2 * choices
+    gram_size = min(anchor_size, _GRAM_BYTES + (anchor_size - _GRAM_BYTES) % choices)
     padded = np.concatenate([data, np.zeros(window + 8, np.uint8)])
     eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
     lengths = np.diff(offsets)
     whole = np.maximum(lengths - window + 1, 0)
-    fits = np.repeat(np.tile([True, False], len(lengths)), np.column_stack([whole, lengths - whole]).ravel())
+    heads_and_tails = np.column_stack([whole, lengths - whole]).ravel()
+    fits = np.repeat(np.tile([True, False], len(lengths)), heads_and_tails)
+    gram_mask = np.uint64((1 << 8 * min(gram_size, 8)) - 1)
 
-    found = [Anchors(np.zeros(0, np.uint64), *np.zeros((2, 0), np.int64))]
+    found = [(np.zeros(0, np.uint64), *np.zeros((2, 0), np.int64))]
     for begin in range(0, len(data), _STRIDE):
         usable = fits[begin : begin + _STRIDE]
         grams = eights[begin : begin + len(usable) + window - gram_size]
-        least = _place_of_least(grams & np.uint64((1 << 8 * gram_size) - 1), window - gram_size + 1)
+        least = _place_of_least(grams & gram_mask, window - gram_size + 1)
         here = np.arange(len(usable), dtype=np.int32)
         ahead = least - here
         places = np.where(usable, here + ahead - ahead // choices * choices, -1)
         runs = run_offsets(places)
         real = np.flatnonzero(places[runs[:-1]] >= 0)
         hashes = _hashes(eights, places[runs[real]].astype(np.int64) + begin, anchor_size)
-        found.append(Anchors(hashes, runs[real] + begin, runs[real + 1] + begin))
-    return Anchors(*map(np.concatenate, zip(*found, strict=True)))
+        found.append((hashes, runs[real] + begin, runs[real + 1] + begin))
+    hashes, starts, ends = map(np.concatenate, zip(*found, strict=True))
+    return Anchors(np.searchsorted(offsets, starts, "right") - 1, hashes, starts, ends)
 
 
 def _place_of_least(grams: np.ndarray, span: int) -> np.ndarray:

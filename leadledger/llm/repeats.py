@@ -17,10 +17,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.llm.anchors import find_anchors
+from leadledger.llm.anchors import Anchors, find_anchors
 from leadledger.llm.arrays import (
     bounded_slices,
     from_binary,
@@ -33,16 +33,18 @@ from leadledger.llm.arrays import (
 )
 from leadledger.llm.blocks import BLOCK_BYTES, PLACES, LookUp, TextBlocks, digested, text_digest
 from leadledger.llm.bwt import least_among_equal_windows
-from leadledger.llm.tasks import bounded_batches, store, whole_groups
+from leadledger.llm.tasks import BATCH_BYTES, bounded_batches, store, whole_groups
 from leadledger.operators.frames import join_many_to_one
 
 # The passages that get one suffix array. Small ones are sorted within the processor's cache.
 SHARD_BYTES = (1 << 16) - 1
 
 _STRETCH_BYTES = 512
-# An anchor that occurs more often is a route of its own, so that no stretch draws a crowd.
+# An anchor that more texts have is a route of its own, so that no stretch draws a crowd.
 _RARE_UP_TO = 64
 _NO_DOCUMENT = np.iinfo(np.int64).max
+_PASSAGES = "digest binary, doc_id long, start long, route long, text binary"
+_HOLDERS = "digest binary, start long, end long, holder long"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -72,19 +74,15 @@ def remove_repeats(
     rows = digested(documents, id_column, text_column)
     long_enough = F.length("text") >= min_length
     blocks = TextBlocks.deal(rows.where(long_enough & F.col("doc_id").isNotNull()), block_bytes)
+    choices = max((min_length - 5) // 3, 1)
     passages = blocks.with_census(
-        partial(_anchor_keys, window=min_length),
-        partial(_suspect_passages, window=min_length),
-        "digest binary, doc_id long, start long, route long, text binary",
+        partial(_anchor_keys, window=min_length, choices=choices),
+        partial(_suspect_passages, window=min_length, choices=choices),
+        _PASSAGES,
     )
-    passages = store(passages, "passages").withColumn("passage", _passage_key())
-
-    holders = _first_holders(passages, min_length, shard_bytes)
-    start = F.col("start") + F.col("offset")
     repeated = (
-        join_many_to_one(passages, holders, "passage")
+        _first_holders(store(passages, "passages"), min_length, choices, shard_bytes)
         .where(F.col("holder") < F.col("doc_id"))
-        .select("digest", start.alias("start"), (start + F.col("length")).alias("end"))
         .groupBy("digest")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
@@ -106,77 +104,93 @@ def _passage_key() -> Column:
     return text_digest(F.concat(F.format_string("%d:", "route").cast("binary"), "text"))
 
 
-def _anchor_keys(block: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
-    anchors = find_anchors(*from_binary(block["text"]), window)
-    return anchors.hashes, anchors.starts // _STRETCH_BYTES % PLACES
+def _anchor_keys(block: pa.RecordBatch, window: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct anchors, and the stretch of the block in which they lie."""
+    anchors = find_anchors(*from_binary(block["text"]), window, choices)
+    new = ~anchors.recur_in_text()
+    return anchors.hashes[new], anchors.starts[new] // _STRETCH_BYTES % PLACES
+
 
+def _suspect_passages(
+    block: pa.RecordBatch, look_up: LookUp, window: int, choices: int
+) -> pa.Table:
+    """The runs of windows whose anchors other texts have too, and which take the same route.
 
-def _suspect_passages(block: pa.RecordBatch, look_up: LookUp, window: int) -> pa.Table:
-    """The runs of windows whose anchors recur and have the same route."""
-    data, offsets = from_binary(block["text"])
-    anchors = find_anchors(data, offsets, window)
+    The windows of a frequent or recurring anchor stay by themselves. Such short passages are
+    mostly equal, so that little is left of boilerplate and periodic text once they are merged.
+    """
+    anchors = find_anchors(*from_binary(block["text"]), window, choices)
     counts, homes = look_up(anchors.hashes)
-    recurs = counts > 1
-    routes = np.where(counts > _RARE_UP_TO, anchors.hashes.view(np.int64), homes)[recurs]
-    starts, ends = anchors.starts[recurs], anchors.ends[recurs]
-    rows = np.searchsorted(offsets, starts, "right") - 1
-
-    skipped_so_far = starts - offsets_of(ends - starts)[:-1]
-    runs = run_offsets(rows, routes, skipped_so_far)
-    rows, routes, starts = rows[runs[:-1]], routes[runs[:-1]], starts[runs[:-1]]
-    lengths = ends[runs[1:] - 1] - starts + window - 1
-    # Passages overlap, so they can hold several times the block, and are gathered bit by bit.
-    texts = [
-        to_binary(data[ranges(starts[some], lengths[some])], offsets_of(lengths[some]))
-        for some in bounded_slices(lengths, 1 << 20)
+    shared = counts > 1
+    anchors = Anchors(*(column[shared] for column in anchors))
+    frequent = counts[shared] > _RARE_UP_TO
+    routes = np.where(frequent, anchors.hashes.view(np.int64), homes[shared])
+
+    skipped_so_far = anchors.starts - offsets_of(anchors.ends - anchors.starts)[:-1]
+    runs = run_offsets(anchors.rows, routes, skipped_so_far, np.cumsum(anchors.recur_in_text()))
+    firsts, lasts = runs[:-1], runs[1:] - 1
+    joined = Anchors(
+        anchors.rows[firsts], routes[firsts], anchors.starts[firsts], anchors.ends[lasts]
+    )
+    return _passages(block, joined, window)
+
+
+def _passages(texts: pa.RecordBatch, runs: Anchors, window: int) -> pa.Table:
+    """The bytes under each run of windows, routed by its hash."""
+    data, offsets = from_binary(texts["text"])
+    lengths = runs.ends - runs.starts + window - 1
+    # Passages overlap, so they can hold several times their texts, and are gathered bit by bit.
+    gathered = [
+        to_binary(data[ranges(runs.starts[some], lengths[some])], offsets_of(lengths[some]))
+        for some in bounded_slices(lengths, BATCH_BYTES)
     ]
     return pa.table(
         {
-            "digest": block["digest"].take(rows),
-            "doc_id": block["doc_id"].take(rows),
-            "start": starts - offsets[rows],
-            "route": routes,
-            "text": pa.chunked_array(texts, pa.binary()),
+            "digest": texts["digest"].take(runs.rows),
+            "doc_id": texts["doc_id"].take(runs.rows),
+            "start": runs.starts - offsets[runs.rows],
+            "route": runs.hashes.view(np.int64),
+            "text": pa.chunked_array(gathered, pa.binary()),
         }
     )
 
 
-def _merged(passages: DataFrame) -> DataFrame:
-    return passages.groupBy("route", "text").agg(F.min("doc_id").alias("doc_id"))
+def _first_holders(passages: DataFrame, window: int, choices: int, shard_bytes: int) -> DataFrame:
+    """The spans of the passages' texts, by ``digest``, each with its first ``holder``.
+
+    The passages of a route that outgrows a shard are treated as texts, and routed again by longer
+    anchors. That ends at the latest when a window is its own anchor.
+    """
+    route = F.format_string("%d:", "route").cast("binary")
+    key = text_digest(F.concat(route, "text"))
+    merged = passages.groupBy("route", "text").agg(F.min("doc_id").alias("doc_id"))
+    distinct = store(merged, "distinct-passages").withColumn("digest", key)
+    sizes = distinct.groupBy("route").agg(F.sum(F.length("text")).alias("size"))
+    crowded = sizes.where((F.col("size") > shard_bytes) & F.lit(choices > 1)).select("route")
+    crowded = store(crowded, "crowded-routes")
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_search_shard(shard, window) for shard in _shards(batches, shard_bytes))
 
-def _first_holders(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """For each distinct ``passage``, the pieces (``offset``, ``length``) and their first ``holder``.
+    fitting = join_many_to_one(distinct, crowded, "route", "left_anti")
+    by_route = fitting.repartition("route").sortWithinPartitions("route")
+    holders = by_route.mapInArrow(search, _HOLDERS)
+    if not crowded.isEmpty():
+        fewer = -(-choices // 4)
 
-    A route that outgrows a shard is broken into single windows, which are routed by their hash.
-    """
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in bounded_batches(batches):
+                anchors = find_anchors(*from_binary(batch["text"]), window, fewer)
+                yield from _passages(batch, anchors, window).to_batches()
 
-    def search(distinct: DataFrame) -> DataFrame:
-        ordered = distinct.repartition("route").sortWithinPartitions("route")
-        return ordered.withColumn("passage", _passage_key()).mapInArrow(
-            lambda batches: (_search_shard(shard, window) for shard in _shards(batches, shard_bytes)),
-            "passage binary, offset long, length long, holder long",
-        )
+        too_many = join_many_to_one(distinct, crowded, "route", "left_semi")
+        pieces = too_many.mapInArrow(split, _PASSAGES)
+        finer = _first_holders(store(pieces, "passages"), window, fewer, shard_bytes)
+        holders = holders.unionByName(finer.drop("doc_id"))
 
-    distinct = store(_merged(passages), "distinct-passages")
-    sizes = distinct.groupBy("route").agg(F.sum(F.length("text")).alias("size"))
-    crowded = store(sizes.where(F.col("size") > shard_bytes).select("route"), "crowded-routes")
-    if crowded.isEmpty():
-        return search(distinct)
-
-    offsets = F.explode(F.sequence(F.lit(0), F.length("text") - window)).alias("at")
-    piece = F.substr("text", F.col("at") + 1, F.lit(window))
-    windows = (
-        join_many_to_one(distinct, crowded, "route", "left_semi")
-        .select(_passage_key().alias("whole"), "doc_id", "text", offsets)
-        .withColumns({"text": piece, "route": F.xxhash64(piece)})
-    )
-    by_window = join_many_to_one(
-        windows.withColumn("passage", _passage_key()), search(_merged(windows)), "passage"
-    )
-    return search(join_many_to_one(distinct, crowded, "route", "left_anti")).unionByName(
-        by_window.select(F.col("whole").alias("passage"), F.col("at").alias("offset"), "length", "holder")
-    )
+    placed = passages.select("digest", "doc_id", F.col("start").alias("at"), key.alias("passage"))
+    spans = join_many_to_one(placed, holders.withColumnRenamed("digest", "passage"), "passage")
+    return spans.selectExpr("digest", "doc_id", "at + start AS start", "at + end AS end", "holder")
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -201,9 +215,9 @@ def _search_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     rows = rows[runs[:-1]]
     return pa.record_batch(
         {
-            "passage": shard["passage"].take(rows),
-            "offset": starts[runs[:-1]] - offsets[rows],
-            "length": np.diff(runs) + window - 1,
+            "digest": shard["digest"].take(rows),
+            "start": starts[runs[:-1]] - offsets[rows],
+            "end": starts[runs[1:] - 1] - offsets[rows] + window,
             "holder": holders[runs[:-1]],
         }
     )
