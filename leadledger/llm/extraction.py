@@ -128,12 +128,12 @@ def train_extractor(
         max_page_bytes: Pages that are longer, with their text, stay out of the sample.
     """
     html, text = F.col(html_column).cast("binary"), F.col(text_column).cast("binary")
-    sample = (
-        labelled_pages.where(F.length(html) + F.length(text) <= max_page_bytes)
-        .select(html.alias("html"), text.alias("text"))
-        .orderBy(F.xxhash64("html", "text"))
-        .limit(max_pages)
+    usable = labelled_pages.where(F.length(html) + F.length(text) <= max_page_bytes).select(
+        html.alias("html"), text.alias("text"), F.xxhash64(html, text).alias("draw")
     )
+    # Every task sends its own candidates, so the choice is made on hashes and not on whole pages.
+    drawn = usable.select("draw").orderBy("draw").limit(max_pages)
+    sample = usable.join(F.broadcast(drawn), "draw", "left_semi").limit(max_pages)
     examples = sorted({(bytes(row.html), bytes(row.text)) for row in sample.collect()})
     trees = PageTrees([html for html, _ in examples])
     content = np.zeros(len(trees.texts), bool)
