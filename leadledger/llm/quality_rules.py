@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.llm.arrays import sums
@@ -67,13 +67,13 @@ def judge_documents(
 
     Returns:
         ``doc_id``, the ``STATISTICS``, ``base_failed``, ``kept``, the squared ``distance`` (null
-        if the fixed rules failed) and ``text_hash``, which tells rows with one id apart.
+        if the fixed rules failed) and ``row_hash``, which tells rows with one id apart.
     """
     texts = documents.select(
         F.col(id_column).alias("doc_id"),
         F.col(language_column).cast("string").alias("language"),
         F.col(source_column).cast("string").alias("source"),
-        F.xxhash64(text_column).alias("text_hash"),
+        _row_hash(text_column, language_column, source_column).alias("row_hash"),
         utf8(text_column),
     )
     measured = map_texts(texts, measure, ", ".join(f"{name} long" for name in STATISTICS))
@@ -88,15 +88,20 @@ def judge_documents(
     judged = judged.unionByName(statistics.where("base_failed"), allowMissingColumns=True)
     typical = F.col("distance") <= chi_square_quantile(1 - rules.tail, len(_FEATURES))
     kept = (~F.col("base_failed") & typical).alias("kept")
-    return judged.select("doc_id", *STATISTICS, "base_failed", kept, "distance", "text_hash")
+    return judged.select("doc_id", *STATISTICS, "base_failed", kept, "distance", "row_hash")
 
 
 def drop_rejected(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns."""
-    rejected = judge_documents(documents, rules).where(~F.col("kept"))
+    """The rows that ``judge_documents`` keeps, with all their columns.
+
+    Rows that share an id, even a null one, each get the verdict on their own text, language and
+    source. The texts are shuffled once, to meet the list of rejections.
+    """
+    verdicts = judge_documents(documents, rules)
+    rejected = verdicts.where(~F.col("kept")).select("doc_id", "row_hash").distinct()
     same_id = documents["doc_id"].eqNullSafe(rejected["doc_id"])
-    same_text = F.xxhash64(documents["text"]) == rejected["text_hash"]
-    return documents.join(rejected, same_id & same_text, "left_anti")
+    same_content = _row_hash("text", "lang", "source") == rejected["row_hash"]
+    return documents.join(rejected, same_id & same_content, "left_anti")
 
 
 def measure(texts: pa.Array) -> dict[str, object]:
@@ -114,6 +119,12 @@ def measure(texts: pa.Array) -> dict[str, object]:
     }
 
 
+def _row_hash(text: str, language: str, source: str) -> Column:
+    """A hash of all that a verdict depends on. JSON keeps the place of a null, as no hash does."""
+    peers = F.array(F.col(language).cast("string"), F.col(source).cast("string"))
+    return F.xxhash64(F.to_json(peers), text)
+
+
 def _with_group(statistics: DataFrame, min_group: int) -> DataFrame:
     """Add ``peers``, which names the language and source, or the language's pool of small ones."""
     named = statistics.withColumn("peers", F.to_json(F.array("language", "source")))

@@ -112,4 +112,4 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The statistics of each document, and whether it is usual for its language and source."""
-    return judge_documents(read_table(spark, folder, "documents")).drop("n_lines", "text_hash")
+    return judge_documents(read_table(spark, folder, "documents")).drop("n_lines", "row_hash")

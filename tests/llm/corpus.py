@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tests.building import frame
 
 # Names that the operators use inside, and which must not disturb them as input columns.
-CLASHING = "row digest block route node label bucket leaks spans kept distance count place _route"
+CLASHING = (
+    "row row_hash digest block route node label bucket leaks spans kept distance count place _route"
+)
 
 ODD_TEXTS = [None, "", " ", "\n\n", "\t\r\x0b\x0c", "x", "\x00", "é😀 한글 words", "a b c d e"]
 

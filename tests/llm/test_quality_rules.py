@@ -73,3 +73,13 @@ def test_junk_goes_unless_it_is_usual_for_its_source(spark):
     assert kept.dtypes == rows.dtypes
     assert rows_of(kept, "doc_id", "text") == rows_of(documents(spark, kept_rows), "doc_id", "text")
     assert judge_documents(rows.limit(0)).collect() == []
+
+
+def test_one_document_in_two_sources_is_judged_in_each(spark):
+    random = Random(4)
+    tables = [(n, " | ".join(prose(random, 100).split()), "tables", None) for n in range(40)]
+    essays = [(100 + n, prose(random, 100), None, "tables") for n in range(40)]
+    misfiled = (*tables[0][:2], None, "tables")
+    columns = "doc_id long, text string, source string, lang string"
+    kept = drop_rejected(frame(spark, columns, [*tables, *essays, misfiled, misfiled]))
+    assert rows_of(kept) == rows_of(frame(spark, columns, tables + essays))
