@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.llm.key_formats import (
@@ -68,29 +68,31 @@ def find_secrets(
     Returns:
         ``doc_id`` and ``spans``: ``kind``, ``start`` and ``end`` (exclusive) in code points.
     """
-    spans = _spans(documents, text_column)
+    ship_library(documents.sparkSession)
+
+    @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
+    def secret_spans(texts: pa.Array) -> pa.Array:
+        return pa.array([scan(text) if text else [] for text in _suspects(texts)], _SPANS)
+
+    spans = secret_spans(utf8(text_column))
     return documents.select(F.col(id_column).alias("doc_id"), spans.alias("spans"))
 
 
 def redact_secrets(
     documents: DataFrame, *, text_column: str = "text", marker: str = "[REDACTED]"
 ) -> DataFrame:
-    """The same rows and columns, with one marker in place of each run of overlapping secrets."""
-    text = F.col(text_column)
+    """The same rows and columns, with one marker in place of each run of overlapping secrets.
+
+    A text without secrets, such as a null or empty one, stays as it is. Each other text is copied
+    once, however many secrets it holds.
+    """
+    ship_library(documents.sparkSession)
 
-    def skip(done: Column, span: Column) -> Column:
-        clear = F.substr(text, done["end"] + 1, span["start"] - done["end"])
-        added = F.when(span["start"] >= done["end"], F.concat(clear, F.lit(marker)))
-        end = F.greatest(done["end"], span["end"])
-        return F.struct(F.concat_ws("", done["text"], added).alias("text"), end.alias("end"))
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array) -> pa.Array:
+        return pa.array([text and _redact(text, marker) for text in _suspects(texts)], pa.string())
 
-    redacted = F.aggregate(
-        _spans(documents, text_column),
-        F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end")),
-        skip,
-        lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
-    )
-    return documents.withColumn(text_column, redacted)
+    return documents.withColumn(text_column, F.coalesce(redacted(utf8(text_column)), text_column))
 
 
 def scan(text: str) -> list[Span]:
@@ -109,19 +111,20 @@ def scan(text: str) -> list[Span]:
     return sorted(found, key=lambda span: span[1])
 
 
-def _spans(documents: DataFrame, text_column: str) -> Column:
-    ship_library(documents.sparkSession)
+def _suspects(texts: pa.Array) -> Iterator[str | None]:
+    """Each text that may hold a secret, and None in place of each other."""
+    for row, suspect in enumerate(pc.match_substring_regex(texts, _SUSPECT).to_pylist()):
+        yield texts[row].as_py().decode(errors="replace") if suspect else None
 
-    @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
-    def secret_spans(texts: pa.Array) -> pa.Array:
-        suspects = pc.match_substring_regex(texts, _SUSPECT).to_pylist()
-        found = [
-            scan(texts[row].as_py().decode(errors="replace")) if suspect else []
-            for row, suspect in enumerate(suspects)
-        ]
-        return pa.array(found, _SPANS)
-
-    return secret_spans(utf8(text_column))
+
+def _redact(text: str, marker: str) -> str | None:
+    """The text with its secrets replaced, or None if it has none."""
+    clear, done = [], 0
+    for _, start, end in scan(text):
+        if start >= done:
+            clear.append(text[done:start])
+        done = max(done, end)
+    return marker.join([*clear, text[done:]]) if clear else None
 
 
 def _tokens(text: str) -> Iterator[Span]:

@@ -114,3 +114,9 @@ def test_redaction_replaces_each_run_of_secrets_and_nothing_else(spark):
     redacted = redact_secrets(rows, marker="#")
     assert redacted.dtypes == rows.dtypes
     assert rows_of(redacted, "doc_id", "text") == list(enumerate(["😀 # and #!", *ODD_TEXTS]))
+
+
+def test_a_long_text_full_of_secrets_is_redacted_whole(spark):
+    rows = documents(spark, [(1, "é 0123456789abcdef\n" * 100_000), (2, "no token here")])
+    redacted = rows_of(redact_secrets(rows, marker="#"), "doc_id", "text")
+    assert redacted == [(1, "é #\n" * 100_000), (2, "no token here")]
