@@ -32,8 +32,7 @@ def with_prior_activity(
     """
     member = [*apart, "user_id"]
     instant = [*member, "deal_at"]
-    known = F.col("user_id").isNotNull() & F.col("deal_at").isNotNull()
-    deals = contracts.where(known).groupBy(*instant).count()
+    by_instant, by_hour = _tallies(contracts, member)
     # An opening count has no time of its own, and so comes first in its hour.
     earlier_in_hour = (
         Window.partitionBy(*member, "hour")
@@ -41,8 +40,8 @@ def with_prior_activity(
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     counts = (
-        _changes(deals, member, look_back)
-        .unionByName(_opening_counts(deals, member, look_back), allowMissingColumns=True)
+        _changes(by_instant, member, look_back)
+        .unionByName(_opening_counts(by_hour, member, look_back), allowMissingColumns=True)
         .withColumn("prior_deals", F.sum("step").over(earlier_in_hour))
         .where("is_deal")
         .select(*instant, "prior_deals")
@@ -51,6 +50,19 @@ def with_prior_activity(
     return counted.selectExpr(*contracts.columns, "coalesce(prior_deals, 0) AS prev_60d_count")
 
 
+def _tallies(contracts: DataFrame, member: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Each member's ``count`` of deals by instant and by hour, from one shuffle."""
+    counted = (
+        contracts.where(F.col("user_id").isNotNull() & F.col("deal_at").isNotNull())
+        .withColumn("hour", time_slot("deal_at", _HOUR))
+        .withColumn("deal_at", F.explode(F.array("deal_at", F.lit(None))))
+        .groupBy(*member, "hour", "deal_at")
+        .agg(F.count("*").alias("count"), F.count("deal_at").alias("timed"))
+    )
+    # A test of the key itself would move before the shuffle, and give each side its own.
+    return counted.where("timed > 0"), counted.where("timed = 0")
+
+
 def _changes(deals: DataFrame, member: list[str], look_back: timedelta) -> DataFrame:
     """Deals raise their member's count just after their time, and lower it a look-back later."""
     is_deal, dealt, count = F.col("is_deal"), F.col("deal_at"), F.col("count")
@@ -72,11 +84,7 @@ def _opening_counts(deals: DataFrame, member: list[str], look_back: timedelta) -
 
     def deals_until(hours_ago: int) -> Column:
         frame = hours.rangeBetween(Window.unboundedPreceding, -hours_ago)
-        return or_zero(F.sum("deals").over(frame))
+        return or_zero(F.sum("count").over(frame))
 
     opening = deals_until(1) - deals_until(look_back // _HOUR + 1)
-    return (
-        deals.groupBy(*member, time_slot("deal_at", _HOUR).alias("hour"))
-        .agg(F.sum("count").alias("deals"))
-        .select(*member, "hour", opening.alias("step"))
-    )
+    return deals.select(*member, "hour", opening.alias("step"))
