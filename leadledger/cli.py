@@ -73,6 +73,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "counsel_manager": {"help": "part of the closing manager's name"},
     "end": _time("the end of the period, excluded"),
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute' or so"},
+    "facts": {"metavar": "DIR", "help": "published contract facts to take the deal times from"},
     "files_per_batch": {"type": int, "help": "the most files of one table in a batch"},
     "first_mark": _time("where to start for a table that has no high-water mark"),
     "grades": _json_file("the dealer grades", Grades.from_json),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,11 @@ from leadledger.config import ALL_TIME, CURRENT, Filters, Mappings, Period, Poli
 from leadledger.functions import conditions, labels
 from leadledger.functions.basics import all_of, contains_pattern, lookup
 from leadledger.functions.conditions import Finding
-from leadledger.functions.times import duration, in_period, wall_clock
+from leadledger.functions.times import in_period
 from leadledger.operators.activity import with_prior_activity
 from leadledger.operators.credit import with_vehicles
 from leadledger.operators.dictionary import with_insurer_names
-from leadledger.operators.lifecycle import contracts
+from leadledger.operators.periods import contracts_dealt_in
 from leadledger.operators.population import reportable_deals
 from leadledger.sources.tables import Tables
 
@@ -25,10 +26,10 @@ CONDITIONS = ("activity", "member_type", "usage", "insurer")
 
 
 def vehicles_to_judge(
-    tables: Tables, period: Period = ALL_TIME, policy: Policy = CURRENT
+    tables: Tables, period: Period = ALL_TIME, policy: Policy = CURRENT, facts: str | None = None
 ) -> DataFrame:
-    """The reportable vehicles of the contracts dealt in a period, with all facts to be judged."""
-    signed = contracts(tables["counsel_application"], tables["counsel_status_log"], policy)
+    """The reportable vehicles of the contracts dealt in a period, with all that is to be judged."""
+    signed = contracts_dealt_in(tables, _with_look_back(period, policy), policy, facts)
     return contract_vehicles(signed, tables, period, policy)
 
 
@@ -44,15 +45,17 @@ def contract_vehicles(
     Activity is counted before anything is left out, because contracts shortly before the
     period, and those that the report does not show, also make their member active.
     """
-    dealt = F.col("deal_at")
-    earliest = wall_clock(period.start) - duration(policy.look_back)
-    within_reach = signed.where((dealt >= earliest) & (dealt < wall_clock(period.end)))
+    within_reach = signed.where(in_period("deal_at", _with_look_back(period, policy)))
     counted = with_prior_activity(within_reach, policy.look_back, apart)
-    shown = reportable_deals(counted.where(in_period(dealt, period)), tables, policy)
+    shown = reportable_deals(counted.where(in_period("deal_at", period)), tables, policy)
     vehicles = with_vehicles(shown, tables["counsel_vehicle"], policy)
     return with_insurer_names(vehicles, tables, policy)
 
 
+def _with_look_back(period: Period, policy: Policy) -> Period:
+    return Period(period.start - min(policy.look_back, period.start - datetime.min), period.end)
+
+
 def finding(condition: str) -> Finding:
     """The columns in which ``judge`` has put the finding of one condition."""
     return Finding(F.col(f"{condition}_status"), F.col(f"{condition}_text"))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from leadledger.config import ALL_TIME, CURRENT, DEFINED_GRADES, LEGACY, Grades, Period, Policy
 from leadledger.functions.labels import dealer_grade
-from leadledger.functions.times import in_period
 from leadledger.operators.credit import with_vehicles
 from leadledger.operators.dictionary import with_insurer_names
 from leadledger.operators.lifecycle import contracts
+from leadledger.operators.periods import contracts_dealt_in
 from leadledger.operators.population import reportable_deals, with_manager
 from leadledger.plans.reports.layout import masked_customer, present
 from leadledger.sources.publishing import publish_table
@@ -76,15 +76,17 @@ def contract_download(
     period: Period = ALL_TIME,
     grades: Grades = DEFINED_GRADES,
     policy: Policy = CURRENT,
+    facts: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write the contracts dealt in a period as a download, with customers masked.
 
     It shows whether each vehicle earns sales credit, and whether the deal was closed by another
-    manager than the member's own.
+    manager than the member's own. Given the folder of the published contract ``facts``, it reads
+    the period's months from there, and none of the status history.
     """
     tables = open_tables(spark, source)
-    deals = reportable_contracts(tables, policy).where(in_period("deal_at", period))
+    deals = reportable_deals(contracts_dealt_in(tables, period, policy, facts), tables, policy)
     deals = with_manager(deals, tables, "member_manager")
     vehicles = with_vehicles(deals, tables["counsel_vehicle"], policy)
     rows = present(

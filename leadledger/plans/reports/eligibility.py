@@ -57,6 +57,7 @@ def contract_eligibility_report(
     filters: Filters = NO_FILTERS,
     mappings: Mappings = COMPLETED_MAPPINGS,
     policy: Policy = CURRENT,
+    facts: str | None = None,
 ) -> DataFrame:
     """The vehicles of the contracts dealt in a period, each with its verdict and the reasons.
 
@@ -64,8 +65,11 @@ def contract_eligibility_report(
     commercial use, and it changed insurer. One failed condition fails it; otherwise one that
     cannot be decided sends it to review. Neither the period nor the filters change a row that
     they keep. Newest deal first.
+
+    Given the folder of the published contract ``facts``, it reads the months that it needs from
+    there, and none of the status history.
     """
-    vehicles = vehicles_to_judge(open_tables(spark, source), period, policy)
+    vehicles = vehicles_to_judge(open_tables(spark, source), period, policy, facts)
     chosen = judge(vehicles, mappings).where(matches(filters))
     return present(
         chosen.orderBy(F.desc("deal_at"), "counsel_id", "counsel_vehicle_id"),

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.codes import PENDING
+from leadledger.config import Period, Policy
 from leadledger.functions.times import duration, wall_clock
 from leadledger.operators.activity import with_prior_activity
 from leadledger.operators.credit import with_vehicles
@@ -20,10 +21,13 @@ from leadledger.operators.sequences import runs, with_neighbours, with_running_t
 from leadledger.operators.versions import with_validity
 from leadledger.plans.analytics import partners, quotes
 from leadledger.plans.reports.cancellations import cancellation_report
+from leadledger.plans.reports.contracts import contract_download
 from leadledger.plans.reports.eligibility import contract_eligibility_report
 from leadledger.plans.reports.members import member_report
+from leadledger.plans.warehouse.analyst_tables import contract_fact_table
 from leadledger.sources.tables import Tables
 from tests.building import at
+from tests.comparing import rows_of
 
 HOT_ROWS = 120_000
 
@@ -65,6 +69,27 @@ def test_reports_stay_in_the_jvm_and_read_little_of_the_log(spark, source, like_
     ]
 
 
+def test_deals_are_counted_by_instant_and_hour_in_one_shuffle(spark, source, like_a_cluster):
+    plan = final_plan(contract_eligibility_report(spark, source))
+    assert len(re.findall(r"- Exchange ", plan)) <= 17
+
+
+def test_a_period_is_reported_from_its_months_of_the_facts(spark, source, out, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    contract_fact_table(spark, source, out_dir=out)
+    facts, period = f"{out}/contract_facts", Period(datetime(2025, 3, 10), datetime(2025, 4, 20))
+    for report in (contract_eligibility_report, contract_download):
+        from_history = rows_of(report(spark, source, period=period))
+        assert from_history
+        assert rows_of(report(spark, source, period=period, facts=facts)) == from_history
+
+    plan = final_plan(contract_eligibility_report(spark, source, period=period, facts=facts))
+    assert "new_counsel_status" not in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*>= 2025-01-01[^\]]*<= 2025-04-01", plan)
+    with pytest.raises(ValueError, match="without a status history"):
+        contract_download(spark, source, facts=facts, policy=Policy(require_log=False))
+
+
 def test_filters_reach_the_files(spark, source, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(cancellation_report(spark, source))
