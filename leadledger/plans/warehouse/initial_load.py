@@ -76,7 +76,8 @@ def warehouse_initial_load(
     """Load the dumps in ``<source>/<table>`` into the warehouse, and return control totals.
 
     A dump is ``*.json`` files with one object to a line, each naming all columns, or else CSV.
-    Prefer the former for large tables, as a CSV file is read by a single task.
+    Prefer the former for large tables, as a CSV file is read by a single task. ``*.json.gz``
+    files take far less space; each of those is read by a single task too, so make many.
 
     Flags are dumped as 0 or 1, dates and times as text. Every row is kept, repeated ones too.
     A rerun replaces the tables. The totals are measured on what was written. ``table_names`` gives

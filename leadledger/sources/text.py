@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 # over a million rows. Both call for many files of bounded size.
 ROWS_PER_FILE = 1_000_000
 
+# A gzip file is read by a single task too.
+ROWS_PER_GZIP_FILE = 250_000
+
 # Without this mark, spreadsheets read UTF-8 in the machine's own encoding and garble Hangul.
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -30,6 +33,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": _TIME_FORMAT,
 }
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -65,15 +69,22 @@ def read_headers(spark: SparkSession, folder: str) -> list[str]:
     return spark.read.options(**_DIALECT).csv(folder).columns
 
 
-def write_json_lines(rows: DataFrame, folder: str) -> None:
-    """Write rows to a new folder, one JSON object to a line."""
-    rows.write.options(timestampNTZFormat=_TIME_FORMAT, ignoreNullFields=False).json(folder)
+def write_json_lines(rows: DataFrame, folder: str, compressed: bool = False) -> None:
+    """Write rows to a new folder, one JSON object to a line.
+
+    Every line repeats the column names, so plain files are many times the size of their table.
+    With ``compressed`` they are gzip files, of bounded length so that many tasks can read them.
+    """
+    writer = rows.write.options(timestampNTZFormat=_TIME_FORMAT, ignoreNullFields=False)
+    if compressed:
+        writer = writer.options(**_FAST_GZIP, maxRecordsPerFile=ROWS_PER_GZIP_FILE)
+    writer.json(folder)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read files of one JSON object to a line; a malformed one is an error.
 
-    Unlike CSV with line breaks in its fields, one large file is read by many tasks.
+    Unlike CSV with line breaks in its fields, one large uncompressed file is read by many tasks.
     """
     return spark.read.options(mode="FAILFAST").json(folder, schema=schema)
 

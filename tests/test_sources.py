@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock, patch
@@ -131,6 +132,19 @@ def test_one_large_json_file_is_read_exactly_by_several_tasks(spark, out, config
     assert rows_of(read) == rows_of(rows)
 
 
+def test_compressed_json_comes_in_small_files_that_read_back_exactly(spark, out, monkeypatch):
+    monkeypatch.setattr(text, "ROWS_PER_GZIP_FILE", 500)
+    rows = frame(spark, "id int, value string", enumerate(AWKWARD * 100))
+    text.write_json_lines(rows.coalesce(1), out, compressed=True)
+    stored = [path.read_bytes() for path in Path(out).glob("part-*")]
+    plain = list(map(gzip.decompress, stored))
+    assert [content.count(b"\n") for content in plain] == [500] * 5
+    assert sum(map(len, stored)) < sum(map(len, plain)) / 4
+    read = text.read_json_lines(spark, out, rows.schema)
+    assert text.read_json_names(spark, out) == rows.columns
+    assert rows_of(read) == rows_of(rows)
+
+
 def test_csv_files_read_back_exactly(spark, tmp_path):
     rows = frame(spark, "a string, id int, b string", [(t, i, t) for i, t in enumerate(AWKWARD)])
     text.write_spreadsheet_csv(rows, str(tmp_path / "csv"), ["고객명", "번호", "a, b"])
