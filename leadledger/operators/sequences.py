@@ -8,16 +8,18 @@ speed but never results. Keys and blocks must not be null.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from leadledger.functions.basics import ColumnOrName, or_zero
+from leadledger.functions.basics import ColumnOrName, or_zero, total
 from leadledger.operators.frames import join_many_to_one
 from leadledger.sources.files import materialize
 
 CROWDED_KEY_ROWS = 5_000
+ROWS_PER_TASK = 1_000_000
 
 Step = Callable[[DataFrame, str, str, Sequence[str], Column | None], DataFrame]
 
@@ -34,19 +36,30 @@ def along_distinct_rows(
 
     Blocks cost extra shuffles, so after one narrow counting pass only crowded keys get them.
     Their blocks are equal-sized ranges of ``order``, which holds even if all times are alike.
-    The other keys are shuffled just once.
+    The other keys are shuffled and sorted just once, in as many tasks as their rows call for.
     """
+    # All keys that are not crowded are counted together, under null.
+    crowded_key = F.when(F.col("count") > crowded_above, F.col(key)).alias(key)
+    sizes = materialize(
+        rows.groupBy(key).count().groupBy(crowded_key).agg(F.sum("count").alias("count")),
+        "crowded-keys",
+    )
+    is_crowded = F.col(key).isNotNull()
+    crowded_rows, other_rows = sizes.agg(
+        total("count", is_crowded), total("count", ~is_crowded)
+    ).first()
 
     def whole(ordinary: DataFrame) -> DataFrame:
-        return step(ordinary.repartition(key).distinct(), value, key, order, None)
+        spread = ordinary.repartition(*_tasks_for(rows, other_rows), key)
+        return step(_without_copies(spread, key, order), value, key, order, None)
 
-    sizes = rows.groupBy(key).count()
-    crowded = materialize(sizes.where(F.col("count") > crowded_above), "crowded-keys")
-    if crowded.isEmpty():
+    if not crowded_rows:
         return whole(rows)
     # Copies of one row compress so well that Spark would not see them as skew in the joins.
-    rows = rows.distinct()
-    ranges = join_many_to_one(rows, crowded, key, "left_semi").repartitionByRange(key, *order)
+    rows, crowded = rows.distinct(), sizes.where(is_crowded)
+    ranges = join_many_to_one(rows, crowded, key, "left_semi").repartitionByRange(
+        *_tasks_for(rows, crowded_rows), key, *order
+    )
     in_blocks = step(ranges, value, key, order, F.spark_partition_id())
     return in_blocks.unionByName(whole(join_many_to_one(rows, crowded, key, "left_anti")))
 
@@ -131,6 +144,27 @@ def runs(
     return starts.select(key, value, F.col(time).alias("started_at"), "ended_at")
 
 
+def _tasks_for(rows: DataFrame, count: int) -> list[int]:
+    """The number of partitions to ask for, or none if one task can take all ``count`` rows.
+
+    Left to itself, Spark merges partitions by their compressed size, which is only a small part
+    of the memory that their rows take when they are sorted.
+    """
+    needed = math.ceil(count / ROWS_PER_TASK)
+    return [max(needed, rows.sparkSession.sparkContext.defaultParallelism)] if needed > 1 else []
+
+
+def _without_copies(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The distinct rows, found by a sort that later windows along ``order`` use again.
+
+    ``distinct`` would hold all rows of a task in two hash tables beside that sort.
+    """
+    columns = [*order, *(name for name in rows.columns if name not in (key, *order))]
+    row = F.struct(*columns)
+    is_new = ~F.lag(row).over(Window.partitionBy(key).orderBy(*columns)).eqNullSafe(row)
+    return rows.withColumn("_is_new", is_new).where("_is_new").drop("_is_new")
+
+
 def _within_blocks(
     rows: DataFrame, key: str, order: Sequence[str], block: Column | None
 ) -> tuple[DataFrame, WindowSpec]:

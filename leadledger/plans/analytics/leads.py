@@ -72,7 +72,8 @@ def status_dwell_times(spark: SparkSession, source: Source) -> DataFrame:
     stays = along_histories(log, runs, "status").select(
         "counsel_id", "status", seconds_between("started_at", "ended_at").alias("seconds")
     )
-    counsels = tables["counsel_application"].where(is_live())
+    # So few columns are read that Spark would take millions of counsels as fit to broadcast.
+    counsels = tables["counsel_application"].where(is_live()).hint("merge")
     lengths = materialize(
         join_many_to_one(stays, counsels, "counsel_id")
         .groupBy(counsel_kind_label().alias("counsel_kind"), "status", "seconds")

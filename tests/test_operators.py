@@ -97,6 +97,14 @@ def test_runs_do_not_depend_on_blocks(spark, histories, width):
     assert rows_of(along(spark, histories, sequences.runs, width)) == in_any_order(expected)
 
 
+def test_only_rows_that_are_equal_in_every_column_are_copies(spark):
+    distinct = [(key, time, value) for key in (1, None) for time in (1, None) for value in "ab"]
+    distinct += [(1, 1, None), (None, None, None)]
+    rows = frame(spark, "key int, time int, value string", distinct * 3)
+    found = sequences.along_distinct_rows(rows, sequences.with_neighbours, "value", "key", ["time"])
+    assert rows_of(found, "key", "time", "value") == in_any_order(distinct)
+
+
 @pytest.mark.parametrize("width", [1, 7, 1000])
 def test_running_totals_do_not_depend_on_blocks(spark, histories, width):
     rows = frame(spark, "key int, time int, id int, value string", sum(histories, []))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from leadledger.codes import PENDING
 from leadledger.config import Period, Policy
 from leadledger.functions.times import duration, wall_clock
+from leadledger.operators import sequences
 from leadledger.operators.activity import with_prior_activity
 from leadledger.operators.credit import with_vehicles
 from leadledger.operators.frames import with_group_totals
@@ -19,14 +21,14 @@ from leadledger.operators.lifecycle import along_histories, contracts
 from leadledger.operators.population import with_parties
 from leadledger.operators.sequences import runs, with_neighbours, with_running_total
 from leadledger.operators.versions import with_validity
-from leadledger.plans.analytics import partners, quotes
+from leadledger.plans.analytics import leads, partners, quotes
 from leadledger.plans.reports.cancellations import cancellation_report
 from leadledger.plans.reports.contracts import contract_download
 from leadledger.plans.reports.eligibility import contract_eligibility_report
 from leadledger.plans.reports.members import member_report
 from leadledger.plans.warehouse.analyst_tables import contract_fact_table
 from leadledger.sources.tables import Tables
-from tests.building import at
+from tests.building import at, write_tables
 from tests.comparing import rows_of
 
 HOT_ROWS = 120_000
@@ -111,6 +113,37 @@ def test_top_members_are_cut_before_the_shuffle(spark, source):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+@pytest.fixture
+def short_histories(tmp_path, monkeypatch):
+    """4,000 counsels with five log rows each, all stored twice: twenty times what a task takes."""
+    monkeypatch.setattr(sequences, "ROWS_PER_TASK", 2_000)
+    log = [
+        {"log_id": row, "counsel_id": row // 5, "new_counsel_status": "ABCDE"[row % 5]}
+        for row in range(20_000)
+    ]
+    counsels = [{"counsel_id": counsel, "counsel_status": "E"} for counsel in range(4_000)]
+    return write_tables(tmp_path, counsel_application=counsels, counsel_status_log=log * 2)
+
+
+@pytest.mark.parametrize("step", [runs, with_neighbours])
+def test_a_longer_log_gets_more_tasks_not_larger_ones(spark, short_histories, step):
+    log = Tables.from_folder(spark, short_histories)["counsel_status_log"]
+    result = along_histories(log, step, "new_counsel_status")
+    tasks = result.select(F.spark_partition_id().alias("task"), F.hash("*")).toPandas()["task"]
+    assert len(tasks) == 20_000
+    assert tasks.value_counts().max() < 1_500
+
+
+def test_stays_are_found_in_one_sort_and_no_task_holds_all_counsels(spark, short_histories):
+    with patch.object(leads, "materialize", wraps=leads.materialize) as materialize:
+        times = leads.status_dwell_times(spark, short_histories)
+    stays = rows_of(times, "status", "closed_stays", "open_stays")
+    assert stays == [*((status, 4_000, 0) for status in "ABCD"), ("E", 0, 4_000)]
+    plan = final_plan(materialize.call_args.args[0])
+    assert not re.search("Broadcast|HashAggregate.*log_id", plan)
+    assert len(re.findall(r"Sort \[.*log_id", plan)) == 1
+
+
 def in_one_history(step):
     return lambda rows, _: along_histories(rows, step, "status")
 
