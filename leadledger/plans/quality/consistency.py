@@ -63,8 +63,10 @@ def check_status_history(spark: SparkSession, source: Source) -> DataFrame:
         F.min(F.when(is_break, F.struct(*LOG_ORDER)))["log_id"].alias("first_break_log_id"),
     )
     agrees = F.col("last_logged_status").eqNullSafe(F.col("counsel_status"))
+    # The histories are sorted by counsel already, so no task needs to hold all counsels.
     return (
         tables["counsel_application"]
+        .hint("merge")
         .join(histories, "counsel_id")
         .where(~agrees | (F.col("break_count") > 0))
         .select(

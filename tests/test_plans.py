@@ -22,6 +22,7 @@ from leadledger.operators.population import with_parties
 from leadledger.operators.sequences import runs, with_neighbours, with_running_total
 from leadledger.operators.versions import with_validity
 from leadledger.plans.analytics import leads, partners, quotes
+from leadledger.plans.quality.consistency import check_status_history
 from leadledger.plans.reports.cancellations import cancellation_report
 from leadledger.plans.reports.contracts import contract_download
 from leadledger.plans.reports.eligibility import contract_eligibility_report
@@ -144,6 +145,15 @@ def test_stays_are_found_in_one_sort_and_no_task_holds_all_counsels(spark, short
     assert len(re.findall(r"Sort \[.*log_id", plan)) == 1
 
 
+def test_breaks_are_found_in_one_sort_and_no_task_holds_all_counsels(spark, short_histories):
+    faults = check_status_history(spark, short_histories)
+    assert rows_of(faults) == [(c, "E", "E", True, 5, 4, 5 * c + 1) for c in range(4_000)]
+    plan = final_plan(faults)
+    assert not re.search("Broadcast|HashAggregate.*log_id", plan)
+    assert len(re.findall(r"Sort \[.*log_id", plan)) == 1
+    assert len(re.findall(r"- Exchange ", plan)) == 2
+
+
 def in_one_history(step):
     return lambda rows, _: along_histories(rows, step, "status")
 
