@@ -17,6 +17,17 @@ from leadledger.sources.tables import Source, Tables, open_tables
 
 LAST_BATCH = "last_batch"
 
+# All that it takes of a contract to select and judge its vehicles.
+JUDGED_COLUMNS = (
+    "counsel_id",
+    "customer_id",
+    "user_id",
+    "counsel_manager_id",
+    "vehicle_usage_code",
+    "join_insurer_code",
+    "deal_at",
+)
+
 
 def eligibility_change_feed(
     spark: SparkSession,
@@ -56,11 +67,15 @@ def _contract_versions(tables: Tables, policy: Policy) -> DataFrame:
     )
     history = Window.partitionBy("counsel_id").orderBy("since")
     held = (
-        versions.withColumn("wins", F.struct(*order) == F.max(F.struct(*order)).over(history))
+        versions.withColumn("precedence", F.struct(*order))
+        .withColumn("wins", F.col("precedence") == F.max("precedence").over(history))
         .where("wins")
         .withColumn("until", F.lead("since").over(history))
     )
-    return materialize(contracts(held, tables["counsel_status_log"], policy), "contract-versions")
+    signed = contracts(held, tables["counsel_status_log"], policy)
+    for_labels = ["created_at"] if policy.code_table_labels else []
+    narrow = signed.select(*JUDGED_COLUMNS, *for_labels, "since", "until")
+    return materialize(narrow, "contract-versions")
 
 
 def _states_around_batches(versions: DataFrame, after: str) -> DataFrame:
