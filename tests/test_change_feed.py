@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+import random
+from datetime import date, timedelta
 from unittest.mock import patch
 
 import pytest
@@ -11,7 +12,7 @@ from leadledger.codes import COMPLETED
 from leadledger.config import CURRENT, Policy
 from leadledger.plans.warehouse import change_feed
 from tests.brokerage import Brokerage
-from tests.building import write_tables
+from tests.building import at, write_tables
 from tests.comparing import rows_of
 
 
@@ -57,3 +58,61 @@ def test_versions_leave_out_the_columns_that_are_not_judged(spark, tmp_path, pol
     plan = materialize.call_args.args[0]._jdf.queryExecution().sparkPlan().toString()
     assert "vehicle_usage_code" in plan
     assert "channel_path" not in plan and "gift_id" not in plan
+
+
+def test_a_change_does_not_bring_in_all_contracts_of_a_busy_member(spark, tmp_path):
+    b = ChangingBrokerage(members=1)
+    for number in range(1_000):
+        b.contract(number, 1, f"{at('01-01') + timedelta(hours=8 * number):%m-%d %H:%M}")
+    b.change(500, 2, vehicle_usage_code="COMMERCIAL")
+    with patch.object(change_feed, "contract_vehicles", wraps=change_feed.contract_vehicles) as spy:
+        assert b.feed(spark, tmp_path) == [(2, 500, "verdict")]
+    # The changed contract and the two ends of three slots, on either side of the batch.
+    assert spy.call_args.args[0].count() <= 14
+
+
+@pytest.mark.parametrize("look_back_days", [10, 60])
+def test_every_gain_and_loss_of_activity_is_fed(spark, tmp_path, out, look_back_days):
+    chance, b, look_back = random.Random(1), ChangingBrokerage(30), timedelta(days=look_back_days)
+
+    def member_and_time():
+        """Many times tie, or are a look-back apart to the second; some are missing."""
+        time = at("01-01") + timedelta(days=5 * chance.randrange(70), seconds=chance.randrange(2))
+        member = chance.choice([None, 1, 2, *chance.sample(range(3, 31), 5)])
+        return member, time if chance.random() < 0.95 else None
+
+    def verdict(member, time):
+        others = (t for m, t in state.values() if m == member and t)
+        return member and any(time - look_back <= other < time for other in others)
+
+    def report():
+        return {counsel: verdict(*deal) for counsel, deal in state.items() if deal[1]}
+
+    state, expected = {counsel: member_and_time() for counsel in range(500)}, []
+    for counsel, (member, time) in state.items():
+        b.contract(counsel, member, time and f"{time:%m-%d %H:%M:%S}")
+    for day in range(2, 8):
+        before = report()
+        for counsel in chance.sample(range(500), 40):
+            member, time = state[counsel] = member_and_time()
+            b.change(counsel, day, user_id=member, join_completed_at=time)
+        after = report()
+        for key in {key for key, _ in before.items() ^ after.items()}:
+            kind = "entered" if key not in before else "left" if key not in after else "verdict"
+            expected.append((day, key, kind))
+        if day in (4, 7):
+            options = {"policy": Policy(look_back_days=look_back_days), "out_dir": out}
+            assert b.feed(spark, tmp_path / str(day), **options) == sorted(expected)
+
+
+def test_the_copies_of_a_repeated_counsel_are_judged_together(spark, tmp_path):
+    b = ChangingBrokerage(members=1)
+    for counsel in (1, 2, 3):
+        b.contract(counsel, 1, f"01-10 0{counsel}:00")
+    b.tables["counsel_application"].append(b.tables["counsel_application"][1])
+    b.change(2, 2, join_completed_at=at("12-01"))
+    b.change(2, 3, is_deleted="1")
+    b.contract(4, 1, "06-01")
+    b.change(4, 3, is_deleted="1")
+    # A change replaces one copy only, so the other keeps the vehicle in the report.
+    assert b.feed(spark, tmp_path) == [(3, 4, "left")]
