@@ -23,6 +23,12 @@ from leadledger.sources import files
 
 Notes = Mapping[str, Any]
 
+# Notes that are known only once the rows have been written.
+LateNotes = Callable[[], Notes]
+
+# What Spark calls the partition of the rows that have no value for it.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Version(NamedTuple):
     """What one file in ``_versions`` says. Version 0 is a table that was never written.
@@ -90,11 +96,18 @@ class PublishedFolder:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         return version
 
-    def _add_part(self, base: Version, write: Callable[[str], object], level: int) -> Version:
+    def _add_part(
+        self,
+        base: Version,
+        write: Callable[[str], object],
+        level: int,
+        notes: Notes | LateNotes | None = None,
+    ) -> Version:
         number = base.number + 1
         part = f"part={number:010d}-{uuid4().hex[:8]}"
         write(f"{self.path}/{part}")
-        version = base._replace(number=number, parts={**base.parts, part: level})
+        noted = {**base.notes, **(notes() if callable(notes) else notes or {})}
+        version = base._replace(number=number, parts={**base.parts, part: level}, notes=noted)
         files.create_json(self.spark, self._file(number), version._asdict())
         self._seen = Version(**files.read_json(self.spark, self._file(number)))
         return self._seen
@@ -122,6 +135,11 @@ class StoredTable(PublishedFolder):
         version = self._published()
         return self._read(version, [max(version.parts)])
 
+    def partition_values(self) -> set[str]:
+        """The values that have a partition, null apart. No row is read."""
+        folders = [f"{self.path}/{part}" for part in self.version().parts]
+        return set(self._partitions(folders).values()) - {NULL_PARTITION}
+
     def replace(
         self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None
     ) -> StoredTable:
@@ -131,7 +149,10 @@ class StoredTable(PublishedFolder):
         return self
 
     def append(
-        self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        notes: Notes | LateNotes | None = None,
     ) -> StoredTable:
         """Publish ``rows`` beside the earlier ones, which must be partitioned alike."""
         version = self.version()
@@ -161,9 +182,10 @@ class StoredTable(PublishedFolder):
             self.replace(self.read(), version.partition_by, version.notes)
         return self
 
-    def _increment(self, version: Version, rows: DataFrame, notes: Notes | None) -> StoredTable:
-        version = self._fold_small_parts(version)
-        self._add_rows(version._replace(notes={**version.notes, **(notes or {})}), rows, 1)
+    def _increment(
+        self, version: Version, rows: DataFrame, notes: Notes | LateNotes | None
+    ) -> StoredTable:
+        self._add_rows(self._fold_small_parts(version), rows, 1, notes)
         return self
 
     def _fold_small_parts(self, version: Version) -> Version:
@@ -174,13 +196,19 @@ class StoredTable(PublishedFolder):
             version = self._add_rows(rest, self._read(version, due), level)
         return version
 
-    def _add_rows(self, base: Version, rows: DataFrame, level: int) -> Version:
+    def _add_rows(
+        self, base: Version, rows: DataFrame, level: int, notes: Notes | LateNotes | None = None
+    ) -> Version:
         writer = rows.write
         if base.partition_by:
             # Unlike a repartition, a rebalance splits a partition value that is too large.
             writer = rows.hint("rebalance", base.partition_by).write.partitionBy(base.partition_by)
         described = base._replace(schema=rows.schema.jsonValue())
-        return self._add_part(described, writer.parquet, level)
+        return self._add_part(described, writer.parquet, level, notes)
+
+    def _partitions(self, folders: Sequence[str]) -> dict[str, str]:
+        inner = [path for folder in folders for path in files.matches(self.spark, f"{folder}/*=*")]
+        return {path: path.rsplit("=", 1)[1] for path in inner}
 
     def _read(
         self,
@@ -207,8 +235,7 @@ class StoredTable(PublishedFolder):
         schema = StructType.fromJson(version.schema).add("part", "string")
         folders = [f"{self.path}/{part}" for part in parts]
         if partitions:
-            inner = [path for part in folders for path in files.matches(self.spark, f"{part}/*=*")]
-            folders = [folder for folder in inner if partitions(folder.rsplit("=", 1)[1])]
+            folders = [p for p, value in self._partitions(folders).items() if partitions(value)]
         if not folders:
             return no_rows(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
