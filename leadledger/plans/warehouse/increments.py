@@ -41,11 +41,9 @@ def incremental_append(
 
     def load(spec: TableSpec) -> DataFrame:
         table, rows = StoredTable(spark, f"{folder}/{spec.name}"), tables[spec.name]
-        since = None
         if late_days is not None and (mark := high_water_mark(table)):
-            since = mark - timedelta(days=late_days)
-            rows = rows.where(F.col("created_at") >= wall_clock(since))
-        append_new_rows(table, rows, spec.key, since=since)
+            rows = rows.where(F.col("created_at") >= wall_clock(mark - timedelta(days=late_days)))
+        append_new_rows(table, rows, spec.key, whole_days=True)
         return table.read().select(
             F.lit(spec.name).alias("table_name"),
             day_of("created_at").alias("created_on"),

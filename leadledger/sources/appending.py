@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from calendar import monthrange
 from collections.abc import Collection
 from datetime import date, datetime, time
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.times import day_of, falls_on, month_of, wall_clock
@@ -55,55 +53,23 @@ def append_new_rows(
     rows: DataFrame,
     key: str,
     notes: Notes | None = None,
-    since: datetime | None = None,
+    whole_days: bool = False,
 ) -> StoredTable:
     """Append one copy of each row whose key the table lacks, and move its high-water mark.
 
     Rows with one key are copies, so they also share their ``created_at``. Only the stored rows of
     the days that occur in ``rows`` are searched, however late a copy comes.
 
-    Finding those days takes a pass of its own. If ``rows`` are all that the source has created
-    ``since`` some time, the days from then on are searched instead, and ``rows`` are read once.
+    Args:
+        whole_days: ``rows`` hold about all rows of their days, unlike a stream's batch. It would
+            then save nothing to read them once more and narrow the stored keys down to theirs.
     """
-    if since or not table.exists():
-        return _append_in_one_pass(table, rows, key, notes or {}, since or datetime.min)
     days, latest = rows.agg(F.collect_set(day_of("created_at")), F.max("created_at")).first()
     fresh = rows.dropDuplicates([key])
-    if days:
-        # In this order a small batch can be broadcast, so that the stored keys are not shuffled.
-        stored, arrived = created_on(table, days).select(key), rows.select(key).distinct()
-        copies = stored.join(arrived, key, "left_semi")
-        fresh = fresh.join(copies, key, "left_anti").select(*rows.columns)
+    if days and table.exists():
+        stored = created_on(table, days).select(key)
+        if not whole_days:
+            # In this order a small batch can be broadcast, so the stored keys are not shuffled.
+            stored = stored.join(rows.select(key).distinct(), key, "left_semi")
+        fresh = fresh.join(stored, key, "left_anti").select(*rows.columns)
     return table.append(with_month(fresh), MONTH, {**(notes or {}), **mark_note(table, latest)})
-
-
-def _append_in_one_pass(
-    table: StoredTable, rows: DataFrame, key: str, notes: Notes, since: datetime
-) -> StoredTable:
-    """Append the rows whose key was not stored ``since`` a time, and find the mark on the way."""
-    days = _stored_days(table, since.date())
-    stored = (created_on(table, days) if days else rows.limit(0)).select(key)
-    arrival, latest = Observation(), F.max("created_at").alias("latest")
-    fresh = rows.observe(arrival, latest).dropDuplicates([key]).join(stored, key, "left_anti")
-
-    def progress() -> Notes:
-        try:
-            reached = arrival.get["latest"]
-        except (KeyError, Py4JJavaError):
-            # If no row is new, Spark may drop the scan from its plan, and the observation with it.
-            # The source may have grown meanwhile, so only the rows that are stored move the mark.
-            later = rows.where(F.col("created_at") > wall_clock(high_water_mark(table) or since))
-            reached = later.join(stored, key, "left_semi").agg(latest).first()[0]
-        return {**notes, **mark_note(table, reached)}
-
-    return table.append(with_month(fresh.select(*rows.columns)), MONTH, progress)
-
-
-def _stored_days(table: StoredTable, first: date) -> list[date]:
-    """The days from ``first`` on of all months that the table holds."""
-    days = [
-        month.replace(day=day + 1)
-        for month in map(date.fromisoformat, sorted(table.partition_values()))
-        for day in range(monthrange(month.year, month.month)[1])
-    ]
-    return [day for day in days if day >= first]
